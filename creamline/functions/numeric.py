@@ -42,6 +42,28 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.when(d != 0, n / d)
 
 
+# Operands of an exact quotient: 20 integer digits and 8 decimals, so the
+# quotient is a decimal(38,10) and ties (common with few-decimal inputs, e.g.
+# 1.00875 / 0.25) round the same way on every engine.
+RATIO_OPERAND = "decimal(28,8)"
+
+
+def exact_ratio(num: Column | str, den: Column | str) -> Column:
+    """num / den as a decimal with 10 decimals; null when den is zero or null.
+
+    Use it for quotients that are rounded afterwards: rounding a double
+    quotient would send an exact tie up or down depending on its binary error.
+    """
+    n = col_of(num).cast(RATIO_OPERAND)
+    d = col_of(den).cast(RATIO_OPERAND)
+    return F.when(d != 0, n / d)
+
+
+def round_ratio(num: Column | str, den: Column | str, places: int) -> Column:
+    """Exact quotient rounded half away from zero, as a double."""
+    return round_half_up(exact_ratio(num, den), places)
+
+
 def round_half_up(c: Column | str, places: int) -> Column:
     """Round half away from zero, as a double.
 

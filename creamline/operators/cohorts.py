@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.codes import is_real_farmer
 from creamline.functions.dates import py_prev_month, ym_index
-from creamline.functions.numeric import ratio, round_half_up
+from creamline.functions.numeric import round_half_up, round_ratio
 from creamline.operators.ranking import kth_smallest
 
 PAIR = ["farmer_code", "hpc_plant_key"]
@@ -71,10 +71,10 @@ def farmer_health(mf: DataFrame, as_of: dt.date, consistent_days: int = 20,
     return per.select(
         F.lit(as_of).alias("snapshot_date"), "hpc_plant_key", "total_farmers", "consistent",
         "irregular",
-        F.coalesce(round_half_up(ratio(F.col("consistent") * 100, total), 1), F.lit(0.0)).alias("consistency_pct"),
+        F.coalesce(round_ratio(F.col("consistent") * 100, total, 1), F.lit(0.0)).alias("consistency_pct"),
         "churned", "acquired",
         (F.col("acquired") - churned).alias("net_change"),
-        F.coalesce(round_half_up(ratio(churned * 100, prev_n), 1), F.lit(0.0)).alias("attrition_pct"),
+        F.coalesce(round_ratio(churned * 100, prev_n, 1), F.lit(0.0)).alias("attrition_pct"),
         segment.alias("segment"),
     )
 

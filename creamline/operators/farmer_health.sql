@@ -21,9 +21,9 @@ per AS (
   FROM pairs GROUP BY hpc_plant_key
 )
 SELECT DATE '2025-06-30' AS snapshot_date, hpc_plant_key, total_farmers, consistent, irregular,
-       CASE WHEN total_farmers > 0 THEN round(consistent * 100.0 / total_farmers, 1) ELSE 0 END AS consistency_pct,
+       CASE WHEN total_farmers > 0 THEN round((consistent * 100.0 / total_farmers)::DECIMAL(38,10), 1) ELSE 0 END AS consistency_pct,
        churned, acquired, acquired - churned AS net_change,
-       CASE WHEN prev_n > 0 THEN round(churned * 100.0 / prev_n, 1) ELSE 0 END AS attrition_pct,
+       CASE WHEN prev_n > 0 THEN round((churned * 100.0 / prev_n)::DECIMAL(38,10), 1) ELSE 0 END AS attrition_pct,
        CASE WHEN acquired > churned THEN 'Growing'
             WHEN churned * 100.0 / greatest(prev_n, 1) > 15 THEN 'Churning'
             WHEN consistent * 100.0 / greatest(total_farmers, 1) >= 60 THEN 'Stable'

@@ -10,10 +10,10 @@ WITH m AS (
          count(DISTINCT farmer_code) AS farmer_count,
          round(sum(qty_ltr::DECIMAL(18,3)), 2) AS ltr,
          round(sum(qty_kg::DECIMAL(18,3)), 2)::DOUBLE AS total_qty_kg,
-         round(sum(fat::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
-               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0), 4) AS avg_fat,
-         round(sum(snf::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
-               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0), 4) AS avg_snf,
+         round((sum(fat::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
+               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_fat,
+         round((sum(snf::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
+               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_snf,
          round(sum(fat_kg::DECIMAL(18,3)), 3) AS fat_kg,
          round(sum(snf_kg::DECIMAL(18,3)), 3)::DOUBLE AS total_snf_kg,
          count(*) FILTER (WHERE fat < 3.5 OR snf < 8.0) AS dumping_incidents,
@@ -35,9 +35,9 @@ SELECT yr, mth, hpc_plant_key, milk_type, hpc_code, plant_code, hpc_name, plant_
        base::DOUBLE AS total_base_price, mcc::DOUBLE AS total_mcc_incentive,
        qty_inc::DOUBLE AS total_qty_incentive, bonus::DOUBLE AS total_bonus,
        dumping::DOUBLE AS total_dumping_amt, morning_ltr, evening_ltr,
-       round(ltr::DOUBLE / days_in_month, 3) AS lpd,
-       round(ltr::DOUBLE / nullif(days_in_month * farmer_count, 0), 3) AS lpd_per_farmer,
-       round(net::DOUBLE / nullif(ltr::DOUBLE, 0), 4) AS avg_rate_per_ltr,
-       round(net::DOUBLE / nullif(fat_kg::DOUBLE, 0), 4) AS avg_cost_per_fat_kg,
-       round((mcc + qty_inc + bonus)::DOUBLE / nullif(base::DOUBLE, 0) * 100, 2) AS incentive_pct
+       round((ltr::DOUBLE / days_in_month)::DECIMAL(38,10), 3) AS lpd,
+       round((ltr::DOUBLE / nullif(days_in_month * farmer_count, 0))::DECIMAL(38,10), 3) AS lpd_per_farmer,
+       round((net::DOUBLE / nullif(ltr::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_rate_per_ltr,
+       round((net::DOUBLE / nullif(fat_kg::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_cost_per_fat_kg,
+       round(((mcc + qty_inc + bonus)::DOUBLE / nullif(base::DOUBLE, 0) * 100)::DECIMAL(38,10), 2) AS incentive_pct
 FROM m

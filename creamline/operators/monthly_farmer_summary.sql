@@ -8,10 +8,10 @@ WITH m AS (
          max(milk_type) AS milk_type, day(last_day(min(proc_date)))::INT AS days_in_month,
          count(DISTINCT proc_date) AS delivery_days,
          sum(qty_ltr::DECIMAL(18,3)) AS ltr,
-         round(sum(fat::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
-               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0), 4) AS avg_fat,
-         round(sum(snf::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
-               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0), 4) AS avg_snf,
+         round((sum(fat::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
+               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_fat,
+         round((sum(snf::DECIMAL(18,3) * qty_kg::DECIMAL(18,3))::DOUBLE
+               / nullif(sum(qty_kg::DECIMAL(18,3))::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_snf,
          round(sum(fat_kg::DECIMAL(18,3)), 3)::DOUBLE AS total_fat_kg,
          sum(net_price::DECIMAL(18,3)) AS net,
          count(*) FILTER (WHERE fat < 3.5 OR snf < 8.0) AS dumping_incidents
@@ -22,7 +22,7 @@ SELECT yr, mth, farmer_code, farmer_code_seq, farmer_name, hpc_plant_key, hpc_co
        region, zone, milk_type, days_in_month, delivery_days,
        round(ltr, 2)::DOUBLE AS total_qty_ltr, avg_fat, avg_snf, total_fat_kg,
        round(net, 2)::DOUBLE AS total_net_price,
-       round(net::DOUBLE / nullif(ltr::DOUBLE, 0), 4) AS avg_rate_per_ltr,
+       round((net::DOUBLE / nullif(ltr::DOUBLE, 0))::DECIMAL(38,10), 4) AS avg_rate_per_ltr,
        dumping_incidents,
-       round(round(ltr, 2)::DOUBLE / days_in_month, 3) AS lpd
+       round((round(ltr, 2)::DOUBLE / days_in_month)::DECIMAL(38,10), 3) AS lpd
 FROM m

@@ -12,8 +12,8 @@ WITH s AS (
 z AS (SELECT sum(mtd) AS zm, sum(lymtd) AS zl FROM zone_summary)
 SELECT snapshot_date, round_even(mtd, 0) AS mtd, round_even(lm, 0) AS lm, round_even(lmtd, 0) AS lmtd,
        round_even(lymtd, 0) AS lymtd,
-       CASE WHEN zl <> 0 THEN round_even((zm - zl) / zl * 100, 1) ELSE 0 END AS yoy_pct,
-       CASE WHEN lmtd <> 0 THEN round_even((mtd - lmtd) / lmtd * 100, 1) ELSE 0 END AS mom_pct,
+       CASE WHEN zl <> 0 THEN round_even(((zm - zl) / zl * 100)::DECIMAL(38,10), 1) ELSE 0 END AS yoy_pct,
+       CASE WHEN lmtd <> 0 THEN round_even(((mtd - lmtd) / lmtd * 100)::DECIMAL(38,10), 1) ELSE 0 END AS mom_pct,
        n.farmers AS total_farmers, n.lm_farmers, round_even(payout, 0) AS total_payout, total_hpcs,
        dark_hpcs, critical_hpcs, declining_hpcs, star_hpcs,
        coalesce(round_even(fat, 3), 0) AS avg_fat, coalesce(round_even(rate, 2), 0) AS avg_rate

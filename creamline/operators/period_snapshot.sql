@@ -50,16 +50,16 @@ v AS (
          coalesce(lm_f, 0)::DOUBLE / b.lm_days AS lm_farmers,
          coalesce(lmtd_f, 0)::DOUBLE / b.d AS lmtd_farmers,
          coalesce(lymtd_f, 0)::DOUBLE / b.d AS lymtd_farmers,
-         round(mtd_fat::DOUBLE / nullif(mtd_kg::DOUBLE, 0) * 100, 3) AS mtd_avg_fat,
-         round(ly_fat::DOUBLE / nullif(ly_kg::DOUBLE, 0) * 100, 3) AS lymtd_avg_fat,
+         round((mtd_fat::DOUBLE / nullif(mtd_kg::DOUBLE, 0) * 100)::DECIMAL(38,10), 3) AS mtd_avg_fat,
+         round((ly_fat::DOUBLE / nullif(ly_kg::DOUBLE, 0) * 100)::DECIMAL(38,10), 3) AS lymtd_avg_fat,
          mtd_net::DOUBLE AS mtd_payout,
          mtd_net::DOUBLE / nullif(mtd_l::DOUBLE, 0) AS mtd_rate,
          lm_net::DOUBLE / nullif(lm_l::DOUBLE, 0) AS lm_rate
   FROM latest l CROSS JOIN b LEFT JOIN agg USING (hpc_plant_key)
 )
 SELECT *, mtd - lymtd AS yoy_lpd_diff, mtd - lmtd AS mom_lpd_diff,
-       CASE WHEN lymtd > 0 THEN round((mtd - lymtd) / lymtd, 4) END AS yoy_growth_pct,
-       CASE WHEN lmtd > 0 THEN round((mtd - lmtd) / lmtd, 4) END AS mom_growth_pct,
+       CASE WHEN lymtd > 0 THEN round(((mtd - lymtd) / lymtd)::DECIMAL(38,10), 4) END AS yoy_growth_pct,
+       CASE WHEN lmtd > 0 THEN round(((mtd - lmtd) / lmtd)::DECIMAL(38,10), 4) END AS mom_growth_pct,
        mtd_farmers - lymtd_farmers AS yoy_farmer_diff,
-       CASE WHEN lymtd_farmers > 0 THEN round((mtd_farmers - lymtd_farmers) / lymtd_farmers, 4) END AS yoy_farmer_pct
+       CASE WHEN lymtd_farmers > 0 THEN round(((mtd_farmers - lymtd_farmers) / lymtd_farmers)::DECIMAL(38,10), 4) END AS yoy_farmer_pct
 FROM v

@@ -19,10 +19,10 @@ j AS (SELECT p.period, p.yr::INT AS yr, p.mth::INT AS mth, coalesce(h.ltr, 0) AS
              day(last_day(make_date(p.yr::INT, p.mth::INT, 1))) AS days
       FROM p LEFT JOIN h USING (yr, mth) LEFT JOIN f USING (yr, mth))
 SELECT period, yr, mth,
-       CASE WHEN farmers > 0 THEN round_even(ltr / days / farmers, 2) END AS farmer_productivity,
-       round_even(ltr / days / hpcs, 2) AS hpc_productivity,
-       round_even(farmers / hpcs, 1) AS farmers_per_hpc,
-       nullif(round_even(fatw / nullif(ltr_raw, 0), 3), 0) AS fat,
-       nullif(round_even(snfw / nullif(ltr_raw, 0), 3), 0) AS snf,
-       nullif(round_even(net / nullif(fatkg, 0), 2), 0) AS cost_per_fat_kg
+       CASE WHEN farmers > 0 THEN round_even((ltr / days / farmers)::DECIMAL(38,10), 2) END AS farmer_productivity,
+       round_even((ltr / days / hpcs)::DECIMAL(38,10), 2) AS hpc_productivity,
+       round_even((farmers / hpcs)::DECIMAL(38,10), 1) AS farmers_per_hpc,
+       nullif(round_even((fatw / nullif(ltr_raw, 0))::DECIMAL(38,10), 3), 0) AS fat,
+       nullif(round_even((snfw / nullif(ltr_raw, 0))::DECIMAL(38,10), 3), 0) AS snf,
+       nullif(round_even((net / nullif(fatkg, 0))::DECIMAL(38,10), 2), 0) AS cost_per_fat_kg
 FROM j

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from creamline.functions.codes import is_real_farmer
 from creamline.functions.dates import py_add_months, py_prev_month, ym_number
-from creamline.functions.numeric import (as_double, dec, exact_sum, ratio, round_half_even,
-                                         round_half_up, sum_double)
+from creamline.functions.numeric import (as_double, dec, exact_ratio, exact_sum, ratio,
+                                         round_half_even, round_half_up, round_ratio, sum_double)
 from creamline.operators.ranking import top_k_per_group
 
 
@@ -247,7 +247,7 @@ def low_fat_regions(mc: DataFrame, snap: DataFrame, below: float = 3.8, k: int =
     s = snap.select("hpc_plant_key", "region", "zone")
     rows = rows_of_latest_month(mc).select("hpc_plant_key", "avg_fat").join(s, "hpc_plant_key")
     per = rows.groupBy("region").agg(
-        ratio(exact_sum("avg_fat"), F.count("avg_fat")).alias("_fat"), F.min("zone").alias("zone"))
+        exact_ratio(exact_sum("avg_fat"), F.count("avg_fat")).alias("_fat"), F.min("zone").alias("zone"))
     top = ranked(per.filter(F.col("_fat") < below), [F.asc("_fat"), F.asc("region")], k)
     return top.select("rank", "region", "zone", round_half_up("_fat", 3).alias("fat"))
 
@@ -271,8 +271,8 @@ def incident_summary(inc: DataFrame, snap: DataFrame) -> DataFrame:
         F.max("hpc_name").alias("hpc_name"), F.max("_r").alias("region"), F.max("_z").alias("zone"),
         F.max("_p").alias("plant_code"), F.count(F.lit(1)).alias("incidents"),
         F.min("incident_type").alias("incident_type"),
-        round_half_up(ratio(exact_sum("fat"), F.count("fat")), 3).alias("avg_fat"),
-        round_half_up(ratio(exact_sum("snf"), F.count("snf")), 3).alias("avg_snf"),
+        round_ratio(exact_sum("fat"), F.count("fat"), 3).alias("avg_fat"),
+        round_ratio(exact_sum("snf"), F.count("snf"), 3).alias("avg_snf"),
     )
 
 
@@ -303,19 +303,19 @@ def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame) -> DataFrame:
     f = (mf.filter(month_filter(months) & is_real_farmer()).join(keys, "hpc_plant_key")
            .groupBy("yr", "mth").agg(F.count_distinct("farmer_code").alias("_farmers")))
     j = pdf.join(h, ["yr", "mth"], "left").join(f, ["yr", "mth"], "left")
-    ltr = F.coalesce(as_double("_ltr"), F.lit(0.0))
     hpcs = F.when(F.coalesce(F.col("_hpcs"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("_hpcs"))
     farmers = F.coalesce(F.col("_farmers"), F.lit(0))
-    lpd = ltr / F.col("_days")
+    ltr_dec = F.coalesce(F.col("_ltr"), F.lit(0))
+    days = F.col("_days")
     nonzero = lambda c: F.when(c != 0, c)
     return j.select(
         "period", "yr", "mth",
-        F.when(farmers > 0, round_half_even(lpd / farmers, 2)).alias("farmer_productivity"),
-        round_half_even(lpd / hpcs, 2).alias("hpc_productivity"),
-        round_half_even(farmers / hpcs, 1).alias("farmers_per_hpc"),
-        nonzero(round_half_even(ratio("_fatw", "_ltr"), 3)).alias("fat"),
-        nonzero(round_half_even(ratio("_snfw", "_ltr"), 3)).alias("snf"),
-        nonzero(round_half_even(ratio("_net", "_fatkg"), 2)).alias("cost_per_fat_kg"),
+        F.when(farmers > 0, round_half_even(exact_ratio(ltr_dec, days * farmers), 2)).alias("farmer_productivity"),
+        round_half_even(exact_ratio(ltr_dec, days * hpcs), 2).alias("hpc_productivity"),
+        round_half_even(exact_ratio(farmers, hpcs), 1).alias("farmers_per_hpc"),
+        nonzero(round_half_even(exact_ratio("_fatw", "_ltr"), 3)).alias("fat"),
+        nonzero(round_half_even(exact_ratio("_snfw", "_ltr"), 3)).alias("snf"),
+        nonzero(round_half_even(exact_ratio("_net", "_fatkg"), 2)).alias("cost_per_fat_kg"),
     ).orderBy("period")
 
 
@@ -368,7 +368,7 @@ def centre_trend(daily: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
     rows = daily.filter(F.col("proc_date") >= F.lit(as_of - dt.timedelta(days=days)))
     return rows.groupBy("hpc_plant_key", "proc_date").agg(
         sum_double("qty_ltr").alias("qty_ltr"),
-        round_half_up(ratio(exact_sum("total_fat_kg") * 100, exact_sum("qty_kg")), 3).alias("avg_fat"),
+        round_ratio(exact_sum("total_fat_kg") * 100, exact_sum("qty_kg"), 3).alias("avg_fat"),
         F.sum("farmer_count").cast("long").alias("farmers"))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.dates import (month_length, month_start, months_back_rolling,
                                        py_add_months, py_month_start)
-from creamline.functions.numeric import dec, ratio, round_half_up
+from creamline.functions.numeric import dec, ratio, round_half_up, round_ratio
 
 ATTRS = ["hpc_code", "plant_code", "hpc_name", "plant_name", "area", "region_code", "region", "zone"]
 
@@ -128,8 +128,8 @@ def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
         *[F.col(f"_latest.{a}").alias(a) for a in ATTRS],
         *[vol[k].alias(k) for k in periods],
         *[far[k].alias(f"{k}_farmers") for k in far],
-        round_half_up(ratio(F.col("_mtd_fat") * 100, F.col("_mtd_kg")), 3).alias("mtd_avg_fat"),
-        round_half_up(ratio(F.col("_lymtd_fat") * 100, F.col("_lymtd_kg")), 3).alias("lymtd_avg_fat"),
+        round_ratio(F.col("_mtd_fat") * 100, F.col("_mtd_kg"), 3).alias("mtd_avg_fat"),
+        round_ratio(F.col("_lymtd_fat") * 100, F.col("_lymtd_kg"), 3).alias("lymtd_avg_fat"),
         F.col("_mtd_net").cast("double").alias("mtd_payout"),
         ratio(F.col("_mtd_net"), F.col("_mtd_ltr")).alias("mtd_rate"),
         ratio(F.col("_lm_net"), F.col("_lm_ltr")).alias("lm_rate"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creamline.functions.codes import FAT_MIN, SNF_MIN, is_incident
-from creamline.functions.numeric import (dec, exact_sum, ratio, round_half_up,
+from creamline.functions.numeric import (dec, exact_sum, round_half_up, round_ratio,
                                          sum_rounded)
 
 DAILY_KEYS = ["proc_date", "shift", "hpc_plant_key", "milk_type"]
@@ -20,9 +20,9 @@ CENTRE_DIMS = ["hpc_code", "plant_code", "hpc_name", "plant_name", "area", "regi
 MONEY = ["base_price", "mcc_incentive", "qty_incentive", "bonus", "dumping_amt", "net_price"]
 
 
-def _weighted(x: str, weight: str = "qty_kg") -> Column:
-    """sum(x * weight) / sum(weight): a row with null x still adds its weight below."""
-    return ratio(F.sum(dec(x) * dec(weight)), exact_sum(weight))
+def _weighted(x: str, places: int, weight: str = "qty_kg") -> Column:
+    """round(sum(x * weight) / sum(weight)): a row with null x still adds its weight below."""
+    return round_ratio(F.sum(dec(x) * dec(weight)), exact_sum(weight), places)
 
 
 def with_month(df: DataFrame, date_col: str = "proc_date") -> DataFrame:
@@ -37,13 +37,13 @@ def daily_centre_summary(rows: DataFrame) -> DataFrame:
         sum_rounded("qty_kg", 2).alias("qty_kg"),
         F.count_distinct("farmer_code").alias("farmer_count"),
         F.count(F.lit(1)).alias("delivery_count"),
-        round_half_up(_weighted("fat"), 4).alias("avg_fat"),
-        round_half_up(_weighted("snf"), 4).alias("avg_snf"),
+        _weighted("fat", 4).alias("avg_fat"),
+        _weighted("snf", 4).alias("avg_snf"),
         sum_rounded("fat_kg", 3).alias("total_fat_kg"),
         sum_rounded("snf_kg", 3).alias("total_snf_kg"),
         *[sum_rounded(m, 2).alias(f"total_{m}") for m in MONEY],
-        round_half_up(ratio(exact_sum("net_price"), exact_sum("qty_ltr")), 4).alias("rate_per_ltr"),
-        round_half_up(ratio(exact_sum("net_price"), exact_sum("fat_kg")), 4).alias("cost_per_fat_kg"),
+        round_ratio(exact_sum("net_price"), exact_sum("qty_ltr"), 4).alias("rate_per_ltr"),
+        round_ratio(exact_sum("net_price"), exact_sum("fat_kg"), 4).alias("cost_per_fat_kg"),
         F.count_if(is_incident()).alias("quality_incidents"),
     ]
     return rows.groupBy(*DAILY_KEYS).agg(*aggs)
@@ -60,8 +60,8 @@ def monthly_centre_summary(rows: DataFrame) -> DataFrame:
         F.count_distinct("farmer_code").alias("farmer_count"),
         exact_sum("qty_ltr").alias("_ltr"),
         sum_rounded("qty_kg", 2).alias("total_qty_kg"),
-        round_half_up(_weighted("fat"), 4).alias("avg_fat"),
-        round_half_up(_weighted("snf"), 4).alias("avg_snf"),
+        _weighted("fat", 4).alias("avg_fat"),
+        _weighted("snf", 4).alias("avg_snf"),
         exact_sum("fat_kg").alias("_fat_kg"),
         sum_rounded("snf_kg", 3).alias("total_snf_kg"),
         F.count_if(is_incident()).alias("dumping_incidents"),
@@ -86,11 +86,11 @@ def monthly_centre_summary(rows: DataFrame) -> DataFrame:
         F.col("_bonus").cast("double").alias("total_bonus"),
         F.col("_dumping_amt").cast("double").alias("total_dumping_amt"),
         "morning_ltr", "evening_ltr",
-        round_half_up(ratio(ltr, days), 3).alias("lpd"),
-        round_half_up(ratio(ltr, days * F.col("farmer_count")), 3).alias("lpd_per_farmer"),
-        round_half_up(ratio(F.col("_net_price"), ltr), 4).alias("avg_rate_per_ltr"),
-        round_half_up(ratio(F.col("_net_price"), fat_kg), 4).alias("avg_cost_per_fat_kg"),
-        round_half_up(ratio(incentives * 100, F.col("_base_price")), 2).alias("incentive_pct"),
+        round_ratio(ltr, days, 3).alias("lpd"),
+        round_ratio(ltr, days * F.col("farmer_count"), 3).alias("lpd_per_farmer"),
+        round_ratio(F.col("_net_price"), ltr, 4).alias("avg_rate_per_ltr"),
+        round_ratio(F.col("_net_price"), fat_kg, 4).alias("avg_cost_per_fat_kg"),
+        round_ratio(incentives * 100, F.col("_base_price"), 2).alias("incentive_pct"),
     )
 
 
@@ -104,8 +104,8 @@ def monthly_farmer_summary(rows: DataFrame) -> DataFrame:
         F.dayofmonth(F.last_day(F.min("proc_date"))).alias("days_in_month"),
         F.count_distinct("proc_date").alias("delivery_days"),
         exact_sum("qty_ltr").alias("_ltr"),
-        round_half_up(_weighted("fat"), 4).alias("avg_fat"),
-        round_half_up(_weighted("snf"), 4).alias("avg_snf"),
+        _weighted("fat", 4).alias("avg_fat"),
+        _weighted("snf", 4).alias("avg_snf"),
         sum_rounded("fat_kg", 3).alias("total_fat_kg"),
         exact_sum("net_price").alias("_net"),
         F.count_if(is_incident()).alias("dumping_incidents"),
@@ -117,9 +117,9 @@ def monthly_farmer_summary(rows: DataFrame) -> DataFrame:
         F.col("days_in_month").cast("int").alias("days_in_month"), "delivery_days",
         ltr.cast("double").alias("total_qty_ltr"), "avg_fat", "avg_snf", "total_fat_kg",
         round_half_up(F.col("_net"), 2).alias("total_net_price"),
-        round_half_up(ratio(F.col("_net"), F.col("_ltr")), 4).alias("avg_rate_per_ltr"),
+        round_ratio(F.col("_net"), F.col("_ltr"), 4).alias("avg_rate_per_ltr"),
         "dumping_incidents",
-        round_half_up(ratio(ltr, F.col("days_in_month")), 3).alias("lpd"),
+        round_ratio(ltr, F.col("days_in_month"), 3).alias("lpd"),
     )
 
 
