@@ -116,32 +116,34 @@ def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
 
     d = F.col("_d")
     divisors = {"mtd": d, "lm": F.col("_lm_days"), "lmtd": d, "lymtd": d, "lysm": F.col("_ly_days")}
-    vol = {k: F.coalesce(F.col(f"_{k}_ltr"), F.lit(0)).cast("double") / divisors[k] for k in periods}
-    far = {k: F.coalesce(F.col(f"_{k}_far"), F.lit(0)).cast("double") / divisors[k]
-           for k in ("mtd", "lm", "lmtd", "lymtd")}
+    ltr = {k: F.coalesce(F.col(f"_{k}_ltr"), F.lit(0)) for k in periods}
+    far = {k: F.coalesce(F.col(f"_{k}_far"), F.lit(0)) for k in ("mtd", "lm", "lmtd", "lymtd")}
 
-    def growth(diff: Column, base: Column) -> Column:
-        return F.when(base > 0, round_half_up(diff / base, 4))
+    def growth(sums: dict, now: str, base: str) -> Column:
+        """round((now - base) / base, 4) for per-day figures, taken exactly
+        from the period sums; null unless the base is positive."""
+        a, b, da, db = sums[now], sums[base], divisors[now], divisors[base]
+        return F.when(b > 0, round_ratio(a * db - b * da, b * da, 4))
 
     out = agg.select(
         "snapshot_date", "hpc_plant_key",
         *[F.col(f"_latest.{a}").alias(a) for a in ATTRS],
-        *[vol[k].alias(k) for k in periods],
-        *[far[k].alias(f"{k}_farmers") for k in far],
+        *[(ltr[k].cast("double") / divisors[k]).alias(k) for k in periods],
+        *[(far[k].cast("double") / divisors[k]).alias(f"{k}_farmers") for k in far],
         round_ratio(F.col("_mtd_fat") * 100, F.col("_mtd_kg"), 3).alias("mtd_avg_fat"),
         round_ratio(F.col("_lymtd_fat") * 100, F.col("_lymtd_kg"), 3).alias("lymtd_avg_fat"),
         F.col("_mtd_net").cast("double").alias("mtd_payout"),
         ratio(F.col("_mtd_net"), F.col("_mtd_ltr")).alias("mtd_rate"),
         ratio(F.col("_lm_net"), F.col("_lm_ltr")).alias("lm_rate"),
+        growth(ltr, "mtd", "lymtd").alias("yoy_growth_pct"),
+        growth(ltr, "mtd", "lmtd").alias("mom_growth_pct"),
+        growth(far, "mtd", "lymtd").alias("yoy_farmer_pct"),
     )
     return out.select(
         *[c for c in out.columns],
         (F.col("mtd") - F.col("lymtd")).alias("yoy_lpd_diff"),
         (F.col("mtd") - F.col("lmtd")).alias("mom_lpd_diff"),
-        growth(F.col("mtd") - F.col("lymtd"), F.col("lymtd")).alias("yoy_growth_pct"),
-        growth(F.col("mtd") - F.col("lmtd"), F.col("lmtd")).alias("mom_growth_pct"),
         (F.col("mtd_farmers") - F.col("lymtd_farmers")).alias("yoy_farmer_diff"),
-        growth(F.col("mtd_farmers") - F.col("lymtd_farmers"), F.col("lymtd_farmers")).alias("yoy_farmer_pct"),
     ).select(*SNAPSHOT_COLUMNS)
 
 

@@ -13,6 +13,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
