@@ -1,10 +1,14 @@
 """Exact sums, safe ratios and the two rounding rules used by the reports.
 
-Stored measures (litres, kilograms, money) carry at most a few decimals, but
+Stored measures (litres, kilograms, money) carry at most three decimals, but
 summing them as doubles makes the last bits depend on addition order, which
-differs between partitions and runs. Every sum therefore goes through a
-decimal type, so a total is the same wherever and however it is computed;
-only the final ratio is taken in double precision.
+differs between partitions and runs. Sums over the delivery rows are
+therefore taken in fixed point: each value becomes a long count of
+1/10,000ths (exact for values with up to four decimals), the longs are
+summed on Spark's fast path, and the total becomes a decimal once per group.
+A total is then the same wherever and however it is computed. A long holds
+about 9.2e14 units of the largest measure, so no group of fewer than a
+billion deliveries can overflow it.
 """
 
 from __future__ import annotations
@@ -26,9 +30,29 @@ def dec(c: Column | str) -> Column:
     return col_of(c).cast(MEASURE)
 
 
+# Fixed-point scale of exact sums: 10^-4 units.
+SCALE = 4
+SUM_TYPE = f"decimal(30,{SCALE})"
+
+
+def scaled(c: Column | str) -> Column:
+    """A stored double as a long count of 10^-SCALE units."""
+    return F.rint(col_of(c) * 10 ** SCALE).cast("long")
+
+
+def unscale(total: Column) -> Column:
+    """A summed long count of 10^-SCALE units as an exact decimal."""
+    return (total.cast("decimal(30,0)") / 10 ** SCALE).cast(SUM_TYPE)
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column; null if all inputs are null."""
-    return F.sum(dec(c))
+    """Order-independent sum of a double column as a decimal; null if all are null."""
+    return unscale(F.sum(scaled(c)))
+
+
+def exact_sum_of_products(a: Column | str, b: Column | str) -> Column:
+    """Order-independent sum of a * b (each product has at most four decimals)."""
+    return unscale(F.sum(scaled(col_of(a) * col_of(b))))
 
 
 def as_double(c: Column | str) -> Column:

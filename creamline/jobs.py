@@ -48,17 +48,21 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 class Prepared:
     """A run's warehouse with the conformed rows staged and summaries on demand."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, shared: bool = True):
+        """``shared=False`` when the job builds a single summary: the conformed
+        rows then feed it directly instead of being staged first."""
         self.spark = spark
         self.src = SourceTables(spark, data_dir)
         self.wh = Warehouse.create(spark, name)
+        self.shared = shared
         self._rows: DataFrame | None = None
         self._snap: dict[dt.date, DataFrame] = {}
 
     @property
     def rows(self) -> DataFrame:
         if self._rows is None:
-            self._rows = self.wh.stage(conform(self.src.deliveries()), "conformed")
+            rows = conform(self.src.deliveries())
+            self._rows = self.wh.stage(rows, "conformed") if self.shared else rows
         return self._rows
 
     def table(self, name: str) -> DataFrame:
@@ -197,7 +201,7 @@ def _snapshot_history(p: Prepared, n: int, as_of: dt.date = DEFAULT_AS_OF) -> Da
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "snapshot-history")
+    p = Prepared(spark, data_dir, "snapshot-history", shared=False)
     _snapshot_history(p, 10)
     L.keep_last_snapshots(p.wh, 10)
     return p.wh.read("period_snapshot").select(
@@ -206,7 +210,7 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_last_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "keep-snapshots")
+    p = Prepared(spark, data_dir, "keep-snapshots", shared=False)
     _snapshot_history(p, 15)
     L.keep_last_snapshots(p.wh, 10)
     return p.wh.read("period_snapshot").groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
@@ -253,7 +257,7 @@ def quality_incidents_three_class(spark: SparkSession, data_dir: str) -> DataFra
 def period_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the as-of day, written to the snapshot table (replacing that
     date, dropping later dates, keeping the ten latest) and read back."""
-    p = Prepared(spark, data_dir, "period-snapshot")
+    p = Prepared(spark, data_dir, "period-snapshot", shared=False)
     snap = p.snapshot(DEFAULT_AS_OF)
     L.drop_snapshots_after(p.wh, DEFAULT_AS_OF, tables=("period_snapshot",))
     L.keep_last_snapshots(p.wh, 10)
@@ -271,7 +275,7 @@ def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ cohorts
 
 def farmer_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "farmer-health")
+    p = Prepared(spark, data_dir, "farmer-health", shared=False)
     health = C.farmer_health(p.table("monthly_farmer"), DEFAULT_AS_OF)
     p.wh.replace_partitions(health, "farmer_health")
     return p.wh.read("farmer_health").select(*health.columns)
@@ -283,7 +287,7 @@ def farmer_health_all_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "rfm-thresholds")
+    p = Prepared(spark, data_dir, "rfm-thresholds", shared=False)
     return C.rfm_thresholds(p.table("monthly_farmer"), DEFAULT_AS_OF)
 
 
@@ -329,17 +333,17 @@ def farmer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ serving
 
 def farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "farmers-per-centre")
+    p = Prepared(spark, data_dir, "farmers-per-centre", shared=False)
     return SV.farmers_per_centre(p.table("monthly_farmer"))
 
 
 def network_farmers(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "network-farmers")
+    p = Prepared(spark, data_dir, "network-farmers", shared=False)
     return SV.network_farmers(p.table("monthly_farmer"))
 
 
 def top_farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "top-farmers")
+    p = Prepared(spark, data_dir, "top-farmers", shared=False)
     return SV.top_farmers_per_centre(p.table("monthly_farmer"))
 
 
@@ -369,7 +373,7 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "filter-options")
+    p = Prepared(spark, data_dir, "filter-options", shared=False)
     return SV.filter_options(p.snapshot())
 
 
@@ -405,15 +409,15 @@ def centre_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dark_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.dark_centres(Prepared(spark, data_dir, "dark-centres").snapshot())
+    return SV.dark_centres(Prepared(spark, data_dir, "dark-centres", shared=False).snapshot())
 
 
 def worst_yoy_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.worst_yoy_centres(Prepared(spark, data_dir, "worst-yoy").snapshot())
+    return SV.worst_yoy_centres(Prepared(spark, data_dir, "worst-yoy", shared=False).snapshot())
 
 
 def region_yoy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.region_yoy_ranking(Prepared(spark, data_dir, "region-ranking").snapshot())
+    return SV.region_yoy_ranking(Prepared(spark, data_dir, "region-ranking", shared=False).snapshot())
 
 
 def monthly_centre_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +471,7 @@ def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "snapshot-grain")
+    p = Prepared(spark, data_dir, "snapshot-grain", shared=False)
     return AU.snapshot_grain_audit(_snapshot_history(p, 10))
 
 
@@ -493,7 +497,7 @@ def targets_for_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "resolve-targets")
+    p = Prepared(spark, data_dir, "resolve-targets", shared=False)
     return T.resolve_targets(p.src.targets(), p.snapshot())
 
 
@@ -521,7 +525,7 @@ def staff_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_visible_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "visible-centres")
+    p = Prepared(spark, data_dir, "visible-centres", shared=False)
     return SC.visible_centres(SC.staff_scope(p.src.staff()), p.snapshot())
 
 

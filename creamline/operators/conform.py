@@ -7,7 +7,7 @@ transaction, typed, renamed and keyed; every other job reads these rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creamline.functions.codes import centre_key, milk_type_label
@@ -22,8 +22,7 @@ CONFORMED_COLUMNS = [
 ]
 
 # Version order within a transaction: newest entry first, then the larger
-# quantity and payment. The remaining columns only make exact ties
-# deterministic, so every run picks the same row.
+# quantity and payment.
 VERSION_ORDER = ["entered_at", "qty_ltr", "net_price"]
 
 
@@ -48,13 +47,16 @@ def project_source(src: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str = "txn_id") -> DataFrame:
     """One row per ``key``: the newest version by :data:`VERSION_ORDER`.
 
-    A single aggregation keeps the max of a struct whose leading fields are
-    the version order, so ties resolve the same way on every run and no
-    window sort over the whole table is needed.
+    Rows are hash-partitioned by the key and sorted inside each partition,
+    so the whole table moves through one shuffle and no task sorts more than
+    its own share. A hash of the remaining columns breaks exact ties, so
+    every run keeps the same row.
     """
     others = [c for c in rows.columns if c != key and c not in VERSION_ORDER]
-    best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER + others])).alias("_v")
-    return rows.groupBy(key).agg(best).select(key, *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER + others])
+    order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+    order.append(F.xxhash64(*others).desc())
+    w = Window.partitionBy(key).orderBy(*order)
+    return rows.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
 
 def conform_deliveries(src: DataFrame) -> DataFrame:

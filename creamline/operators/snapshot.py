@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.dates import (month_length, month_start, months_back_rolling,
                                        py_add_months, py_month_start)
-from creamline.functions.numeric import dec, ratio, round_half_up, round_ratio
+from creamline.functions.numeric import exact_sum, ratio, round_half_up, round_ratio
 
 ATTRS = ["hpc_code", "plant_code", "hpc_name", "plant_name", "area", "region_code", "region", "zone"]
 
@@ -102,7 +102,7 @@ def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
     look = between("_look0", "snapshot_date")
 
     def s(period: str, c: str) -> Column:
-        return F.sum(F.when(periods[period], dec(c)))
+        return exact_sum(F.when(periods[period], F.col(c)))
 
     agg = pairs.groupBy("snapshot_date", "hpc_plant_key").agg(
         F.max(F.when(look, F.struct("proc_date", "shift", "milk_type", *ATTRS))).alias("_latest"),
@@ -173,8 +173,8 @@ def period_sums(daily: DataFrame, keys: list[str], as_of: dt.date) -> DataFrame:
     ly_end = ly0 + dt.timedelta(days=lcount - 1)
     p = F.col("proc_date")
     agg = daily.groupBy(*keys).agg(
-        F.sum(F.when((p >= F.lit(m0)) & (p <= F.lit(as_of)), dec("qty_ltr"))).alias("_m"),
-        F.sum(F.when((p >= F.lit(ly0)) & (p <= F.lit(ly_end)), dec("qty_ltr"))).alias("_l"),
+        exact_sum(F.when((p >= F.lit(m0)) & (p <= F.lit(as_of)), F.col("qty_ltr"))).alias("_m"),
+        exact_sum(F.when((p >= F.lit(ly0)) & (p <= F.lit(ly_end)), F.col("qty_ltr"))).alias("_l"),
     )
     return agg.select(
         *keys,

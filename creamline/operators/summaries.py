@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creamline.functions.codes import FAT_MIN, SNF_MIN, is_incident
-from creamline.functions.numeric import (dec, exact_sum, round_half_up, round_ratio,
-                                         sum_rounded)
+from creamline.functions.numeric import (exact_sum, exact_sum_of_products, round_half_up,
+                                         round_ratio, sum_rounded)
 
 DAILY_KEYS = ["proc_date", "shift", "hpc_plant_key", "milk_type"]
 CENTRE_DIMS = ["hpc_code", "plant_code", "hpc_name", "plant_name", "area", "region_code",
@@ -22,7 +22,7 @@ MONEY = ["base_price", "mcc_incentive", "qty_incentive", "bonus", "dumping_amt",
 
 def _weighted(x: str, places: int, weight: str = "qty_kg") -> Column:
     """round(sum(x * weight) / sum(weight)): a row with null x still adds its weight below."""
-    return round_ratio(F.sum(dec(x) * dec(weight)), exact_sum(weight), places)
+    return round_ratio(exact_sum_of_products(x, weight), exact_sum(weight), places)
 
 
 def with_month(df: DataFrame, date_col: str = "proc_date") -> DataFrame:
@@ -51,7 +51,7 @@ def daily_centre_summary(rows: DataFrame) -> DataFrame:
 
 def monthly_centre_summary(rows: DataFrame) -> DataFrame:
     """One row per (yr, mth, hpc_plant_key, milk_type) of conformed rows."""
-    shift_ltr = lambda s: F.coalesce(round_half_up(F.sum(F.when(F.col("shift") == s, dec("qty_ltr"))), 2),
+    shift_ltr = lambda s: F.coalesce(round_half_up(exact_sum(F.when(F.col("shift") == s, F.col("qty_ltr"))), 2),
                                      F.lit(0.0))
     agg = with_month(rows).groupBy("yr", "mth", "hpc_plant_key", "milk_type").agg(
         *[F.max(c).alias(c) for c in CENTRE_DIMS],

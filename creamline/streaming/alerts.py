@@ -11,7 +11,7 @@ transaction whose newest version fails. Arrival order does not matter:
 Hourly intake windows need no state at all: every source row counts, so each
 micro-batch aggregates its own rows per (centre, hour of entry) and writes
 those partial counts under its batch id; the windows are the sums of the
-partials. Nothing is ever too late, and replaying a batch overwrites its own
+partials (litres as exact fixed-point units). Nothing is ever too late, and replaying a batch overwrites its own
 partials.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creamline.functions.codes import centre_key, is_incident
-from creamline.functions.numeric import dec, round_half_up
+from creamline.functions.numeric import round_half_up, scaled, unscale
 from creamline.operators.conform import project_source
 from creamline.sources.store import Warehouse
 from creamline.streaming.ingest import delivery_stream
@@ -74,7 +74,7 @@ def run_hourly_intake(spark: SparkSession, wh: Warehouse, source_path: str,
         part = batch.groupBy(
             centre_key("plant", "hpc_code").alias("hpc_plant_key"),
             F.window("entered_at", "1 hour").start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(dec("qty_ltr")).alias("litres"),
+            F.count(F.lit(1)).alias("rows"), F.sum(scaled("qty_ltr")).alias("litres"),
             F.count_if(utc_date("entered_at") > F.col("mcs_date")).alias("late_rows"))
         _write_batch(part, path, batch_id)
 
@@ -88,6 +88,6 @@ def intake_windows(spark: SparkSession, wh: Warehouse) -> DataFrame:
     parts = spark.read.parquet(f"{wh.root}/intake_partials")
     return parts.groupBy("hpc_plant_key", "window_start").agg(
         F.sum("rows").cast("long").alias("rows"),
-        round_half_up(F.sum("litres"), 2).alias("litres"),
+        round_half_up(unscale(F.sum("litres")), 2).alias("litres"),
         F.sum("late_rows").cast("long").alias("late_rows"))
 
