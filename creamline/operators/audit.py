@@ -79,10 +79,13 @@ def duplicate_delivery_audit(src: DataFrame) -> DataFrame:
 
 
 def late_delivery_report(src: DataFrame, landed: DataFrame) -> DataFrame:
-    """Source rows of each landed day that arrived after the day was written."""
+    """Source rows of each landed day that arrived after the day was written.
+
+    The manifest has one row per calendar day, so it is broadcast.
+    """
     days = landed.select("proc_date", "row_count", "written_at")
     late = (src.select(F.col("mcs_date").alias("proc_date"), "entered_at", "txn_id", "qty_ltr")
-            .join(days.select("proc_date", "written_at"), "proc_date")
+            .join(F.broadcast(days.select("proc_date", "written_at")), "proc_date")
             .filter(F.col("entered_at") > F.col("written_at"))
             .groupBy("proc_date").agg(F.count(F.lit(1)).alias("late_rows"),
                                       F.count_distinct("txn_id").alias("late_txns"),

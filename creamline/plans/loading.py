@@ -47,6 +47,18 @@ def lookback_start(as_of: dt.date, months: int = LOOKBACK_MONTHS) -> dt.date:
     return py_add_months(as_of, -months)
 
 
+def latest_date(raw: DataFrame) -> dt.date | None:
+    """Latest stored day (None for an empty store)."""
+    return raw.agg(F.max("proc_date")).first()[0]
+
+
+def read_month(raw: DataFrame, yr: int, mth: int) -> DataFrame:
+    """Rows of one month; the day-partition filter prunes to that month's folders."""
+    start = dt.date(yr, mth, 1)
+    end = py_add_months(start, 1)
+    return raw.filter((F.col("proc_date") >= F.lit(start)) & (F.col("proc_date") < F.lit(end)))
+
+
 def available_source_dates(src: DataFrame, as_of: dt.date, months: int = LOOKBACK_MONTHS) -> DataFrame:
     d = F.col("mcs_date")
     rows = src.filter((d >= F.lit(lookback_start(as_of, months))) & (d <= F.lit(as_of)))
@@ -58,13 +70,17 @@ def missing_source_dates(src: DataFrame, landed: DataFrame, as_of: dt.date,
     lo = max(lookback_start(as_of, months), purge_cutoff(as_of, keep_days))
     d = F.col("mcs_date")
     days = src.filter((d >= F.lit(lo)) & (d <= F.lit(as_of))).select(d.alias("proc_date")).distinct()
-    return days.join(landed.select("proc_date"), "proc_date", "left_anti")
+    return days.join(F.broadcast(landed.select("proc_date")), "proc_date", "left_anti")
 
 
 def rows_to_land(src: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:
-    """Conformed rows of the missing days (a day with none lands nothing)."""
+    """Conformed rows of the missing days (a day with none lands nothing).
+
+    Day lists are bounded by the calendar (at most ~460 days in the
+    look-back), so they are broadcast.
+    """
     missing = missing_source_dates(src, landed, as_of)
-    return conform_deliveries(src).join(missing, "proc_date", "left_semi")
+    return conform_deliveries(src).join(F.broadcast(missing), "proc_date", "left_semi")
 
 
 def months_to_rebuild(src: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:

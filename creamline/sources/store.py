@@ -51,6 +51,21 @@ PARTITIONS: dict[str, list[str]] = {
     "farmer_rfm": ["snapshot_date"],
 }
 
+# Column whose hash spreads a large partition over several files.
+SPREAD_BY: dict[str, str] = {
+    "raw": "txn_id",
+    "daily_centre": "hpc_plant_key",
+    "monthly_centre": "hpc_plant_key",
+    "monthly_farmer": "farmer_code",
+    "quality_incidents": "txn_id",
+    "period_snapshot": "hpc_plant_key",
+    "farmer_health": "hpc_plant_key",
+    "farmer_rfm": "farmer_code",
+}
+
+# Session setting: files per partition of a partitioned table (default 1).
+FILES_PER_PARTITION_CONF = "spark.creamline.filesPerPartition"
+
 VERSIONED = {"contacts", "targets"}
 
 
@@ -84,6 +99,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.owned = owned
+        self.files_per_partition = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, parent: str | None = None) -> "Warehouse":
@@ -123,15 +139,21 @@ class Warehouse:
 
     # ----------------------------------------------------------------- writes
     def replace_partitions(self, df: DataFrame, table: str, spread_by: str | None = None,
-                           files_per_partition: int = 1) -> None:
+                           files_per_partition: int | None = None) -> None:
         """Write ``df``, replacing exactly the partitions it holds rows for.
 
         Rows are clustered by partition so each partition gets few files.
-        A large partition (a day of raw deliveries) is spread over
-        ``files_per_partition`` files by a hash of ``spread_by``; the hash is
-        deterministic, so a retried task writes the same rows to the same file.
+        A large partition (a day of raw deliveries at scale) is spread over
+        ``files_per_partition`` files (default: the session setting
+        ``spark.creamline.filesPerPartition``) by a hash of ``spread_by``
+        (default: the table's key column); the hash is deterministic, so a
+        retried task writes the same rows to the same file.
         """
         parts = PARTITIONS[table]
+        files_per_partition = files_per_partition or self.files_per_partition
+        spread_by = spread_by or SPREAD_BY.get(table)
+        if spread_by is not None and spread_by not in df.columns:
+            spread_by = None
         keys = [F.col(p) for p in parts]
         if spread_by is not None and files_per_partition > 1:
             keys.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
@@ -160,8 +182,7 @@ class Warehouse:
         df.write.parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(table))
 
-    def drop_partitions(self, table: str, keep: list[dict] | None = None,
-                        drop: list[dict] | None = None) -> None:
+    def drop_partitions(self, table: str, drop: list[dict] | None = None) -> None:
         """Delete the partition folders listed in ``drop`` (owned warehouses only)."""
         if not self.owned:
             raise PermissionError("partitions are only dropped in a warehouse made by this run")
@@ -194,6 +215,21 @@ class Warehouse:
         return self.spark.read.parquet(staged)
 
 
+def align_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` in the column order and types of ``schema``; missing columns are null.
+
+    Used when a table gains a column: older partitions read with the new
+    schema, newer rows keep their values.
+    """
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme for local existence checks."""
     return path[len("file:"):] if path.startswith("file:") else path
