@@ -80,3 +80,19 @@ def py_add_months(d: dt.date, months: int) -> dt.date:
 def py_prev_month(yr: int, mth: int, back: int = 1) -> tuple[int, int]:
     m = yr * 12 + (mth - 1) - back
     return m // 12, m % 12 + 1
+
+
+def within_months(df, lo: dt.date, hi: dt.date | None = None):
+    """Rows of ``df`` whose month lies in [month of lo, month of hi].
+
+    Tables partitioned by ``yr, mth`` get the filter on those columns, which
+    prunes whole partitions at the scan; other frames are returned as is
+    (callers still filter on the date itself).
+    """
+    if "yr" not in df.columns or "mth" not in df.columns:
+        return df
+    ym = F.col("yr") * 100 + F.col("mth")
+    cond = ym >= F.lit(lo.year * 100 + lo.month)
+    if hi is not None:
+        cond = cond & (ym <= F.lit(hi.year * 100 + hi.month))
+    return df.filter(cond)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creamline.functions.codes import is_real_farmer
-from creamline.functions.dates import py_add_months, py_prev_month, ym_number
+from creamline.functions.dates import py_prev_month, within_months, ym_number
 from creamline.functions.numeric import (as_double, dec, exact_ratio, exact_sum, ratio,
                                          round_half_even, round_half_up, round_ratio, sum_double)
 from creamline.operators.ranking import top_k_per_group
@@ -354,7 +354,8 @@ def recent_runs(run_log: DataFrame, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------- trends
 
 def network_trend(daily: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
-    rows = daily.filter(F.col("proc_date") >= F.lit(as_of - dt.timedelta(days=days)))
+    start = as_of - dt.timedelta(days=days)
+    rows = within_months(daily, start).filter(F.col("proc_date") >= F.lit(start))
     return rows.groupBy("proc_date", "zone", "region").agg(
         round_half_up(exact_sum("qty_ltr"), 0).alias("qty_ltr"),
         F.sum("farmer_count").cast("long").alias("farmers"),
@@ -365,7 +366,8 @@ def network_trend(daily: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame
 
 
 def centre_trend(daily: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
-    rows = daily.filter(F.col("proc_date") >= F.lit(as_of - dt.timedelta(days=days)))
+    start = as_of - dt.timedelta(days=days)
+    rows = within_months(daily, start).filter(F.col("proc_date") >= F.lit(start))
     return rows.groupBy("hpc_plant_key", "proc_date").agg(
         sum_double("qty_ltr").alias("qty_ltr"),
         round_ratio(exact_sum("total_fat_kg") * 100, exact_sum("qty_kg"), 3).alias("avg_fat"),
@@ -375,7 +377,9 @@ def centre_trend(daily: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
 def plant_trend(daily: DataFrame, as_of: dt.date, days: int = 90, plant: str | None = None,
                 milk_type: str | None = None, zone: str | None = None,
                 region: str | None = None) -> DataFrame:
-    cond = F.col("proc_date") >= F.lit(as_of - dt.timedelta(days=days))
+    start = as_of - dt.timedelta(days=days)
+    daily = within_months(daily, start)
+    cond = F.col("proc_date") >= F.lit(start)
     if plant is not None:
         cond = cond & (F.col("plant_code") == plant)
     if milk_type is not None and milk_type != "all":

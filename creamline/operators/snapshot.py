@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creamline.functions.dates import (month_length, month_start, months_back_rolling,
-                                       py_add_months, py_month_start)
+                                       py_add_months, py_month_start, within_months)
 from creamline.functions.numeric import exact_sum, ratio, round_half_up, round_ratio
 
 ATTRS = ["hpc_code", "plant_code", "hpc_name", "plant_name", "area", "region_code", "region", "zone"]
@@ -85,7 +85,8 @@ def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
     hi = max(days)
     cols = ["proc_date", "shift", "milk_type", "hpc_plant_key", *ATTRS, "qty_ltr", "qty_kg",
             "farmer_count", "total_fat_kg", "total_net_price"]
-    rows = daily.select(*cols).filter((F.col("proc_date") >= F.lit(lo)) & (F.col("proc_date") <= F.lit(hi)))
+    rows = within_months(daily, lo, hi).select(*cols).filter(
+        (F.col("proc_date") >= F.lit(lo)) & (F.col("proc_date") <= F.lit(hi)))
     ad = as_of_frame(spark, days)
     pairs = rows.join(F.broadcast(ad), (F.col("proc_date") >= F.col("_ly0"))
                       & (F.col("proc_date") <= F.col("snapshot_date")))
