@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.codes import is_real_farmer
 from creamline.functions.dates import py_prev_month, within_months, ym_number
-from creamline.functions.numeric import (as_double, dec, exact_ratio, exact_sum, ratio,
+from creamline.functions.numeric import (as_double, dec, exact_ratio, exact_sum,
                                          round_half_even, round_half_up, round_ratio, sum_double)
 from creamline.operators.ranking import top_k_per_group
 
