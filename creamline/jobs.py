@@ -404,6 +404,14 @@ def scoped_kpis_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.scoped_kpis(centres, mcv, ["zone"])
 
 
+def user_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI row of every active dashboard user over the centres they may see."""
+    p = Prepared(spark, data_dir, "user-kpis")
+    mcv = SV.monthly_centre_view(p.table("monthly_centre"), p.snapshot())
+    centres = p.wh.stage(p.centre_list(), "centre-list")
+    return SV.user_kpis(SC.staff_scope(p.src.staff()), centres, mcv)
+
+
 def centre_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return Prepared(spark, data_dir, "centre-list").centre_list()
 

@@ -209,6 +209,32 @@ def scoped_kpis(centres: DataFrame, mcv: DataFrame, scope_cols: list[str]) -> Da
         "total_hpcs", "dark_hpcs", "star_hpcs", "critical_hpcs", "declining_hpcs")
 
 
+def user_kpis(scopes: DataFrame, centres: DataFrame, mcv: DataFrame) -> DataFrame:
+    """A KPI row per user over the centres their scope lets them see.
+
+    KPIs are computed once per distinct scope (all open users share one),
+    then given to every user with that scope; a scope that sees no centre
+    gets zeros. ``scopes`` are :func:`creamline.operators.scope.staff_scope`
+    rows, ``centres`` centre-list rows and ``mcv`` monthly centre view rows.
+    """
+    from creamline.operators.scope import visible_centres
+    levels = ["scope_zone", "scope_region", "scope_plant"]
+    scope_id = F.struct(*[F.col(c) for c in levels])
+    users = scopes.select("user_id", "role", *levels, scope_id.alias("scope_id"))
+    distinct = users.select(*levels, "scope_id").distinct()
+    seen = visible_centres(distinct.withColumnRenamed("scope_id", "user_id"), centres).withColumnRenamed(
+        "user_id", "scope_id")
+    kpis = scoped_kpis(seen.join(centres, "hpc_plant_key"), seen.join(mcv.drop("zone"), "hpc_plant_key"),
+                       ["scope_id"])
+    j = users.join(kpis, users["scope_id"].eqNullSafe(kpis["scope_id"]), "left").drop(kpis["scope_id"])
+    zero = lambda c, t: F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c)
+    return j.select(
+        "user_id", "role", *levels,
+        *[zero(c, "double") for c in ("mtd", "lm", "lmtd", "lymtd", "yoy_pct", "mom_pct")],
+        zero("total_farmers", "long"), zero("lm_farmers", "long"), zero("total_payout", "double"),
+        *[zero(c, "long") for c in ("total_hpcs", "dark_hpcs", "star_hpcs", "critical_hpcs", "declining_hpcs")])
+
+
 # -------------------------------------------------------------------- rankings
 
 def dark_centres(snap: DataFrame, k: int = 5) -> DataFrame:
