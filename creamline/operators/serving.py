@@ -90,8 +90,11 @@ def network_farmers(mf: DataFrame) -> DataFrame:
     return side_by_side(head, counted)
 
 
-def top_farmers_per_centre(mf: DataFrame, k: int = 10) -> DataFrame:
+def top_farmers_per_centre(mf: DataFrame, k: int = 10, key: str | None = None) -> DataFrame:
+    """The ``k`` highest-paid real farmers of each centre (or of centre ``key``)."""
     rows = rows_of_latest_month(mf).filter(is_real_farmer())
+    if key is not None:
+        rows = rows.filter(F.col("hpc_plant_key") == key)
     top = top_k_per_group(rows, ["hpc_plant_key"],
                           [F.desc_nulls_last("total_net_price"), F.asc("farmer_code")], k,
                           spread_by="farmer_code")
@@ -304,8 +307,13 @@ def incident_summary(inc: DataFrame, snap: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- scorecard
 
-def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame) -> DataFrame:
-    """Last month and the same month a year earlier, network-wide, all milk types."""
+def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame, scope: dict | None = None,
+              milk_type: str | None = None) -> DataFrame:
+    """Last month and the same month a year earlier.
+
+    ``scope`` ({zone, region, plant}) limits the snapshot centres counted;
+    ``milk_type`` (other than 'all') limits centre and farmer rows to one type.
+    """
     spark = mc.sparkSession
     cur = latest_months(mc, 1)
     if not cur:
@@ -318,6 +326,12 @@ def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame) -> DataFrame:
         [(p, py, pm, calendar.monthrange(py, pm)[1]) for p, py, pm in periods],
         "period string, yr int, mth int, _days int")
     months = [(py, pm) for _, py, pm in periods]
+    if scope:
+        from creamline.operators.scope import in_scope
+        snap = in_scope(snap, **scope)
+    if milk_type and milk_type != "all":
+        mc = mc.filter(F.col("milk_type") == milk_type)
+        mf = mf.filter(F.col("milk_type") == milk_type)
     keys = snapshot_centres(snap)
     h = mc.filter(month_filter(months)).join(keys, "hpc_plant_key").groupBy("yr", "mth").agg(
         exact_sum("total_qty_ltr").alias("_ltr"),
@@ -347,7 +361,11 @@ def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- menus & status
 
-def filter_options(snap: DataFrame) -> DataFrame:
+def filter_options(snap: DataFrame, scope: dict | None = None) -> DataFrame:
+    """Distinct zones, regions and plants for filter menus (inside ``scope`` if given)."""
+    if scope:
+        from creamline.operators.scope import in_scope
+        snap = in_scope(snap, **scope)
     z = snap.filter(F.col("zone").isNotNull()).select(
         F.lit("zone").alias("kind"), F.col("zone").alias("code"), F.lit(None).cast("string").alias("name"))
     r = snap.filter(F.col("region").isNotNull()).select(
@@ -391,9 +409,12 @@ def network_trend(daily: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame
         sum_double("total_net_price").alias("net_price"))
 
 
-def centre_trend(daily: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
+def centre_trend(daily: DataFrame, as_of: dt.date, days: int = 60, key: str | None = None) -> DataFrame:
+    """Daily series per centre (or of the one centre ``key``) over the look-back."""
     start = as_of - dt.timedelta(days=days)
     rows = within_months(daily, start).filter(F.col("proc_date") >= F.lit(start))
+    if key is not None:
+        rows = rows.filter(F.col("hpc_plant_key") == key)
     return rows.groupBy("hpc_plant_key", "proc_date").agg(
         sum_double("qty_ltr").alias("qty_ltr"),
         round_ratio(exact_sum("total_fat_kg") * 100, exact_sum("qty_kg"), 3).alias("avg_fat"),

@@ -187,3 +187,26 @@ def test_sketch_path_gives_exact_ranks(spark, monkeypatch):
     got = kth_smallest(df, "v", ks, nulls_first=True)
     ordered = [None] * 40 + sorted(v for v in values if v is not None)
     assert got == [ordered[k - 1] for k in ks]
+
+
+# ------------------------------------------------------------- scoped views
+
+def test_scorecard_scope_and_milk_filters(spark):
+    from creamline.operators.serving import scorecard
+    mc = spark.createDataFrame(
+        [(2025, 5, "A_1", "Cow", 310.0, 4.0, 8.5, 1000.0, 12.4), (2025, 5, "B_1", "Buffalo", 620.0, 6.0, 9.0, 2000.0, 37.2),
+         (2025, 6, "A_1", "Cow", 1.0, 4.0, 8.5, 1.0, 1.0)],
+        "yr int, mth int, hpc_plant_key string, milk_type string, total_qty_ltr double, avg_fat double, "
+        "avg_snf double, total_net_price double, total_fat_kg double")
+    mf = monthly_farmers(spark, [dict(mth=5, hpc_plant_key="A_1", farmer_code="f1", milk_type="Cow"),
+                                 dict(mth=5, hpc_plant_key="B_1", farmer_code="f2", milk_type="Buffalo")])
+    cols = SN.SNAPSHOT_COLUMNS
+    snap = spark.createDataFrame(
+        [tuple({"hpc_plant_key": k, "zone": z, "region": "R", "plant_code": p}.get(c) for c in cols)
+         for k, z, p in (("A_1", "N", "A"), ("B_1", "S", "B"))], SN.snapshot_schema(None))
+    whole = {r["period"]: r for r in scorecard(mc, mf, snap).collect()}["lm"]
+    assert whole["hpc_productivity"] == 15.0 and whole["farmers_per_hpc"] == 1.0
+    north = {r["period"]: r for r in scorecard(mc, mf, snap, scope={"zone": "N"}).collect()}["lm"]
+    cow = {r["period"]: r for r in scorecard(mc, mf, snap, milk_type="Cow").collect()}["lm"]
+    assert north["hpc_productivity"] == 10.0 and north["fat"] == 4.0
+    assert cow["hpc_productivity"] == 10.0 and cow["farmer_productivity"] == 10.0
