@@ -88,7 +88,8 @@ def insights(snap: DataFrame, rfm: DataFrame, mc: DataFrame) -> DataFrame:
     out = volume
     for part in (decline, region_alert, attend, quality, growth):
         out = out.unionByName(part)
-    return out.select(*INSIGHT_COLUMNS)
+    severity = F.when(F.col("priority") == "critical", 0).when(F.col("priority") == "warning", 1).otherwise(2)
+    return out.select(*INSIGHT_COLUMNS).orderBy(severity, "category", "region")
 
 
 def visible_insights(ins: DataFrame, zone: str | None = None, region: str | None = None) -> DataFrame:

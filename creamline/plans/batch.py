@@ -132,7 +132,7 @@ def nightly_run(wh: Warehouse, src: DataFrame, as_of: dt.date, trigger: str = "s
     refreshed = refresh_snapshot(wh, snap_day)
     n = refreshed.filter(F.col("table_name") == "period_snapshot").first()["rows"]
     loading.log_run(wh, "snapshot", "ok", int(n), time.time() - t0, trigger=trigger)
-    return wh.read("run_log").filter(F.col("run_at") >= started)
+    return wh.read("run_log").filter(F.col("run_at") >= started).orderBy("run_at")
 
 
 def full_backfill(wh: Warehouse, src: DataFrame, as_of: dt.date) -> DataFrame:
