@@ -177,7 +177,10 @@ class Warehouse:
         """Replace a whole unpartitioned table (used for the day manifest).
 
         The rows are staged first, so ``df`` may be read from the table itself.
+        Only in a warehouse made by this run, since the old files are removed.
         """
+        if not self.owned:
+            raise PermissionError("tables are only rewritten whole in a warehouse made by this run")
         staged = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(table))
