@@ -1,8 +1,13 @@
 """Daily and monthly summaries of conformed deliveries, and incident rows.
 
-Each summary is one ``groupBy().agg()``: Spark aggregates map-side before the
-shuffle, so a hot centre (a large share of all rows) is reduced per task
-before its rows meet. Distinct farmer counts stay exact.
+Each summary is a hash aggregation of the measures (fixed-width buffers, so
+Spark aggregates map-side before the shuffle and a hot centre is reduced per
+task before its rows meet; distinct counts stay exact) joined on the group
+key to the group's descriptive text. The text ("greatest value in the
+group") would need variable-width buffers, which turn the whole aggregation
+into a sort of every row; instead the distinct text combinations are taken
+first (another hash aggregation, leaving about one row per group) and only
+those few rows are reduced with ``max``.
 """
 
 from __future__ import annotations
@@ -29,10 +34,27 @@ def with_month(df: DataFrame, date_col: str = "proc_date") -> DataFrame:
     return df.withColumn("yr", F.year(date_col)).withColumn("mth", F.month(date_col))
 
 
+def greatest_text(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Per group of ``keys``, the greatest value of each text column (nulls ignored).
+
+    The combinations are counted (a hash aggregation) and the outer ``max``
+    reads the count, so the optimizer keeps this two-step form instead of
+    folding it back into one sort-based ``max`` over every row.
+    """
+    combos = rows.groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    return combos.groupBy(*keys).agg(*[F.max(F.when(F.col("_n") > 0, F.col(c))).alias(c) for c in cols])
+
+
+def attach(measures: DataFrame, text: DataFrame, keys: list[str]) -> DataFrame:
+    """Join group text to group measures on keys that may be null (a null key is a group)."""
+    t = text.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in text.columns if c not in keys])
+    cond = [measures[k].eqNullSafe(t[f"_k_{k}"]) for k in keys]
+    return measures.join(t, cond).drop(*[f"_k_{k}" for k in keys])
+
+
 def daily_centre_summary(rows: DataFrame) -> DataFrame:
     """One row per (proc_date, shift, hpc_plant_key, milk_type) of conformed rows."""
-    aggs = [F.max(c).alias(c) for c in CENTRE_DIMS + ["route_code"]]
-    aggs += [
+    aggs = [
         sum_rounded("qty_ltr", 2).alias("qty_ltr"),
         sum_rounded("qty_kg", 2).alias("qty_kg"),
         F.count_distinct("farmer_code").alias("farmer_count"),
@@ -46,15 +68,19 @@ def daily_centre_summary(rows: DataFrame) -> DataFrame:
         round_ratio(exact_sum("net_price"), exact_sum("fat_kg"), 4).alias("cost_per_fat_kg"),
         F.count_if(is_incident()).alias("quality_incidents"),
     ]
-    return rows.groupBy(*DAILY_KEYS).agg(*aggs)
+    dims = CENTRE_DIMS + ["route_code"]
+    measures = rows.groupBy(*DAILY_KEYS).agg(*aggs)
+    out = attach(measures, greatest_text(rows, DAILY_KEYS, dims), DAILY_KEYS)
+    return out.select(*DAILY_KEYS, *dims, *[c for c in measures.columns if c not in DAILY_KEYS])
 
 
 def monthly_centre_summary(rows: DataFrame) -> DataFrame:
     """One row per (yr, mth, hpc_plant_key, milk_type) of conformed rows."""
     shift_ltr = lambda s: F.coalesce(round_half_up(exact_sum(F.when(F.col("shift") == s, F.col("qty_ltr"))), 2),
                                      F.lit(0.0))
-    agg = with_month(rows).groupBy("yr", "mth", "hpc_plant_key", "milk_type").agg(
-        *[F.max(c).alias(c) for c in CENTRE_DIMS],
+    keys = ["yr", "mth", "hpc_plant_key", "milk_type"]
+    rows = with_month(rows)
+    agg = rows.groupBy(*keys).agg(
         F.dayofmonth(F.last_day(F.min("proc_date"))).alias("days_in_month"),
         F.count_distinct("proc_date").alias("active_days"),
         F.count_distinct("farmer_code").alias("farmer_count"),
@@ -69,6 +95,7 @@ def monthly_centre_summary(rows: DataFrame) -> DataFrame:
         shift_ltr("1").alias("morning_ltr"),
         shift_ltr("2").alias("evening_ltr"),
     )
+    agg = attach(agg, greatest_text(rows, keys, CENTRE_DIMS), keys)
     ltr = F.round(F.col("_ltr"), 2)
     fat_kg = F.round(F.col("_fat_kg"), 3)
     incentives = F.col("_mcc_incentive") + F.col("_qty_incentive") + F.col("_bonus")
@@ -99,8 +126,9 @@ def monthly_farmer_summary(rows: DataFrame) -> DataFrame:
     under the greater centre key."""
     dims = ["farmer_code_seq", "farmer_name", "hpc_plant_key", "hpc_code", "plant_code",
             "region", "zone", "milk_type"]
-    agg = with_month(rows).groupBy("yr", "mth", "farmer_code").agg(
-        *[F.max(c).alias(c) for c in dims],
+    keys = ["yr", "mth", "farmer_code"]
+    rows = with_month(rows)
+    agg = rows.groupBy(*keys).agg(
         F.dayofmonth(F.last_day(F.min("proc_date"))).alias("days_in_month"),
         F.count_distinct("proc_date").alias("delivery_days"),
         exact_sum("qty_ltr").alias("_ltr"),
@@ -110,6 +138,7 @@ def monthly_farmer_summary(rows: DataFrame) -> DataFrame:
         exact_sum("net_price").alias("_net"),
         F.count_if(is_incident()).alias("dumping_incidents"),
     )
+    agg = attach(agg, greatest_text(rows, keys, dims), keys)
     ltr = F.round(F.col("_ltr"), 2)
     return agg.select(
         F.col("yr").cast("int").alias("yr"), F.col("mth").cast("int").alias("mth"),
