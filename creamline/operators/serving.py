@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.codes import is_real_farmer
 from creamline.functions.dates import py_prev_month, within_months, ym_number
-from creamline.functions.numeric import (as_double, dec, exact_ratio, exact_sum,
+from creamline.functions.numeric import (dec, exact_ratio, exact_sum,
                                          round_half_even, round_half_up, round_ratio, sum_double)
 from creamline.operators.ranking import top_k_per_group
 
@@ -201,7 +201,7 @@ def scoped_kpis(centres: DataFrame, mcv: DataFrame, scope_cols: list[str]) -> Da
     joined = per.join(pay, cond, "left").select(per["*"], pay["_pay"])
 
     def pct(a: str, b: str) -> Column:
-        return F.when(F.col(b) != 0, round_half_even(as_double(F.col(a) - F.col(b)) / as_double(F.col(b)) * 100, 1)).otherwise(0.0)
+        return F.when(F.col(b) != 0, round_half_even(exact_ratio((F.col(a) - F.col(b)) * 100, F.col(b)), 1)).otherwise(0.0)
 
     return joined.select(
         *scope_cols,
