@@ -108,7 +108,8 @@ def _stored(wh: Warehouse, df: DataFrame, table: str, date_col: str | None) -> D
 def conform_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the conformed rows in the raw store, one partition per day."""
     wh = Warehouse.create(spark, "conform")
-    wh.replace_partitions(conformed(spark, data_dir), "raw", spread_by="txn_id")
+    staged = wh.stage(conformed(spark, data_dir), "conformed")
+    wh.replace_partitions(staged, "raw", files_per_partition=wh.files_needed(staged, "raw"))
     return wh.read("raw").select(*CONFORMED_COLUMNS)
 
 

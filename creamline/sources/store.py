@@ -66,6 +66,9 @@ SPREAD_BY: dict[str, str] = {
 # Session setting: files per partition of a partitioned table (default 1).
 FILES_PER_PARTITION_CONF = "spark.creamline.filesPerPartition"
 
+# Target rows per written file when the partition sizes are measured first.
+ROWS_PER_FILE = 5_000_000
+
 VERSIONED = {"contacts", "targets"}
 
 
@@ -161,6 +164,13 @@ class Warehouse:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*parts).parquet(self.path(table)))
 
+    def files_needed(self, df: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Files per partition so the largest partition of ``df`` gets about
+        ``rows_per_file`` rows per file (one small aggregation; meant for
+        staged frames, whose scan is cheap)."""
+        largest = df.groupBy(*PARTITIONS[table]).count().agg(F.max("count")).first()[0] or 0
+        return max(self.files_per_partition, -(-largest // rows_per_file))
+
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table))
 

@@ -56,7 +56,7 @@ def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     winners = latest_versions(old.unionByName(fresh)).select(*CONFORMED_COLUMNS)
     kept = store.join(F.broadcast(days), "proc_date", "left_semi").join(keys, "txn_id", "left_anti")
     rewritten = wh.stage(kept.unionByName(winners), f"merge-{batch_id}")
-    wh.replace_partitions(rewritten, "raw", spread_by="txn_id")
+    wh.replace_partitions(rewritten, "raw", files_per_partition=wh.files_needed(rewritten, "raw"))
     emptied = days.join(rewritten.select("proc_date").distinct(), "proc_date", "left_anti").collect()
     wh.drop_partitions("raw", drop=[{"proc_date": r["proc_date"]} for r in emptied])
     return days
