@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from creamline.llm.byte_repeats import without_repeated_bytes
 from creamline.llm.contamination import contamination
+from creamline.llm.language_id import languages
+from creamline.llm.licences import licences
+from creamline.llm.near_duplicates import near_duplicates
+from creamline.llm.nearest_vectors import nearest
 from creamline.llm.packing import packed
 from creamline.llm.passage_repeats import without_repeated_passages
+from creamline.llm.quality import scored
+from creamline.llm.transcripts import canonical_turns
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +29,11 @@ def _span_total(spans: str) -> Column:
                       F.lit(0).cast("long"))
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept back from learning, by the checksum of its id; a null id never is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without byte strings of 400 that occur elsewhere too."""
     out = without_repeated_bytes(table(spark, data_dir, "documents"), window=400)
@@ -54,3 +65,38 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packed(table(spark, data_dir, "documents"), tokenizer, capacity=2048)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is kept back from learning."""
+    found = languages(table(spark, data_dir, "documents"), may_learn=~held_out(4, 2))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; a third of the judgements is kept back from learning."""
+    found = scored(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), may_learn=~held_out(3, 1))
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of each document among near copies, by shingles of four words at a similarity of 0.8."""
+    return near_duplicates(table(spark, data_dir, "documents"), size=4, similarity=80)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches by inner product of every twentieth vector among all others."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and texts in each document, in order of the text."""
+    found = licences(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.size("licences").alias("n_passages"),
+                        F.array_distinct("licences.licence").alias("licence_ids"), "licences")
+
+
+def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as turns with recovered roles in one written form."""
+    return canonical_turns(table(spark, data_dir, "conversations"))
