@@ -40,10 +40,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_passages_of_earlier_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 50 words that an earlier document has; emptied documents go."""
-    cut = (without_repeated_passages(docs).where("removed is not null").select("doc_id", "kept").dropDuplicates(["doc_id"]))
-    text = F.coalesce("kept", "text")
-    changed = docs.join(cut, "doc_id", "left").where(F.col("kept").isNull() | (F.trim("kept") != ""))
-    return changed.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    cut = without_repeated_passages(docs, carry=others).where("removed is null or trim(kept) != ''")
+    n_chars = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return cut.select("carried.*", F.col("kept").alias("text"), n_chars.alias("n_chars")).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from creamline.llm.pieces import (ROW_KEY, contested_pieces, distinct_pieces, keyed, merged_spans, runs, same_row,
                                   with_content)
-from creamline.llm.storage import stored
+from creamline.llm.storage import discard, stored
 from creamline.llm.textbytes import Stretches, Texts, byte_values, sliced_texts
 
 SPANS = "doc_id long, text_key long, start int, stop int"
@@ -193,12 +193,14 @@ def repeated_byte_spans(docs: DataFrame, window: int = 400, gram: int = 32,
     docs = keyed(docs)
     found = stored(runs(docs, "byte", window, gram), "byte-runs")
     pieces = stored(distinct_pieces(found), "byte-pieces")
-    copied = (found.join(pieces.where("copies > 1").select("anchor_hash", "piece_hash"),
-                         ["anchor_hash", "piece_hash"], "left_semi")
-              .select(*ROW_KEY, "start", (F.col("start") + F.col("windows") - 1 + window).alias("stop")))
+    copied = stored(found.join(pieces.where("copies > 1").select("anchor_hash", "piece_hash"),
+                               ["anchor_hash", "piece_hash"], "left_semi")
+                    .select(*ROW_KEY, "start", (F.col("start") + F.col("windows") - 1 + window).alias("stop")), "byte-copies")
+    discard(found)
     wanted = contested_pieces(pieces).withColumn("length", F.col("windows") - 1 + window)
     contested = stored(with_content(docs, wanted, lambda texts: (texts.data, texts.offsets), T.BinaryType()),
                        "byte-contested")
+    discard(pieces)
     gathered = (contested.where(F.col("rivals") <= collection_pieces).repartition("anchor_hash")
                 .sortWithinPartitions("anchor_hash").mapInArrow(_ordered_collections(window), SPANS))
     single = contested.where(F.col("rivals") > collection_pieces).mapInArrow(

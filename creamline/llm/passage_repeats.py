@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from creamline.llm.pieces import (ROW_KEY, contested_pieces, distinct_pieces, elements, keyed, merged_spans, runs,
                                   same_row, with_content)
-from creamline.llm.storage import stored
+from creamline.llm.storage import discard, stored
 from creamline.llm.textbytes import NOT_SPACE, sliced_texts, words
 
 PIECE_KEY = ["anchor_hash", "piece_hash"]
@@ -72,24 +72,28 @@ def repeated_word_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = keyed(docs)
     found = stored(runs(docs, "word", window, gram), "word-runs")
     pieces = stored(distinct_pieces(found), "word-pieces")
-    copied = (found.join(pieces.select(*PIECE_KEY, _rank("place.doc_id").alias("lowest")),
-                         PIECE_KEY)
-              .where(_rank("doc_id") > F.col("lowest"))
+    placed = stored(found.join(pieces.select(*PIECE_KEY, _rank("place.doc_id").alias("lowest")), PIECE_KEY)
+                    .select(*PIECE_KEY, *ROW_KEY, "start", "windows", "lowest"), "placed-runs")
+    discard(found)
+    copied = (placed.where(_rank("doc_id") > F.col("lowest"))
               .select(*ROW_KEY, "start", (F.col("start") + F.col("windows") - 1 + window).alias("stop")))
     wanted = contested_pieces(pieces).withColumn("length", F.col("windows") - 1 + window)
     contested = stored(with_content(docs, wanted, lambda texts: elements(texts, "word"), T.ArrayType(T.LongType())),
                        "word-contested")
-    owner = _rank("doc_id").alias("owner")
-    shared = (found.select(*PIECE_KEY, owner, *ROW_KEY, "start")
-              .join(doubled(contested, window, gram).select(*PIECE_KEY, owner, "at"), [*PIECE_KEY, "owner"])
+    discard(pieces)
+    shared = (placed.where(_rank("doc_id") == F.col("lowest")).select(*PIECE_KEY, *ROW_KEY, "start")
+              .join(doubled(contested, window, gram).select(*PIECE_KEY, "at"), PIECE_KEY)
               .select(*ROW_KEY, (F.col("start") + F.col("at")).alias("start"),
                       (F.col("start") + F.col("at") + window).alias("stop")))
     return merged_spans(copied.unionByName(shared))
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 50, one_space: bool = False) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, window: int = 50, one_space: bool = False,
+                              carry: list[str] | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``removed`` word spans and the ``kept`` text.
 
+    ``carry``: columns of ``docs`` to return as they are, in the struct ``carried``.
+
     ``one_space``: join the kept words by single spaces; otherwise the white
     space of the text stays, and a removed word takes along what follows it.
     """
@@ -127,8 +131,12 @@ def without_repeated_passages(docs: DataFrame, window: int = 50, one_space: bool
                 text = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets),
                                                                        pa.py_buffer(data[keep])])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(np.diff(found.first)), lists, text],
-                    names=["doc_id", "n_words", "removed", "kept"])
-
-    return same_row(keyed(docs), spans, "left").mapInArrow(
-        cut, "doc_id long, n_words long, removed array<struct<start: int, stop: int>>, kept string")
+                    [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(np.diff(found.first)), lists, text,
+                     *(batch.column(c).slice(texts.first, len(texts)) for c in carried)],
+                    names=["doc_id", "n_words", "removed", "kept", *carried])
+
+    more = {"carried": F.struct(*map(F.col, carry))} if carry else {}
+    carried = list(more)
+    rows = same_row(keyed(docs, **more), spans, "left")
+    schema = (T.StructType().add("doc_id", "long").add("n_words", "long").add(rows.schema["removed"]).add("kept", "string"))
+    return rows.mapInArrow(cut, T.StructType([*schema, *(rows.schema[c] for c in carried)]))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +29,10 @@ RUNS = ("doc_id long, text_key long, start int, windows int, anchor int, "
         "anchor_hash long, piece_hash long")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``text`` of documents; other columns are left out."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64("text").alias("text_key"), F.col("text"))
+def keyed(docs: DataFrame, **more: Column) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``text`` of documents, and the columns ``more``; others are left out."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text",
+                       *(column.alias(name) for name, column in more.items()))
 
 
 def elements(texts: Texts, unit: str) -> tuple[np.ndarray, np.ndarray]:
