@@ -25,12 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creamline.llm.storage import stored
-from creamline.llm.textbytes import Texts, mixed, sliced_texts
+from creamline.llm.textbytes import Texts, sliced_texts
 
 BUCKETS = 1 << 16
 LONGEST = 3
 SPACE = 32
 
+#: Odd factor that carries every bit of an n-gram into the high bits of its hash.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 #: Texts of each language that the weights are fitted on at most.
 SAMPLE_ROWS = 500
 
@@ -69,7 +72,7 @@ def character_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(len(row))
     hashes = np.zeros(len(row), dtype=np.uint64)
     for n in range(1, LONGEST + 1):
-        hashes = mixed(hashes + letters[np.minimum(at + n - 1, len(letters) - 1)] + np.uint64(n << 32))
+        hashes = (hashes + letters[np.minimum(at + n - 1, len(letters) - 1)] + np.uint64(n << 32)) * SPREAD
         grams.append((hashes >> np.uint64(48)).astype(np.int32))
         valid.append(at + n <= end)
     if not len(row):
@@ -166,9 +169,12 @@ def languages(docs: DataFrame, may_learn: Column, sample_rows: int = SAMPLE_ROWS
     known = docs.where("may_learn and lang is not null and text is not null")
     frequency, total = document_frequencies(known)
     idf = np.log((1 + total) / (1 + frequency)) + 1
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    sample = stored(known.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= sample_rows).drop("nth"),
-                    "language-sample")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
+    near = known.join(sizes, "lang").withColumn("place", place).where(F.col("place") * F.col("n") <= 4 * sample_rows + 40)
+    by_hash = Window.partitionBy("lang").orderBy("place", "doc_id", "text")
+    sample = stored(near.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= sample_rows)
+                    .select("lang", "text"), "language-sample")
     rows = sorted(labelled_counts(sample), key=lambda r: (r[0], r[1].tobytes()))
     names = sorted({lang for lang, _, _ in rows}) or ["und"]
     scale = np.sqrt(BUCKETS) / 8
