@@ -45,6 +45,11 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(SourceTables(spark, data_dir).deliveries())
 
 
+def conformed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conformed rows, stored: for jobs that read them more than once."""
+    return Warehouse.create(spark, "conformed").stage(conformed(spark, data_dir), "rows")
+
+
 class Prepared:
     """A run's warehouse with the conformed rows staged and summaries on demand."""
 
@@ -86,7 +91,7 @@ class Prepared:
 
     def contacts(self) -> DataFrame:
         loaded = CT.load_contacts(self.src.contact_sheet())
-        self.wh.write_version(CT.apply_contact_edits(loaded, self.src.contact_edits()), "contacts")
+        self.wh.overwrite(CT.apply_contact_edits(loaded, self.src.contact_edits()), "contacts")
         return self.wh.read("contacts")
 
     def rfm(self, as_of: dt.date = DEFAULT_AS_OF, variant: str = "full") -> DataFrame:
@@ -108,8 +113,7 @@ def _stored(wh: Warehouse, df: DataFrame, table: str, date_col: str | None) -> D
 def conform_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the conformed rows in the raw store, one partition per day."""
     wh = Warehouse.create(spark, "conform")
-    staged = wh.stage(conformed(spark, data_dir), "conformed")
-    wh.replace_partitions(staged, "raw", files_per_partition=wh.files_needed(staged, "raw"))
+    wh.replace_partitions(conformed(spark, data_dir), "raw")
     return wh.read("raw").select(*CONFORMED_COLUMNS)
 
 
@@ -151,19 +155,23 @@ def full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nightly run on a store holding the landed days of the manifest.
 
-    The store is seeded with the conformed rows of the manifest's days (the
-    state the manifest describes), then the run fetches, rebuilds, prunes and
-    refreshes; the result is the run log it wrote.
+    The store is seeded with the state the manifest describes: the conformed
+    rows of its days, and summaries of those and all earlier days. Then the run
+    fetches, rebuilds, prunes and refreshes; the result is the run log it wrote.
     """
     wh, src = _store_from_manifest(spark, data_dir, "nightly")
-    seeded = conform(src.deliveries()).join(src.landed_days().select("proc_date"), "proc_date", "left_semi")
-    wh.replace_partitions(seeded, "raw", spread_by="txn_id")
+    rows = wh.stage(conform(src.deliveries()), "conformed")
+    landed = src.landed_days().select("proc_date")
+    seeded = rows.join(landed, "proc_date", "left_semi")
+    wh.replace_partitions(seeded, "raw")
+    first = landed.agg(F.min("proc_date")).first()[0] or DEFAULT_AS_OF
+    B.write_summaries(wh, seeded.unionByName(rows.filter(F.col("proc_date") < F.lit(first))))
     return B.nightly_run(wh, src.deliveries(), DEFAULT_AS_OF)
 
 
 def scrub_dummy_farmers(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark, "scrub")
-    wh.replace_partitions(conformed(spark, data_dir), "raw", spread_by="txn_id")
+    wh.replace_partitions(conformed(spark, data_dir), "raw")
     return L.scrub_dummy_farmers(wh)
 
 
@@ -171,7 +179,7 @@ def purge_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge a store holding the manifest's days (rows conformed from the source)."""
     wh, src = _store_from_manifest(spark, data_dir, "purge")
     seeded = conform(src.deliveries()).join(src.landed_days().select("proc_date"), "proc_date", "left_semi")
-    wh.replace_partitions(seeded, "raw", spread_by="txn_id")
+    wh.replace_partitions(seeded, "raw")
     return L.purge_raw_days(wh, DEFAULT_AS_OF)
 
 
@@ -184,7 +192,7 @@ def summary_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_summaries_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark, "rebuild")
-    wh.replace_partitions(conformed(spark, data_dir), "raw", spread_by="txn_id")
+    wh.replace_partitions(conformed(spark, data_dir), "raw")
     return B.rebuild_from_month(wh, REBUILD_FROM)
 
 
@@ -229,17 +237,17 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_centre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark, "daily-centre")
-    return _stored(wh, S.daily_centre_summary(conformed(spark, data_dir)), "daily_centre", "proc_date")
+    return _stored(wh, S.daily_centre_summary(conformed_once(spark, data_dir)), "daily_centre", "proc_date")
 
 
 def monthly_centre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark, "monthly-centre")
-    return _stored(wh, S.monthly_centre_summary(conformed(spark, data_dir)), "monthly_centre", None)
+    return _stored(wh, S.monthly_centre_summary(conformed_once(spark, data_dir)), "monthly_centre", None)
 
 
 def monthly_farmer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark, "monthly-farmer")
-    return _stored(wh, S.monthly_farmer_summary(conformed(spark, data_dir)), "monthly_farmer", None)
+    return _stored(wh, S.monthly_farmer_summary(conformed_once(spark, data_dir)), "monthly_farmer", None)
 
 
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,11 +274,11 @@ def period_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SN.zone_summary(S.daily_centre_summary(conformed(spark, data_dir)), DEFAULT_AS_OF)
+    return SN.zone_summary(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF)
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SN.region_summary(S.daily_centre_summary(conformed(spark, data_dir)), DEFAULT_AS_OF)
+    return SN.region_summary(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF)
 
 
 # ------------------------------------------------------------------ cohorts
@@ -283,7 +291,7 @@ def farmer_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def farmer_health_all_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.farmer_health(S.monthly_farmer_summary(conformed(spark, data_dir)), DEFAULT_AS_OF,
+    return C.farmer_health(Prepared(spark, data_dir, "cohorts").table("monthly_farmer"), DEFAULT_AS_OF,
                            real_only=False)
 
 
@@ -314,7 +322,7 @@ def rfm_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cohort_counts(S.monthly_farmer_summary(conformed(spark, data_dir)), DEFAULT_AS_OF)
+    return C.cohort_counts(Prepared(spark, data_dir, "cohorts").table("monthly_farmer"), DEFAULT_AS_OF)
 
 
 def farmer_health_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +336,7 @@ def rfm_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def farmer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.farmer_status_history(S.monthly_farmer_summary(conformed(spark, data_dir)))
+    return C.farmer_status_history(Prepared(spark, data_dir, "cohorts").table("monthly_farmer"))
 
 
 # ------------------------------------------------------------------ serving
@@ -385,7 +393,7 @@ def data_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_months_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.recent_months_volume(S.daily_centre_summary(conformed(spark, data_dir)))
+    return SV.recent_months_volume(S.daily_centre_summary(conformed_once(spark, data_dir)))
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,15 +443,15 @@ def monthly_centre_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.network_trend(S.daily_centre_summary(conformed(spark, data_dir)), DEFAULT_AS_OF, 90)
+    return SV.network_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
 
 
 def centre_trend_60d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.centre_trend(S.daily_centre_summary(conformed(spark, data_dir)), DEFAULT_AS_OF, 60)
+    return SV.centre_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 60)
 
 
 def plant_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.plant_trend(S.daily_centre_summary(conformed(spark, data_dir)), DEFAULT_AS_OF, 90)
+    return SV.plant_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
 
 
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +484,7 @@ def milk_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AU.monthly_coverage(S.daily_centre_summary(conformed(spark, data_dir)))
+    return AU.monthly_coverage(S.daily_centre_summary(conformed_once(spark, data_dir)))
 
 
 def snapshot_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,7 +505,7 @@ def seed_default_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_target_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     wh = Warehouse.create(spark, "targets")
-    wh.write_version(T.apply_target_edits(src.targets(), src.target_edits()), "targets")
+    wh.overwrite(T.apply_target_edits(src.targets(), src.target_edits()), "targets")
     return wh.read("targets").select(*T.TARGET_COLUMNS)
 
 
@@ -513,7 +521,7 @@ def resolve_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     wh = Warehouse.create(spark, "contacts")
-    wh.write_version(CT.load_contacts(src.contact_sheet()), "contacts")
+    wh.overwrite(CT.load_contacts(src.contact_sheet()), "contacts")
     return wh.read("contacts")
 
 
@@ -521,12 +529,12 @@ def apply_contact_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     wh = Warehouse.create(spark, "contact-edits")
     loaded = CT.load_contacts(src.contact_sheet())
-    wh.write_version(CT.apply_contact_edits(loaded, src.contact_edits()), "contacts")
+    wh.overwrite(CT.apply_contact_edits(loaded, src.contact_edits()), "contacts")
     return wh.read("contacts")
 
 
 def hierarchy_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SC.hierarchy_roster(conformed(spark, data_dir))
+    return SC.hierarchy_roster(conformed_once(spark, data_dir))
 
 
 def staff_scope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.codes import is_real_farmer
 from creamline.functions.dates import py_prev_month, within_months, ym_number
-from creamline.functions.numeric import (dec, exact_ratio, exact_sum,
+from creamline.functions.numeric import (RATIO_OPERAND, dec, exact_ratio, exact_sum,
                                          round_half_even, round_half_up, round_ratio, sum_double)
 from creamline.operators.ranking import top_k_per_group
 
@@ -76,7 +76,7 @@ def farmers_per_centre(mf: DataFrame) -> DataFrame:
 
 def network_farmers(mf: DataFrame) -> DataFrame:
     real = mf.filter(is_real_farmer())
-    months = latest_months(real, 2)
+    months = latest_months(mf, 2)
     spark = mf.sparkSession
     latest = months[0] if months else None
     prev = months[1] if len(months) > 1 else None
@@ -252,13 +252,13 @@ def worst_yoy_centres(snap: DataFrame, k: int = 3, cut: float = -0.3) -> DataFra
     top = ranked(rows, [F.asc("yoy_growth_pct"), F.asc("hpc_plant_key")], k)
     return side_by_side(top, count).select(
         "rank", "hpc_plant_key", "hpc_name", "region", "zone",
-        round_half_up(F.col("yoy_growth_pct") * 100, 1).alias("yoy"), "severe_count")
+        round_half_up(F.col("yoy_growth_pct").cast(RATIO_OPERAND) * 100, 1).alias("yoy"), "severe_count")
 
 
 def region_growth(snap: DataFrame) -> DataFrame:
     rows = snap.filter(F.col("yoy_growth_pct").isNotNull() & (F.col("lymtd") > 0))
     return rows.groupBy("region").agg(
-        F.avg("yoy_growth_pct").alias("_mean"), F.count(F.lit(1)).alias("hpcs"),
+        exact_ratio(exact_sum("yoy_growth_pct"), F.count(F.lit(1))).alias("_mean"), F.count(F.lit(1)).alias("hpcs"),
         F.count_if(F.col("yoy_growth_pct") < 0).alias("declining"), F.min("zone").alias("zone"))
 
 

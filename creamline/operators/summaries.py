@@ -74,6 +74,11 @@ def daily_centre_summary(rows: DataFrame) -> DataFrame:
     return out.select(*DAILY_KEYS, *dims, *[c for c in measures.columns if c not in DAILY_KEYS])
 
 
+def days_seen() -> Column:
+    """Distinct days of one month, as the bits set in an integer."""
+    return F.bit_count(F.bit_or(F.expr("shiftleft(1, dayofmonth(proc_date) - 1)"))).cast("long")
+
+
 def monthly_centre_summary(rows: DataFrame) -> DataFrame:
     """One row per (yr, mth, hpc_plant_key, milk_type) of conformed rows."""
     shift_ltr = lambda s: F.coalesce(round_half_up(exact_sum(F.when(F.col("shift") == s, F.col("qty_ltr"))), 2),
@@ -82,7 +87,7 @@ def monthly_centre_summary(rows: DataFrame) -> DataFrame:
     rows = with_month(rows)
     agg = rows.groupBy(*keys).agg(
         F.dayofmonth(F.last_day(F.min("proc_date"))).alias("days_in_month"),
-        F.count_distinct("proc_date").alias("active_days"),
+        days_seen().alias("active_days"),
         F.count_distinct("farmer_code").alias("farmer_count"),
         exact_sum("qty_ltr").alias("_ltr"),
         sum_rounded("qty_kg", 2).alias("total_qty_kg"),
@@ -130,7 +135,7 @@ def monthly_farmer_summary(rows: DataFrame) -> DataFrame:
     rows = with_month(rows)
     agg = rows.groupBy(*keys).agg(
         F.dayofmonth(F.last_day(F.min("proc_date"))).alias("days_in_month"),
-        F.count_distinct("proc_date").alias("delivery_days"),
+        days_seen().alias("delivery_days"),
         exact_sum("qty_ltr").alias("_ltr"),
         _weighted("fat", 4).alias("avg_fat"),
         _weighted("snf", 4).alias("avg_snf"),

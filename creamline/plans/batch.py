@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +49,17 @@ def build_summaries(wh: Warehouse, months: list[tuple[int, int]] | None = None,
     """Rebuild the four summaries for ``months`` (or every month from ``from_ym``,
     or all months) from the raw store, replacing those month partitions."""
     rows = _month_rows(wh.read("raw"), months, from_ym)
-    wh.replace_partitions(with_month(daily_centre_summary(rows)), "daily_centre")
-    wh.replace_partitions(monthly_centre_summary(rows), "monthly_centre")
-    wh.replace_partitions(monthly_farmer_summary(rows), "monthly_farmer")
-    wh.replace_partitions(with_month(quality_incidents(rows)), "quality_incidents")
+    stored = {(d.year, d.month) for (d,) in wh.partition_values("raw").collect()}
+    replaced = set(months) if months is not None else {m for m in stored if from_ym is None or m >= tuple(from_ym)}
+    write_summaries(wh, rows, [{"yr": y, "mth": m} for y, m in replaced])
+
+
+def write_summaries(wh: Warehouse, rows: DataFrame, covers: list[dict] | None = None) -> None:
+    """Write the four summaries of conformed ``rows``, replacing their months and those in ``covers``."""
+    wh.replace_partitions(with_month(daily_centre_summary(rows)), "daily_centre", covers)
+    wh.replace_partitions(monthly_centre_summary(rows), "monthly_centre", covers)
+    wh.replace_partitions(monthly_farmer_summary(rows), "monthly_farmer", covers)
+    wh.replace_partitions(with_month(quality_incidents(rows)), "quality_incidents", covers)
 
 
 def summary_month_counts(wh: Warehouse, from_ym: tuple[int, int]) -> DataFrame:
@@ -93,12 +102,13 @@ def refresh_snapshot(wh: Warehouse, as_of: dt.date, keep: int = 10) -> DataFrame
     daily = wh.read("daily_centre")
     mf = wh.read("monthly_farmer")
     snap = wh.stage(period_snapshot(daily, as_of), "snapshot")
-    wh.replace_partitions(snap, "period_snapshot")
+    day = [{"snapshot_date": as_of}]
+    wh.replace_partitions(snap, "period_snapshot", day)
     health = farmer_health(mf, as_of)
-    wh.replace_partitions(health, "farmer_health")
+    wh.replace_partitions(health, "farmer_health", day)
     thresholds = rfm_threshold_values(mf, as_of)
     rfm = farmer_rfm(mf, snap, as_of, thresholds)
-    wh.replace_partitions(rfm, "farmer_rfm")
+    wh.replace_partitions(rfm, "farmer_rfm", day)
     loading.drop_snapshots_after(wh, as_of)
     loading.keep_last_snapshots(wh, keep)
     spark = wh.spark
@@ -113,30 +123,46 @@ def nightly_run(wh: Warehouse, src: DataFrame, as_of: dt.date, trigger: str = "s
     """Fetch missing days, rebuild the months they touch, apply retention and
     purge, rebuild snapshot, health and RFM. Returns the run-log rows it wrote."""
     started = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    landed = loading.incremental_load(wh, src, as_of, trigger)
-    months = [(r["yr"], r["mth"]) for r in
-              landed.select(F.year("proc_date").alias("yr"), F.month("proc_date").alias("mth"))
-              .distinct().collect()]
+    with logged_failure(wh, "fetch", trigger):
+        landed = loading.incremental_load(wh, src, as_of, trigger)
+        months = [(r["yr"], r["mth"]) for r in
+                  landed.select(F.year("proc_date").alias("yr"), F.month("proc_date").alias("mth"))
+                  .distinct().collect()]
     if months:
         t0 = time.time()
-        build_summaries(wh, months=months)
-        loading.log_run(wh, "build", "ok", len(months), time.time() - t0,
+        with logged_failure(wh, "build", trigger):
+            build_summaries(wh, months=months)
+            built = [y * 100 + m for y, m in months]
+            n = sum(wh.read(t).filter((F.col("yr") * 100 + F.col("mth")).isin(built)).count() for t in SUMMARY_TABLES)
+        loading.log_run(wh, "build", "ok", n, time.time() - t0,
                         message=f"{len(months)} months rebuilt", trigger=trigger)
         t0 = time.time()
-        loading.summary_retention(wh, as_of)
-        loading.purge_raw_days(wh, as_of)
-        loading.log_run(wh, "retention", "ok", None, time.time() - t0, trigger=trigger)
+        with logged_failure(wh, "retention", trigger):
+            removed = loading.summary_retention(wh, as_of).agg(F.sum("removed")).first()[0]
+            loading.purge_raw_days(wh, as_of)
+        loading.log_run(wh, "retention", "ok", removed, time.time() - t0, trigger=trigger)
     else:
         loading.log_run(wh, "build", "skipped", None, 0.0, message="no new days", trigger=trigger)
     t0 = time.time()
-    last = wh.read("raw").agg(F.max("proc_date")).first()[0] or as_of
-    snap_day = min(last, as_of)
-    refreshed = refresh_snapshot(wh, snap_day)
-    n = refreshed.filter(F.col("table_name") == "period_snapshot").first()["rows"]
+    with logged_failure(wh, "snapshot", trigger):
+        last = wh.read("raw").agg(F.max("proc_date")).first()[0] or as_of
+        refreshed = refresh_snapshot(wh, min(last, as_of))
+        n = refreshed.filter(F.col("table_name") == "period_snapshot").first()["rows"]
     loading.log_run(wh, "snapshot", "ok", int(n), time.time() - t0, trigger=trigger)
     return wh.read("run_log").filter(F.col("run_at") >= started).orderBy("run_at")
 
 
+@contextmanager
+def logged_failure(wh: Warehouse, stage: str, trigger: str) -> Iterator[None]:
+    """Log a stage that fails as ``error`` before the failure ends the run."""
+    t0 = time.time()
+    try:
+        yield
+    except Exception as failure:
+        loading.log_run(wh, stage, "error", None, time.time() - t0, message=str(failure)[:500], trigger=trigger)
+        raise
+
+
 def full_backfill(wh: Warehouse, src: DataFrame, as_of: dt.date) -> DataFrame:
     """Wipe the store, land every source day of the look-back, rebuild every
     month, apply retention and purge, and build the snapshot tables of ``as_of``.

@@ -91,18 +91,16 @@ def months_to_rebuild(src: DataFrame, landed: DataFrame, as_of: dt.date) -> Data
         F.max("proc_date").alias("last_day"))
 
 
-def land_rows(wh: Warehouse, rows: DataFrame, files_per_day: int | None = None) -> DataFrame:
+def land_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Write conformed rows as day partitions, then record the days in the manifest.
 
     The partitions are written first and the manifest second: a run stopped
     in between leaves days that are not in the manifest, and the next run
-    rewrites exactly those partitions (dynamic overwrite), so no day is
-    duplicated or lost. Returns (proc_date, rows) of the landed days. A day
-    is split over as many files as its measured size needs.
+    replaces exactly those partitions, so no day is duplicated or lost.
+    Returns (proc_date, rows) of the landed days.
     """
     staged = wh.stage(rows, "landing")
-    files = files_per_day or wh.files_needed(staged, "raw")
-    wh.replace_partitions(staged, "raw", spread_by="txn_id", files_per_partition=files)
+    wh.replace_partitions(staged, "raw")
     per_day = staged.groupBy("proc_date").agg(F.count(F.lit(1)).alias("rows"))
     per_day = wh.stage(per_day, "landed-counts")
     manifest = per_day.select(
@@ -213,7 +211,5 @@ def scrub_dummy_farmers(wh: Warehouse) -> DataFrame:
     affected = report.select("proc_date")
     clean = wh.stage(raw.join(F.broadcast(affected), "proc_date", "left_semi")
                      .filter(~is_dummy_vendor()), "scrubbed")
-    wh.replace_partitions(clean, "raw", spread_by="txn_id", files_per_partition=wh.files_needed(clean, "raw"))
-    emptied = report.filter(F.col("kept") == 0).collect()
-    wh.drop_partitions("raw", drop=[{"proc_date": r["proc_date"]} for r in emptied])
+    wh.replace_partitions(clean, "raw", [{"proc_date": r["proc_date"]} for r in affected.collect()])
     return report

@@ -1,28 +1,28 @@
 """The warehouse: derived tables as partitioned parquet under one root.
 
-Layout (one folder per table):
-
-=====================  ===========================  ==========================
-table                  partitioned by               replaced by
-=====================  ===========================  ==========================
-raw                    proc_date                    whole days
-daily_centre           yr, mth                      whole months
-monthly_centre         yr, mth                      whole months
-monthly_farmer         yr, mth                      whole months
-quality_incidents      yr, mth                      whole months
-period_snapshot        snapshot_date                whole snapshot dates
-farmer_health          snapshot_date                whole snapshot dates
-farmer_rfm             snapshot_date                whole snapshot dates
-manifest               -- (one row per landed day)  append / rewrite
-contacts, targets      v (table version)            a new version per write
-run_log                --                           append
-=====================  ===========================  ==========================
-
-Partition replacement uses Spark's dynamic partition overwrite, so a job
-touching one month rewrites that month only and a retried task or job
-rewrites the same partitions with the same rows. Small whole-table writes
-(contacts, targets) go to a new version folder and readers take the newest,
-so a reader never sees a half-written table.
+=====================  ==========================
+table                  partitioned by
+=====================  ==========================
+raw                    proc_date
+daily_centre           yr, mth
+monthly_centre         yr, mth
+monthly_farmer         yr, mth
+quality_incidents      yr, mth
+period_snapshot        snapshot_date
+farmer_health          snapshot_date
+farmer_rfm             snapshot_date
+manifest               -- (one row per landed day)
+contacts, targets      --
+run_log                --
+=====================  ==========================
+
+Every write goes to a new version folder of its table. A table's *state*, a
+small file with the schema and the list of current partition folders, then
+makes it visible in one step: readers see the table before or after a write and
+nothing in between, and a run that stops halfway has changed nothing. Partitions
+are dropped by leaving them out of the next state. No file is ever deleted or
+overwritten, so a warehouse can be reopened and maintained by any later session;
+folders that no state names can be removed by the storage's own retention.
 
 The root sits under the session's checkpoint folder (``spark.checkpoint.dir``)
 unless given explicitly: on a cluster that folder is shared storage that
@@ -32,7 +32,7 @@ survives the loss of any executor.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 import tempfile
 import uuid
 
@@ -51,27 +51,6 @@ PARTITIONS: dict[str, list[str]] = {
     "farmer_rfm": ["snapshot_date"],
 }
 
-# Column whose hash spreads a large partition over several files.
-SPREAD_BY: dict[str, str] = {
-    "raw": "txn_id",
-    "daily_centre": "hpc_plant_key",
-    "monthly_centre": "hpc_plant_key",
-    "monthly_farmer": "farmer_code",
-    "quality_incidents": "txn_id",
-    "period_snapshot": "hpc_plant_key",
-    "farmer_health": "hpc_plant_key",
-    "farmer_rfm": "farmer_code",
-}
-
-# Session setting: files per partition of a partitioned table (default 1).
-FILES_PER_PARTITION_CONF = "spark.creamline.filesPerPartition"
-
-# Target rows per written file when the partition sizes are measured first.
-ROWS_PER_FILE = 5_000_000
-
-VERSIONED = {"contacts", "targets"}
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's checkpoint folder.
 
@@ -91,30 +70,24 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 
 class Warehouse:
-    """Derived tables of the network under ``root``.
-
-    A warehouse made by :meth:`create` belongs to this run: maintenance jobs
-    may drop its partitions. One opened with :meth:`open` is read and
-    appended to, and its partitions are replaced, but never deleted.
-    """
+    """Derived tables of the network under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, owned: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.owned = owned
-        self.files_per_partition = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, parent: str | None = None) -> "Warehouse":
         base = (parent or shared_work_dir(spark)).rstrip("/")
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return cls(spark, f"{base}/creamline/{name}-{stamp}-{uuid.uuid4().hex[:8]}", owned=True)
+        return cls(spark, f"{base}/creamline/{name}-{stamp}-{uuid.uuid4().hex[:8]}")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
-        return cls(spark, root, owned=False)
+        """A warehouse of an earlier session, for reading, loading and maintenance."""
+        return cls(spark, root)
 
-    # ------------------------------------------------------------------ paths
+    # ------------------------------------------------------------------ state
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -123,109 +96,118 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _names(self, path: str) -> list[str]:
+        hpath, fs = self._fs(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _state(self, table: str) -> tuple[int, dict | None]:
+        """Number and content of the newest state; None if the table was never written."""
+        names = [n for n in self._names(f"{self.path(table)}/_state") if n.endswith(".json")]
+        if not names:
+            return 0, None
+        hpath, fs = self._fs(f"{self.path(table)}/_state/{names[-1]}")
+        stream = fs.open(hpath)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return int(names[-1].split(".")[0]), json.loads(text)
+
+    def _publish(self, table: str, number: int, schema: T.StructType, folders: list[str]) -> None:
+        """Make ``folders`` the table, unless another writer has published since state ``number``."""
+        draft, fs = self._fs(f"{self.path(table)}/_state/_{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(json.dumps({"schema": schema.jsonValue(), "folders": sorted(folders)}).encode())
+        stream.close()
+        final, _ = self._fs(f"{self.path(table)}/_state/{number + 1:010d}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"{table} was changed by another writer")
+
     def exists(self, table: str) -> bool:
-        hpath, fs = self._fs(self.path(table))
-        return bool(fs.exists(hpath))
+        return self._state(table)[1] is not None
 
     # ------------------------------------------------------------------ reads
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The table; empty with ``schema`` if it was never written."""
-        if not self.exists(table):
+        state = self._state(table)[1]
+        if state is None:
             if schema is None:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(table))
-        if table in VERSIONED:
-            latest = df.agg(F.max("v").alias("v"))
-            df = df.join(F.broadcast(latest), "v", "left_semi").drop("v")
-        return df
+        schema = T.StructType.fromJson(state["schema"])
+        if not state["folders"]:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(table)}/{folder}" for folder in state["folders"]]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths).select(schema.names)
+
+    def partition_values(self, table: str) -> DataFrame:
+        """Partition values present in the table, from its state alone."""
+        parts = PARTITIONS[table]
+        state = self._state(table)[1] or {"folders": []}
+        rows = [tuple(level.split("=")[1] for level in folder.split("/")[1:]) for folder in state["folders"]]
+        types = {"proc_date": "date", "snapshot_date": "date"}
+        return (self.spark.createDataFrame(rows, ", ".join(f"{p} string" for p in parts))
+                .select(*[F.col(p).cast(types.get(p, "int")).alias(p) for p in parts]))
 
     # ----------------------------------------------------------------- writes
-    def replace_partitions(self, df: DataFrame, table: str, spread_by: str | None = None,
-                           files_per_partition: int | None = None) -> None:
-        """Write ``df``, replacing exactly the partitions it holds rows for.
-
-        Rows are clustered by partition so each partition gets few files.
-        A large partition (a day of raw deliveries at scale) is spread over
-        ``files_per_partition`` files (default: the session setting
-        ``spark.creamline.filesPerPartition``) by a hash of ``spread_by``
-        (default: the table's key column); the hash is deterministic, so a
-        retried task writes the same rows to the same file.
+    def _write(self, df: DataFrame, table: str, parts: list[str]) -> tuple[T.StructType, list[str]]:
+        """Write a new version; return its schema and its folders."""
+        version = f"v={uuid.uuid4().hex}"
+        schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
+        if not parts:
+            df.write.parquet(f"{self.path(table)}/{version}")
+            return schema, [version]
+        df.hint("rebalance", *parts).write.partitionBy(*parts).parquet(f"{self.path(table)}/{version}")
+        folders = [version]
+        for _ in parts:
+            folders = [f"{f}/{n}" for f in folders for n in self._names(f"{self.path(table)}/{f}") if "=" in n]
+        return schema, folders
+
+    def replace_partitions(self, df: DataFrame, table: str, covers: list[dict] | None = None) -> None:
+        """Replace the partitions that ``df`` holds rows for, and those in ``covers``.
+
+        ``covers`` names the partitions that ``df`` is all of; one without rows
+        ends up empty. Large partitions are split over several tasks and files
+        by Spark, whatever their number of rows.
         """
         parts = PARTITIONS[table]
-        files_per_partition = files_per_partition or self.files_per_partition
-        spread_by = spread_by or SPREAD_BY.get(table)
-        if spread_by is not None and spread_by not in df.columns:
-            spread_by = None
-        keys = [F.col(p) for p in parts]
-        if spread_by is not None and files_per_partition > 1:
-            keys.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
-        (df.repartition(*keys).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*parts).parquet(self.path(table)))
-
-    def files_needed(self, df: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-        """Files per partition so the largest partition of ``df`` gets about
-        ``rows_per_file`` rows per file (one small aggregation; meant for
-        staged frames, whose scan is cheap)."""
-        largest = df.groupBy(*PARTITIONS[table]).count().agg(F.max("count")).first()[0] or 0
-        return max(self.files_per_partition, -(-largest // rows_per_file))
+        number, state = self._state(table)
+        schema, folders = self._write(df, table, parts)
+        gone = {f.split("/", 1)[1] for f in folders} | {_folder(parts, spec) for spec in covers or []}
+        kept = [f for f in (state or {"folders": []})["folders"] if f.split("/", 1)[1] not in gone]
+        self._publish(table, number, schema, kept + folders)
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(self.path(table))
-
-    def write_version(self, df: DataFrame, table: str) -> None:
-        """Write a whole small table as a new version; readers switch at commit."""
-        version = 0
-        if self.exists(table):
-            row = self.spark.read.parquet(self.path(table)).agg(F.max("v")).first()
-            version = (row[0] or 0) + 1
-        (df.withColumn("v", F.lit(version)).coalesce(1).write.mode("append")
-           .partitionBy("v").parquet(self.path(table)))
+        number, state = self._state(table)
+        schema, folders = self._write(df, table, [])
+        self._publish(table, number, schema, (state or {"folders": []})["folders"] + folders)
 
     def overwrite(self, df: DataFrame, table: str) -> None:
-        """Replace a whole unpartitioned table (used for the day manifest).
-
-        The rows are staged first, so ``df`` may be read from the table itself.
-        Only in a warehouse made by this run, since the old files are removed.
-        """
-        if not self.owned:
-            raise PermissionError("tables are only rewritten whole in a warehouse made by this run")
-        staged = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(staged)
-        self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(table))
+        """Replace a whole unpartitioned table; ``df`` may be read from the table itself."""
+        number, _ = self._state(table)
+        self._publish(table, number, *self._write(df, table, []))
 
     def drop_partitions(self, table: str, drop: list[dict] | None = None) -> None:
-        """Delete the partition folders listed in ``drop`` (owned warehouses only)."""
-        if not self.owned:
-            raise PermissionError("partitions are only dropped in a warehouse made by this run")
-        parts = PARTITIONS[table]
-        for spec in drop or []:
-            sub = "/".join(f"{p}={spec[p]}" for p in parts)
-            hpath, fs = self._fs(f"{self.path(table)}/{sub}")
-            if fs.exists(hpath):
-                fs.delete(hpath, True)
+        """Leave the partitions listed in ``drop`` out of the table."""
+        number, state = self._state(table)
+        gone = {_folder(PARTITIONS[table], spec) for spec in drop or []}
+        if state is not None and gone:
+            self._publish(table, number, T.StructType.fromJson(state["schema"]),
+                          [f for f in state["folders"] if f.split("/", 1)[1] not in gone])
 
     def truncate(self, table: str) -> None:
-        """Remove a whole table (owned warehouses only)."""
-        if not self.owned:
-            raise PermissionError("tables are only removed in a warehouse made by this run")
-        hpath, fs = self._fs(self.path(table))
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
-
-    def partition_values(self, table: str) -> DataFrame:
-        """Distinct partition values present in the table."""
-        parts = PARTITIONS[table]
-        if not self.exists(table):
-            return self.spark.createDataFrame([], ", ".join(f"{p} string" for p in parts))
-        return self.spark.read.parquet(self.path(table)).select(*parts).distinct()
+        """Empty a whole table."""
+        number, state = self._state(table)
+        if state is not None:
+            self._publish(table, number, T.StructType.fromJson(state["schema"]), [])
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` in the warehouse and read it back (cuts lineage)."""
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(staged)
-        return self.spark.read.parquet(staged)
+        return self.spark.read.schema(df.schema).parquet(staged)
+
+
+def _folder(parts: list[str], spec: dict) -> str:
+    return "/".join(f"{p}={spec[p]}" for p in parts)
 
 
 def align_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -241,12 +223,3 @@ def align_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local existence checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

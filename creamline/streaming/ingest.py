@@ -38,7 +38,7 @@ def delivery_stream(spark: SparkSession, path: str, files_per_batch: int | None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     is_dir = fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-    return reader.parquet(path if is_dir else path + "*")
+    return reader.parquet(path if is_dir else path.replace(".parquet", "[.]parquet"))
 
 
 def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     fresh = wh.stage(latest_versions(project_source(batch)).select(*CONFORMED_COLUMNS),
                      f"batch-{batch_id}")
     if not wh.exists("raw"):
-        wh.replace_partitions(fresh, "raw", spread_by="txn_id")
+        wh.replace_partitions(fresh, "raw")
         return wh.stage(fresh.select("proc_date").distinct(), f"days-{batch_id}")
     store = wh.read("raw").select(*CONFORMED_COLUMNS)
     keys = fresh.select("txn_id")
@@ -56,9 +56,7 @@ def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     winners = latest_versions(old.unionByName(fresh)).select(*CONFORMED_COLUMNS)
     kept = store.join(F.broadcast(days), "proc_date", "left_semi").join(keys, "txn_id", "left_anti")
     rewritten = wh.stage(kept.unionByName(winners), f"merge-{batch_id}")
-    wh.replace_partitions(rewritten, "raw", files_per_partition=wh.files_needed(rewritten, "raw"))
-    emptied = days.join(rewritten.select("proc_date").distinct(), "proc_date", "left_anti").collect()
-    wh.drop_partitions("raw", drop=[{"proc_date": r["proc_date"]} for r in emptied])
+    wh.replace_partitions(rewritten, "raw", [{"proc_date": r["proc_date"]} for r in days.collect()])
     return days
 
 
@@ -66,10 +64,7 @@ def refresh_live_days(wh: Warehouse, days: DataFrame, batch_id: int) -> None:
     """Recompute the daily centre cells of ``days`` from the raw store."""
     rows = wh.read("raw").join(F.broadcast(days), "proc_date", "left_semi")
     cells = wh.stage(daily_centre_summary(rows), f"cells-{batch_id}")
-    wh.replace_partitions(cells, "daily_centre_live")
-    gone = days.join(cells.select("proc_date").distinct(), "proc_date", "left_anti").collect()
-    if wh.exists("daily_centre_live"):
-        wh.drop_partitions("daily_centre_live", drop=[{"proc_date": r["proc_date"]} for r in gone])
+    wh.replace_partitions(cells, "daily_centre_live", [{"proc_date": r["proc_date"]} for r in days.collect()])
 
 
 def run_ingest(spark: SparkSession, wh: Warehouse, source_path: str, keep_daily: bool = False,
