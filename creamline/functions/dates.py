@@ -1,13 +1,8 @@
 """Calendar arithmetic for the reporting periods.
 
-Two month-subtraction rules coexist on purpose:
-
-* ``months_back_clamped`` moves back whole months and clamps the day to the
-  end of a shorter month (31 May minus 3 months = 28/29 February). It bounds
-  the source look-back.
-* ``months_back_rolling`` keeps the day number and lets it roll forward into
-  the next month (31 May minus 3 months = 3 March). It bounds the window in
-  which a centre counts as current.
+``months_back_rolling`` keeps the day number and lets it roll forward into the
+next month (31 May minus 3 months = 3 March). It bounds the window in which a
+centre counts as current.
 
 All helpers accept Python dates or date columns, so one formula serves a
 single as-of date and a column of as-of dates.
@@ -40,10 +35,6 @@ def month_length(d: DateLike) -> Column:
     return F.dayofmonth(F.last_day(as_date_col(d)))
 
 
-def months_back_clamped(d: DateLike, months: int) -> Column:
-    return F.add_months(as_date_col(d), -months)
-
-
 def months_back_rolling(d: DateLike, months: int) -> Column:
     c = as_date_col(d)
     return F.date_add(F.add_months(month_start(c), -months), F.dayofmonth(c) - 1)
@@ -59,12 +50,6 @@ def ym_number(yr: Column, mth: Column) -> Column:
     return yr * 100 + mth
 
 
-def to_date(value: str | dt.date) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)
-
-
 def py_month_start(d: dt.date) -> dt.date:
     return d.replace(day=1)
 

@@ -53,21 +53,17 @@ def conformed_once(spark: SparkSession, data_dir: str) -> DataFrame:
 class Prepared:
     """A run's warehouse with the conformed rows staged and summaries on demand."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, shared: bool = True):
-        """``shared=False`` when the job builds a single summary: the conformed
-        rows then feed it directly instead of being staged first."""
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
         self.spark = spark
         self.src = SourceTables(spark, data_dir)
         self.wh = Warehouse.create(spark, name)
-        self.shared = shared
         self._rows: DataFrame | None = None
         self._snap: dict[dt.date, DataFrame] = {}
 
     @property
     def rows(self) -> DataFrame:
         if self._rows is None:
-            rows = conform(self.src.deliveries())
-            self._rows = self.wh.stage(rows, "conformed") if self.shared else rows
+            self._rows = self.wh.stage(conform(self.src.deliveries()), "conformed")
         return self._rows
 
     def table(self, name: str) -> DataFrame:
@@ -210,7 +206,7 @@ def _snapshot_history(p: Prepared, n: int, as_of: dt.date = DEFAULT_AS_OF) -> Da
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "snapshot-history", shared=False)
+    p = Prepared(spark, data_dir, "snapshot-history")
     _snapshot_history(p, 10)
     L.keep_last_snapshots(p.wh, 10)
     return p.wh.read("period_snapshot").select(
@@ -219,7 +215,7 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_last_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "keep-snapshots", shared=False)
+    p = Prepared(spark, data_dir, "keep-snapshots")
     _snapshot_history(p, 15)
     L.keep_last_snapshots(p.wh, 10)
     return p.wh.read("period_snapshot").groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
@@ -266,7 +262,7 @@ def quality_incidents_three_class(spark: SparkSession, data_dir: str) -> DataFra
 def period_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the as-of day, written to the snapshot table (replacing that
     date, dropping later dates, keeping the ten latest) and read back."""
-    p = Prepared(spark, data_dir, "period-snapshot", shared=False)
+    p = Prepared(spark, data_dir, "period-snapshot")
     snap = p.snapshot(DEFAULT_AS_OF)
     L.drop_snapshots_after(p.wh, DEFAULT_AS_OF, tables=("period_snapshot",))
     L.keep_last_snapshots(p.wh, 10)
@@ -284,7 +280,7 @@ def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ cohorts
 
 def farmer_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "farmer-health", shared=False)
+    p = Prepared(spark, data_dir, "farmer-health")
     health = C.farmer_health(p.table("monthly_farmer"), DEFAULT_AS_OF)
     p.wh.replace_partitions(health, "farmer_health")
     return p.wh.read("farmer_health").select(*health.columns)
@@ -296,7 +292,7 @@ def farmer_health_all_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "rfm-thresholds", shared=False)
+    p = Prepared(spark, data_dir, "rfm-thresholds")
     return C.rfm_thresholds(p.table("monthly_farmer"), DEFAULT_AS_OF)
 
 
@@ -342,17 +338,17 @@ def farmer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ serving
 
 def farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "farmers-per-centre", shared=False)
+    p = Prepared(spark, data_dir, "farmers-per-centre")
     return SV.farmers_per_centre(p.table("monthly_farmer"))
 
 
 def network_farmers(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "network-farmers", shared=False)
+    p = Prepared(spark, data_dir, "network-farmers")
     return SV.network_farmers(p.table("monthly_farmer"))
 
 
 def top_farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "top-farmers", shared=False)
+    p = Prepared(spark, data_dir, "top-farmers")
     return SV.top_farmers_per_centre(p.table("monthly_farmer"))
 
 
@@ -382,7 +378,7 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "filter-options", shared=False)
+    p = Prepared(spark, data_dir, "filter-options")
     return SV.filter_options(p.snapshot())
 
 
@@ -426,15 +422,15 @@ def centre_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dark_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.dark_centres(Prepared(spark, data_dir, "dark-centres", shared=False).snapshot())
+    return SV.dark_centres(Prepared(spark, data_dir, "dark-centres").snapshot())
 
 
 def worst_yoy_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.worst_yoy_centres(Prepared(spark, data_dir, "worst-yoy", shared=False).snapshot())
+    return SV.worst_yoy_centres(Prepared(spark, data_dir, "worst-yoy").snapshot())
 
 
 def region_yoy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.region_yoy_ranking(Prepared(spark, data_dir, "region-ranking", shared=False).snapshot())
+    return SV.region_yoy_ranking(Prepared(spark, data_dir, "region-ranking").snapshot())
 
 
 def monthly_centre_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,6 +450,16 @@ def plant_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.plant_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
 
 
+def region_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily litres, farmer sessions and fat percentage per region, for the region drill-down."""
+    return SV.region_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
+
+
+def farmer_lapse_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farmers who deliver on half as many days as before, or fewer, so that someone calls them."""
+    return C.farmer_lapse_watch(Prepared(spark, data_dir, "lapse-watch").table("monthly_farmer"), DEFAULT_AS_OF)
+
+
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from creamline.plans.export import export_dashboard
     p = Prepared(spark, data_dir, "serving-export")
@@ -488,7 +494,7 @@ def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "snapshot-grain", shared=False)
+    p = Prepared(spark, data_dir, "snapshot-grain")
     return AU.snapshot_grain_audit(_snapshot_history(p, 10))
 
 
@@ -514,7 +520,7 @@ def targets_for_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "resolve-targets", shared=False)
+    p = Prepared(spark, data_dir, "resolve-targets")
     return T.resolve_targets(p.src.targets(), p.snapshot())
 
 
@@ -542,7 +548,7 @@ def staff_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_visible_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "visible-centres", shared=False)
+    p = Prepared(spark, data_dir, "visible-centres")
     return SC.visible_centres(SC.staff_scope(p.src.staff()), p.snapshot())
 
 

@@ -272,3 +272,22 @@ def rfm_view(rfm: DataFrame, snap: DataFrame, name_chars: int = 40) -> DataFrame
         round_half_up("total_payout", 0).alias("total_payout"), "delivery_days",
         round_half_up("avg_fat", 2).alias("avg_fat"), round_half_up("lpd", 1).alias("lpd"),
         F.coalesce((F.col("avg_fat") < FAT_MIN).cast("int"), F.lit(0)).alias("quality_risk"))
+
+
+def farmer_lapse_watch(mf: DataFrame, as_of: dt.date) -> DataFrame:
+    """Real farmers whose delivery days fell to half or less of their mean over the three months before.
+
+    A month without a row counts as no delivery; name and centre come from the
+    farmer's latest row in the four months.
+    """
+    before = F.lit(as_of.year * 12 + as_of.month) - (F.col("yr") * 12 + F.col("mth"))
+    rows = mf.filter(is_real_farmer() & F.col("farmer_code").isNotNull()).withColumn("_before", before)
+    days = lambda when: F.coalesce(F.sum(F.when(when, F.col("delivery_days"))), F.lit(0)).cast("long")
+    place = ["hpc_plant_key", "farmer_name", "region", "zone"]
+    per = rows.filter(F.col("_before").between(0, 3)).groupBy("farmer_code").agg(
+        F.min_by(F.struct(*place), "_before").alias("_place"),
+        days(F.col("_before") == 0).alias("delivery_days"), days(F.col("_before") > 0).alias("_prior"))
+    average = F.col("_prior") / 3
+    return per.filter((F.col("_prior") > 0) & (F.col("delivery_days") * 6 <= F.col("_prior"))).select(
+        "_place.hpc_plant_key", "farmer_code", "_place.farmer_name", "_place.region", "_place.zone", "delivery_days",
+        average.alias("prior_avg_days"), ((average - F.col("delivery_days")) / average * 100).alias("drop_pct"))

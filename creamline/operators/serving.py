@@ -421,6 +421,15 @@ def centre_trend(daily: DataFrame, as_of: dt.date, days: int = 60, key: str | No
         F.sum("farmer_count").cast("long").alias("farmers"))
 
 
+def region_trend(daily: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Daily litres, farmer sessions and fat percentage of every region over the look-back."""
+    start = as_of - dt.timedelta(days=days)
+    rows = within_months(daily, start).filter(F.col("proc_date") >= F.lit(start))
+    return rows.groupBy("region", "proc_date").agg(
+        sum_double("qty_ltr").alias("qty_ltr"), F.sum("farmer_count").cast("long").alias("farmers"),
+        round_ratio(exact_sum("total_fat_kg") * 100, exact_sum("qty_kg"), 3).alias("avg_fat"))
+
+
 def plant_trend(daily: DataFrame, as_of: dt.date, days: int = 90, plant: str | None = None,
                 milk_type: str | None = None, zone: str | None = None,
                 region: str | None = None) -> DataFrame:
