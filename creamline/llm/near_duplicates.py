@@ -36,6 +36,10 @@ from creamline.llm.textbytes import mixed, sliced_texts
 #: Shingles compared in one group at most, unless a single pair of documents has more.
 GROUP_SHINGLES = 4_000_000
 
+#: Ids are hashed to so many slots to leave most documents without neighbours out of the
+#: shuffle of texts. The slots in use are broadcast, never more than these.
+SLOTS = 2**20
+
 
 def signed_sets(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a hash of the whole set, and the hashes of its bands."""
@@ -153,7 +157,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: int = 80, bands:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .where("blocks = 1 or other != block")
               .select("doc_id", F.xxhash64("hood", F.least("block", "other"), F.greatest("block", "other")).alias("group")))
-    links = (docs.join(member, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
+    member = stored(member, "groups")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    slots = member.select(slot.alias("slot")).distinct()
+    needed = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
+    links = (needed.join(member, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
              .mapInArrow(_solved_groups(size, similarity), "a long, b long"))
     same_id = sets.join(owner.select("set_key", "n_shingles", "owner"), ["set_key", "n_shingles"])
     grouped = components(links.unionByName(same_id.select(F.col("doc_id").alias("a"), F.col("owner").alias("b"))))
