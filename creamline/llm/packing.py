@@ -20,6 +20,7 @@ an empty result. Columns other than ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,7 +36,10 @@ from pyspark.sql import functions as F
 from creamline.llm.storage import stored
 
 #: How byte-level tokenizers of this kind split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+#: White space of such length overflows the regex engine where more text follows it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids binary, task int, nth long"
 
@@ -58,6 +62,18 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text.
+
+    The last character of a run of white space goes with what follows, so a
+    text can be cut before it without a change, unless a special token follows.
+    """
+    special = tuple(encoding.special_tokens_set)
+    cuts = [run.end() - 1 for run in LONG_SPACE.finditer(text)
+            if run.end() < len(text) and not text.startswith(special, run.end())]
+    return [i for a, b in zip([0, *cuts], [*cuts, len(text)]) for i in encoding.encode(text[a:b], allowed_special="all")]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, closing_id: int = 0,
                  with_ids: bool = False) -> DataFrame:
     """Pieces of whole documents, numbered by length inside each task.
@@ -65,12 +81,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, closing_id
     ``ids`` holds the token ids as little-endian 32-bit numbers if asked for.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(tokenizer_file).encode
+        encoding = byte_level_encoding(tokenizer_file)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows, out = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.array(encode(text.as_py() or "", allowed_special="all") + [closing_id], dtype="<u4")
+                ids = np.array(token_ids(encoding, text.as_py() or "") + [closing_id], dtype="<u4")
                 stop = (len(ids) - 1) % capacity + 1
                 start = piece = 0
                 while start < len(ids):

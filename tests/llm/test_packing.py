@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from creamline.llm.packing import best_fit, packed
+from creamline.llm.packing import best_fit, byte_level_encoding, packed, token_ids
 
 
 def sequences_one_by_one(lengths, capacity):
@@ -65,6 +65,13 @@ def test_round_trip(spark):
     assert sum(r.piece == 0 for r in out) == len(rows)
 
 
+def test_very_long_white_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoding, tokenizer = byte_level_encoding(path), Tokenizer.from_file(path)
+    for text in ["a" + " " * 1_200_000 + "b", "\n" * 20_000 + " c" + "\t" * 20_000 + "<|endoftext|>" + " " * 20_000]:
+        assert token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert packed(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
