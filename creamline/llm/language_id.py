@@ -169,9 +169,10 @@ def languages(docs: DataFrame, may_learn: Column, sample_rows: int = SAMPLE_ROWS
     known = docs.where("may_learn and lang is not null and text is not null")
     frequency, total = document_frequencies(known)
     idf = np.log((1 + total) / (1 + frequency)) + 1
+    # One row per language, as many as the model has columns.
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
-    near = known.join(sizes, "lang").withColumn("place", place).where(F.col("place") * F.col("n") <= 4 * sample_rows + 40)
+    near = known.join(F.broadcast(sizes), "lang").withColumn("place", place).where(F.col("place") * F.col("n") <= 4 * sample_rows + 40)
     by_hash = Window.partitionBy("lang").orderBy("place", "doc_id", "text")
     sample = stored(near.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= sample_rows)
                     .select("lang", "text"), "language-sample")
