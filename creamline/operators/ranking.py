@@ -1,11 +1,10 @@
 """Order statistics that stay distributed.
 
-``kth_smallest`` finds exact k-th values of a column without sorting the
-whole column in one task: an approximate quantile sketch (merged across
-partitions) brackets each wanted rank, one aggregation counts the rows below
-each bracket, and only the rows inside the brackets (a small share of the
-column, grouped by value) are ranked exactly. If a bracket misses its rank,
-that rank is settled with the exact slower path, so the answer is always exact.
+``kth_smallest`` finds exact k-th values of a column without sorting it. An
+approximate quantile sketch (merged across partitions) proposes values close to
+the wanted rank, and one aggregation counts the rows below and up to each. Either
+one of them holds the rank, or the search goes on between two of them, in a few
+thousandths of the rows.
 
 ``top_k_per_group`` keeps the first k rows of every group. A group with a
 large share of all rows (a hot centre) is first cut down inside hash
@@ -20,29 +19,10 @@ from pyspark.sql import functions as F
 SKETCH_ACCURACY = 20000
 
 
-# Up to this many non-null values, ranks are taken exactly in one pass over
-# the distinct values; beyond it, sketch brackets narrow the work first.
-EXACT_LIMIT = 2_000_000
-
-
-def _kth_among(values: DataFrame, col: str, lo, hi, ks: list[int]) -> list:
-    """Exact k-th smallest (1-based, counted from ``lo``) among values in [lo, hi].
-
-    Rows are first reduced to (value, count) pairs, so the ordered running
-    count runs over distinct values only.
-    """
-    v = F.col(col)
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    counts = values.filter(cond).groupBy(col).count()
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("count").over(w))
-    row = ranked.agg(*[F.min(F.when(F.col("_cum") >= k, v)).alias(f"k{i}")
-                       for i, k in enumerate(ks)]).first()
-    return [row[f"k{i}"] for i in range(len(ks))]
+def _between(v: Column, low, high) -> Column:
+    """Whether ``v`` lies strictly between two values; None leaves a side open."""
+    above = F.lit(True) if low is None else v > F.lit(low)
+    return above if high is None else above & (v < F.lit(high))
 
 
 def kth_smallest(df: DataFrame, col: str, ks: list[int], nulls_first: bool = False) -> list:
@@ -64,26 +44,28 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int], nulls_first: bool = Fal
     if not live:
         return [None] * len(ks)
     values = df.select(col).filter(v.isNotNull())
-    if nn <= EXACT_LIMIT:
-        found = dict(zip(live, _kth_among(values, col, None, None, live)))
-        return [found[k] if k is not None else None for k in wanted]
-    eps = 2.0 / SKETCH_ACCURACY
-    fr = []
-    for k in live:
-        p = k / nn
-        fr += [max(0.0, p - eps), min(1.0, p + eps)]
-    bounds = values.agg(F.percentile_approx(col, fr, SKETCH_ACCURACY).alias("b")).first()["b"]
-    # Rows strictly below each lower bound, counted in one pass.
-    below = values.agg(*[F.count_if(v < F.lit(bounds[2 * i])).alias(f"b{i}")
-                         for i in range(len(live))]).first()
     found = {}
-    for i, k in enumerate(live):
-        lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        inside = k - below[f"b{i}"]
-        val = _kth_among(values, col, lo, hi, [inside])[0] if inside >= 1 else None
-        if val is None:
-            val = _kth_among(values, col, None, None, [k])[0]
-        found[k] = val
+    # Per rank: the values it lies between, and how many rows lie up to the first and below the second.
+    open_ranks = {k: (None, None, 0, nn) for k in live}
+    while open_ranks:
+        sketches = []
+        for k, (low, high, before, until) in open_ranks.items():
+            share, step = (k - before) / (until - before), 2 / SKETCH_ACCURACY
+            near = [max(share - step, 0.0), share, min(share + step, 1.0)]
+            sketches.append(F.percentile_approx(F.when(_between(v, low, high), v), near, SKETCH_ACCURACY))
+        proposed = [sorted(set(p)) for p in values.agg(*sketches).first()]
+        counts = iter(values.agg(*[n for p in proposed for x in p
+                                   for n in (F.count_if(v < F.lit(x)), F.count_if(v <= F.lit(x)))]).first())
+        for (k, (low, high, before, until)), candidates in zip(list(open_ranks.items()), proposed):
+            for x, below, up_to in [(x, next(counts), next(counts)) for x in candidates]:
+                if below < k <= up_to:
+                    found[k] = x
+                elif up_to < k:
+                    low, before = x, up_to
+                elif below < until:
+                    high, until = x, below
+            open_ranks[k] = (low, high, before, until)
+        open_ranks = {k: bracket for k, bracket in open_ranks.items() if k not in found}
     return [found[k] if k is not None else None for k in wanted]
 
 

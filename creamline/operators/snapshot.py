@@ -18,15 +18,15 @@ hierarchy come from its latest daily row.
 
 The whole snapshot is one scan of the daily table and one aggregation with a
 conditional sum per period. Several as-of days are computed in the same pass:
-each daily row is paired with the (few, bounded) as-of days whose 13-month
-reach covers it, and the aggregation groups by (snapshot_date, centre).
+each daily row is repeated for the as-of days whose 13-month reach
+covers it, and the aggregation groups by (snapshot_date, centre).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creamline.functions.dates import (month_length, month_start, months_back_rolling,
@@ -42,12 +42,8 @@ SNAPSHOT_COLUMNS = [
     "mom_growth_pct", "yoy_farmer_diff", "yoy_farmer_pct",
 ]
 
-# Largest number of as-of days computed in one pass; each daily row is
-# paired with at most this many days.
-MAX_AS_OF_DAYS = 31
 
-
-def _bounds(a: Column) -> dict[str, Column]:
+def period_bounds(a: Column) -> dict[str, Column]:
     """Period boundaries of the as-of column ``a``."""
     d = F.dayofmonth(a)
     m0 = month_start(a)
@@ -68,14 +64,6 @@ def _bounds(a: Column) -> dict[str, Column]:
     }
 
 
-def as_of_frame(spark: SparkSession, days: list[dt.date]) -> DataFrame:
-    if len(days) > MAX_AS_OF_DAYS:
-        raise ValueError(f"at most {MAX_AS_OF_DAYS} as-of days per pass")
-    frame = spark.createDataFrame([(d,) for d in days], "snapshot_date date")
-    b = _bounds(F.col("snapshot_date"))
-    return frame.select("snapshot_date", *[v.alias(f"_{k}") for k, v in b.items()])
-
-
 def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
     """Snapshot rows for each as-of day in ``days`` (one row per day and centre)."""
     spark = daily.sparkSession
@@ -87,27 +75,28 @@ def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
             "farmer_count", "total_fat_kg", "total_net_price"]
     rows = within_months(daily, lo, hi).select(*cols).filter(
         (F.col("proc_date") >= F.lit(lo)) & (F.col("proc_date") <= F.lit(hi)))
-    ad = as_of_frame(spark, days)
-    pairs = rows.join(F.broadcast(ad), (F.col("proc_date") >= F.col("_ly0"))
-                      & (F.col("proc_date") <= F.col("snapshot_date")))
-
     p = F.col("proc_date")
-    between = lambda lo_c, hi_c: (p >= F.col(lo_c)) & (p <= F.col(hi_c))
+    if len(days) == 1:
+        rows = rows.withColumn("snapshot_date", F.lit(days[0]))
+    else:
+        relevant = F.filter(F.array(*map(F.lit, days)), lambda a: (p >= period_bounds(a)["ly0"]) & (p <= a))
+        rows = rows.withColumn("snapshot_date", F.explode(relevant))
+    bounds = period_bounds(F.col("snapshot_date"))
+    between = lambda low, high: (p >= bounds[low]) & (p <= (bounds[high] if high else F.col("snapshot_date")))
     periods = {
-        "mtd": between("_m0", "snapshot_date"),
-        "lm": between("_lm0", "_lm_end"),
-        "lmtd": between("_lm0", "_lmtd_end"),
-        "lymtd": between("_ly0", "_lymtd_end"),
-        "lysm": between("_ly0", "_lysm_end"),
+        "mtd": between("m0", None),
+        "lm": between("lm0", "lm_end"),
+        "lmtd": between("lm0", "lmtd_end"),
+        "lymtd": between("ly0", "lymtd_end"),
+        "lysm": between("ly0", "lysm_end"),
     }
-    look = between("_look0", "snapshot_date")
+    look = between("look0", None)
 
     def s(period: str, c: str) -> Column:
         return exact_sum(F.when(periods[period], F.col(c)))
 
-    agg = pairs.groupBy("snapshot_date", "hpc_plant_key").agg(
+    agg = rows.groupBy("snapshot_date", "hpc_plant_key").agg(
         F.max(F.when(look, F.struct("proc_date", "shift", "milk_type", *ATTRS))).alias("_latest"),
-        *[F.first(f"_{k}").alias(f"_{k}") for k in ("d", "lm_days", "ly_days")],
         *[s(k, "qty_ltr").alias(f"_{k}_ltr") for k in periods],
         *[s(k, "farmer_count").alias(f"_{k}_far") for k in ("mtd", "lm", "lmtd", "lymtd")],
         *[s(k, "total_fat_kg").alias(f"_{k}_fat") for k in ("mtd", "lymtd")],
@@ -115,8 +104,8 @@ def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
         *[s(k, "total_net_price").alias(f"_{k}_net") for k in ("mtd", "lm")],
     ).filter(F.col("_latest").isNotNull())
 
-    d = F.col("_d")
-    divisors = {"mtd": d, "lm": F.col("_lm_days"), "lmtd": d, "lymtd": d, "lysm": F.col("_ly_days")}
+    d = bounds["d"]
+    divisors = {"mtd": d, "lm": bounds["lm_days"], "lmtd": d, "lymtd": d, "lysm": bounds["ly_days"]}
     ltr = {k: F.coalesce(F.col(f"_{k}_ltr"), F.lit(0)) for k in periods}
     far = {k: F.coalesce(F.col(f"_{k}_far"), F.lit(0)) for k in ("mtd", "lm", "lmtd", "lymtd")}
 

@@ -125,23 +125,24 @@ def test_dummy_farmers_only_in_the_all_codes_variant(spark):
 # ------------------------------------------------------------------ periods
 
 def _bounds(spark, day):
-    return SN.as_of_frame(spark, [day]).first()
+    bounds = SN.period_bounds(F.lit(day))
+    return spark.range(1).select(*[bound.alias(name) for name, bound in bounds.items()]).first()
 
 
 def test_rolling_month_lookback(spark):
     r = spark.range(1).select(months_back_rolling(F.lit(dt.date(2026, 5, 31)), 3).alias("d")).first()
     assert r["d"] == dt.date(2026, 3, 3)
-    assert _bounds(spark, dt.date(2025, 5, 31))["_look0"] == dt.date(2025, 3, 3)
+    assert _bounds(spark, dt.date(2025, 5, 31))["look0"] == dt.date(2025, 3, 3)
 
 
 def test_last_month_to_date_may_reach_this_month(spark):
     b = _bounds(spark, dt.date(2025, 3, 31))
-    assert (b["_lm0"], b["_lmtd_end"]) == (dt.date(2025, 2, 1), dt.date(2025, 3, 3))
+    assert (b["lm0"], b["lmtd_end"]) == (dt.date(2025, 2, 1), dt.date(2025, 3, 3))
 
 
 def test_leap_day_clamps_last_year_but_not_its_divisor(spark):
     b = _bounds(spark, dt.date(2024, 2, 29))
-    assert b["_lymtd_end"] == dt.date(2023, 2, 28) and b["_d"] == 29
+    assert b["lymtd_end"] == dt.date(2023, 2, 28) and b["d"] == 29
     rows = conform_deliveries(deliveries(spark, [
         dict(mcs_date=dt.date(2023, 2, 28), qty_ltr=2800.0), dict(mcs_date=dt.date(2024, 2, 29), qty_ltr=29.0)]))
     z = SN.zone_summary(S.daily_centre_summary(rows), dt.date(2024, 2, 29)).first()
@@ -150,7 +151,7 @@ def test_leap_day_clamps_last_year_but_not_its_divisor(spark):
 
 def test_january_compares_with_december(spark):
     b = _bounds(spark, dt.date(2025, 1, 15))
-    assert (b["_lm0"], b["_lm_end"]) == (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+    assert (b["lm0"], b["lm_end"]) == (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
 
 
 def test_centre_without_rows_this_month(spark):
@@ -176,10 +177,10 @@ def test_null_payouts_rank_first_and_fall_back(spark):
     assert (t["m_low"], t["m_high"]) == (1000.0, 5000.0)
 
 
-def test_sketch_path_gives_exact_ranks(spark, monkeypatch):
+def test_ranks_are_exact_when_a_coarse_sketch_needs_several_passes(spark, monkeypatch):
     import random
     from creamline.operators import ranking
-    monkeypatch.setattr(ranking, "EXACT_LIMIT", 0)
+    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 20)
     rnd = random.Random(3)
     values = [float(rnd.randint(0, 500)) for _ in range(3000)] + [None] * 40
     df = spark.createDataFrame([(v,) for v in values], "v double")
