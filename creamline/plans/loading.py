@@ -76,11 +76,14 @@ def missing_source_dates(src: DataFrame, landed: DataFrame, as_of: dt.date,
 def rows_to_land(src: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:
     """Conformed rows of the missing days (a day with none lands nothing).
 
-    Day lists are bounded by the calendar (at most ~460 days in the
-    look-back), so they are broadcast.
+    Only transactions with a version on a missing day can land there, so the
+    versions of no others are compared. Day lists are bounded by the calendar
+    (at most ~460 days in the look-back), so they are broadcast.
     """
-    missing = missing_source_dates(src, landed, as_of)
-    return conform_deliveries(src).join(F.broadcast(missing), "proc_date", "left_semi")
+    missing = F.broadcast(missing_source_dates(src, landed, as_of))
+    seen = src.join(missing, F.col("mcs_date") == F.col("proc_date"), "left_semi").select("txn_id")
+    versions = src.join(seen, "txn_id", "left_semi")
+    return conform_deliveries(versions).join(missing, "proc_date", "left_semi")
 
 
 def months_to_rebuild(src: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:

@@ -14,6 +14,7 @@ from creamline.plans import loading as L
 from creamline.sources.store import Warehouse
 from creamline.sources.tables import SourceTables
 from creamline.streaming import alerts, ingest
+from helpers import deliveries
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -60,6 +61,16 @@ def test_incremental_load_lands_each_day_once(spark, data_root, scratch):
     assert raw.select("txn_id").distinct().count() == raw.count()
 
 
+def test_transaction_that_moves_between_days_lands_on_its_newest_day(spark):
+    older, newer = dt.date(2025, 6, 28), dt.date(2025, 6, 29)
+    src = deliveries(spark, [dict(txn_id=1, mcs_date=older, entered_at=dt.datetime(2025, 6, 28, 9)),
+                             dict(txn_id=1, mcs_date=newer, entered_at=dt.datetime(2025, 6, 29, 9)),
+                             dict(txn_id=2, mcs_date=older, entered_at=dt.datetime(2025, 6, 28, 9))])
+    for landed, expected in [(newer, [(2, older)]), (older, [(1, newer)])]:
+        days = spark.createDataFrame([(landed,)], "proc_date date")
+        assert rows_of(L.rows_to_land(src, days, AS_OF), ["txn_id", "proc_date"]) == expected
+
+
 def test_restart_after_partitions_but_before_manifest(spark, data_root, scratch):
     src = SourceTables(spark, small(data_root))
     wh = Warehouse.create(spark, "restart", parent=scratch)
