@@ -6,7 +6,8 @@ line (``User:``, ``[assistant]`` and the like, or the ``role`` column on the fir
 line of a row), its length, whether it asks, and whether it looks like a list or
 code. The probabilities are counts over all rows with a known role; the most
 likely roles come from the Viterbi algorithm. Lines of one role inside a row make
-a turn, written as ``<|role|>``, the text without its marker, and ``<|end|>``.
+a turn, written as ``<|role|>``, the text without its marker, and ``<|end|>``. A
+marker that names another role than the one found is text, and stays.
 
 Long conversations are decoded in blocks of :data:`BLOCK` turn numbers, each with
 :data:`CONTEXT` turn numbers of its neighbours on both sides, so no conversation has
@@ -41,20 +42,26 @@ SPEAKERS = {
     "assistant": ["assistant", "ai", "bot", "agent", "model", "gpt", "answer", "a", "support"],
 }
 ROLE_OF = {name: role for role, names in SPEAKERS.items() for name in names}
-MARKER = re.compile(r"\s*(?:[\[(<*#|]{1,4}\s*)?(" + "|".join(sorted(ROLE_OF, key=len, reverse=True))
-                    + r")(?:\s*[\])>*|]{1,4}\s*:?|\s*:\**)\s*", re.IGNORECASE)
+_NAMES = sorted(ROLE_OF, key=len, reverse=True)
+_WORDS = "|".join(name for name in _NAMES if len(name) > 1)
+
+#: A name with a colon, or in a closed pair of brackets; both may be bold, quoted or a heading.
+MARKER = re.compile(rf"\s*[*#>]{{0,4}}\s*(?:(?P<named>{'|'.join(_NAMES)})\s*\**\s*:|"
+                    rf"(?:\[\s*(?P<square>{_WORDS})\s*\]|\(\s*(?P<round>{_WORDS})\s*\)|<\|\s*(?P<token>{_WORDS})\s*\|>|"
+                    rf"<\s*(?P<angle>{_WORDS})\s*>)\**\s*:?)\**\s*", re.IGNORECASE)
 
 TURNS = "conv_id long, turn long, part int, role string, rendered string"
 
 
-def observed(line: str, known_role: str | None) -> tuple[tuple[str, ...], int]:
-    """What the model sees of a line, and the length of its marker."""
+def observed(line: str, known_role: str | None) -> tuple[tuple[str, ...], int, str | None]:
+    """What the model sees of a line, the length of its marker, and the role that the marker names."""
     found = MARKER.match(line)
-    marker = ROLE_OF[found[1].lower()] if found else ROLE_OF.get((known_role or "").strip().lower(), "none")
+    named = ROLE_OF[found[found.lastgroup].lower()] if found else None
+    marker = named or ROLE_OF.get((known_role or "").strip().lower(), "none")
     text = line[found.end():] if found else line
     shape = "code" if text.startswith(("    ", "\t", "```")) else "list" if re.match(r"\s*([-*•]|\d+[.)])\s", text) else "plain"
     return (f"marker {marker}", f"length {len(text).bit_length()}", f"asks {text.rstrip().endswith('?')}",
-            f"shape {shape}"), found.end() if found else 0
+            f"shape {shape}"), found.end() if found else 0, named
 
 
 def in_blocks(conversations: DataFrame) -> DataFrame:
@@ -151,12 +158,12 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
         for rows in _sequences(batches):
             lines = [(row, i, line, *observed(line, row["role"] if i == 0 else None))
                      for row in rows for i, line in enumerate((row["text"] or "").split("\n"))]
-            roles = model.roles([(i == 0 or marker > 0, seen) for _, i, _, seen, marker in lines])
+            roles = model.roles([(i == 0 or marker > 0, seen) for _, i, _, seen, marker, _ in lines])
             turns: list[list] = []
-            for (row, i, line, _, marker), role in zip(lines, roles):
+            for (row, i, line, _, marker, named), role in zip(lines, roles):
                 if i == 0 or role != turns[-1][2]:
                     turns.append([row, 0 if i == 0 else turns[-1][1] + 1, role, []])
-                turns[-1][3].append(line[marker:])
+                turns[-1][3].append(line[marker:] if named == role else line)
             out += [(row["conv_id"], row["turn"], part, role, f"<|{role}|>\n" + "\n".join(text).strip() + "\n<|end|>\n")
                     for row, part, role, text in turns if row["own"] == row["block"]]
             if len(out) >= 5000:

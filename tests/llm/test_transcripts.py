@@ -45,6 +45,24 @@ def test_transcript_in_one_row(spark):
     assert canonical_turns(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_text_that_only_looks_like_a_marker_stays(spark):
+    """Invented lines that begin like a speaker marker, and markers in several forms."""
+    texts = ["a) first option", "A* search is fast", "| Model | Price |", "User > Settings", "(a) one", "[A] two", "**Answer** in bold",
+             "(user guide)", "a > b"]
+    rows = [(i, 0, "assistant", text) for i, text in enumerate(texts)]
+    out = canonical_turns(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.conv_id: r.rendered for r in out} == {i: f"<|assistant|>\n{text}\n<|end|>\n" for i, text in enumerate(texts)}
+    marked = ["A: yes", "<|assistant|>yes", "[Assistant]: yes", "### AI: yes", "**Bot**: yes", "(bot) yes", "**[bot]** yes", "<bot> yes"]
+    out = canonical_turns(spark.createDataFrame([(i, 0, None, text) for i, text in enumerate(marked)], SCHEMA)).collect()
+    assert {r.rendered for r in out} == {"<|assistant|>\nyes\n<|end|>\n"} and len(out) == len(marked)
+
+
+def test_marker_tells_the_role_it_names():
+    """An invented line whose marker and known role differ."""
+    seen, length, named = transcripts.observed("Client: an app that sends requests", "assistant")
+    assert (seen[0], length, named) == ("marker user", 8, "user")
+
+
 def test_blocks_give_the_same_turns(spark, monkeypatch):
     rows = [(1, t, role if t % 3 else None, text) for t, (_, _, role, text)
             in enumerate(r for _ in range(9) for r in made_up_conversations(random.Random(5), 5) if r[1] < 2)]
