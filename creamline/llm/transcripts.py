@@ -9,14 +9,14 @@ likely roles come from the Viterbi algorithm. Lines of one role inside a row mak
 a turn, written as ``<|role|>``, the text without its marker, and ``<|end|>``. A
 marker that names another role than the one found is text, and stays.
 
-Long conversations are decoded in blocks of :data:`BLOCK` turn numbers, each with
-:data:`CONTEXT` turn numbers of its neighbours on both sides, so no conversation has
+Long conversations are decoded in blocks of :data:`BLOCK` rows, each with
+:data:`CONTEXT` rows of its neighbours on both sides, so no conversation has
 to fit in one task. A role depends on lines further away only if all those between
 them carry no evidence.
 
 Null texts count as empty and give an empty turn. Rows without a turn number come
-first, rows with the same number in order of role and text. Rows with a null
-``conv_id`` form a conversation. An unknown role is evidence of nothing.
+first, rows with the same number in order of role and text. A row with a null
+``conv_id`` is a conversation of its own. An unknown role is evidence of nothing.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from creamline.llm.storage import stored
 
 BLOCK = 4096
 CONTEXT = 64
@@ -64,21 +67,62 @@ def observed(line: str, known_role: str | None) -> tuple[tuple[str, ...], int, s
             f"shape {shape}"), found.end() if found else 0, named
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Different rows with the places ``first`` to ``last`` of their copies in the conversation, from 0.
+
+    Rows are sorted over all tasks and counted in each; the counts of a
+    conversation's earlier tasks are then added. Equal rows are one until then.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    copies = rows.groupBy(*order).agg(F.count(F.lit(1)).alias("copies"))
+    ordered = copies.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+
+    def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            ends = before + np.cumsum(batch.column("copies").to_numpy())
+            yield batch.append_column("end", pa.array(ends, pa.int64()))
+            before = int(ends[-1]) if len(ends) else before
+
+    placed = stored(ordered.mapInArrow(running, T.StructType([*ordered.schema, T.StructField("end", T.LongType())])), "numbered-rows")
+    parts = placed.groupBy("conv_id", "part").agg(F.min(F.col("end") - F.col("copies")).alias("begin"), F.sum("copies").alias("n"))
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = parts.select("conv_id", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("begin")).alias("shift"))
+    last = F.col("end") + F.col("shift") - 1
+    return (placed.join(F.broadcast(shift), ["conv_id", "part"])
+            .select(*order, (last - F.col("copies") + 1).alias("first"), last.alias("last")))
+
+
 def in_blocks(conversations: DataFrame) -> DataFrame:
-    """Rows with their block; those near its edge are in the next block too, as context."""
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    own = F.floor(turn / BLOCK)
-    blocks = F.array_distinct(F.array(own, F.floor((turn - CONTEXT) / BLOCK), F.floor((turn + CONTEXT) / BLOCK)))
-    return (conversations.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
-                                 "role", "text", own.alias("own"), F.explode(blocks).alias("block")))
+    """Rows sorted by block, with the block they belong to (``own``); those near its edge are in the next block too, as context."""
+    rows = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
+                                "role", "text")
+    zero = F.lit(0).cast("long")
+    alone = rows.where("conv_id is null").select("*", zero.alias("own"), zero.alias("block"))
+    whole = rows.where("conv_id is not null")
+    long = stored(whole.groupBy("conv_id").count().where(F.col("count") > BLOCK).select("conv_id"), "long-conversations")
+    if long.isEmpty():
+        placed = whole.select("*", zero.alias("own"), zero.alias("block"), zero.alias("at"))
+        placed = placed.repartition("conv_id", "block")
+    else:
+        block = F.explode(F.sequence(F.greatest(zero, F.floor((F.col("first") - CONTEXT) / BLOCK)),
+                                     F.floor((F.col("last") + CONTEXT) / BLOCK)))
+        pieces = numbered(whole.join(F.broadcast(long), "conv_id", "left_semi")).select("*", block.alias("block"))
+        short = whole.join(F.broadcast(long), "conv_id", "left_anti")
+        begin = F.greatest(F.col("first"), F.col("block") * BLOCK - CONTEXT)
+        end = F.least(F.col("last"), (F.col("block") + 1) * BLOCK + CONTEXT - 1)
+        placed = (short.select("*", zero.alias("first"), zero.alias("last"), zero.alias("block")).unionByName(pieces)
+                  .repartition("conv_id", "block").withColumn("at", F.explode(F.sequence(begin, end)))
+                  .select("conv_id", "turn", "role", "text", F.floor(F.col("at") / BLOCK).alias("own"), "block", "at"))
+    return alone.unionByName(placed.sortWithinPartitions("conv_id", "block", "at", "turn", "role", "text").drop("at"))
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of each block; they come sorted by conversation and block."""
+    """The rows of each block, which come sorted by conversation and block; one without a conversation comes alone."""
     held: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
-            if held and (row["conv_id"], row["block"]) != (held[0]["conv_id"], held[0]["block"]):
+            if held and (row["conv_id"] is None or (row["conv_id"], row["block"]) != (held[0]["conv_id"], held[0]["block"])):
                 yield held
                 held = []
             held.append(row)
@@ -145,8 +189,7 @@ class RoleModel:
 
 def canonical_turns(conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``part`` (from 0, turns inside a row), ``role`` and ``rendered`` text."""
-    blocks = (in_blocks(conversations).repartition("conv_id", "block")
-              .sortWithinPartitions("conv_id", "block", "turn", "role", "text"))
+    blocks = in_blocks(conversations)
     counted = (blocks.mapInArrow(count_evidence, "role string, seen string, n long")
                .groupBy("role", "seen").agg(F.sum("n").alias("n")).collect())
     model = RoleModel({(r["role"], r["seen"]): r["n"] for r in counted})
