@@ -16,7 +16,9 @@ Vectors are turned into whole numbers first (``floor(scale * x)``), so scores ar
 exact and ties are real; they go to the smaller id. Sums must stay below 2**49.
 Null vectors, vectors with null or non-finite components, and rows with null ids
 take no part. Shorter vectors count as padded with zeros. Repeated ids are
-candidates of their own, but no row is a candidate for its own id.
+candidates of their own, but no row is a candidate for its own id. A query is an
+id with a vector: copies of its row ask once, and an id with different vectors has
+the ``k`` best for each of them, ranked from 1 each time.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from creamline.llm.storage import stored
 
-BEST = "query_id long, vec_id long, score long"
+BEST = "query_id long, query_key long, vec_id long, score long"
 
 #: Vectors that a task holds at a time, and queries that one task answers over them.
 BLOCK_ROWS = 16_384
@@ -79,7 +81,7 @@ def _best_in_blocks(width: int, k: int):
     def answer(ids: np.ndarray, data: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         query_ids = batch.column("vec_id").to_numpy()
         n = len(ids)
-        found = [np.zeros(0, dtype=np.int64)] * 3
+        found = [np.zeros(0, dtype=np.int64)] * 4
         if n:
             scores = _matrix(batch.column("x"), width) @ data.T
             order = scores.astype(np.int64) * n + np.arange(n - 1, -1, -1)
@@ -89,8 +91,9 @@ def _best_in_blocks(width: int, k: int):
             column = top.reshape(-1)
             other = query_ids[row] != ids[column]
             row, column = row[other], column[other]
-            found = [query_ids[row], ids[column], scores[row, column].astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+            found = [query_ids[row], batch.column("query_key").to_numpy()[row], ids[column],
+                     scores[row, column].astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "query_key", "vec_id", "score"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, ids, data = None, [], []
@@ -132,16 +135,16 @@ def _solved(cells: DataFrame, queries: DataFrame, sizes: np.ndarray, width: int,
     place = F.xxhash64("cell", "block", "query_group").alias("place")
     data = (cells.where(groups > 0).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
             .withColumn("query_group", F.explode(_below(groups)))
-            .select(place, F.lit(False).alias("is_query"), "vec_id", "x"))
+            .select(place, F.lit(False).alias("is_query"), "vec_id", F.lit(0).cast("long").alias("query_key"), "x"))
     asking = (queries.where(blocks > 0).withColumn("query_group", F.pmod(F.xxhash64("vec_id"), groups))
               .withColumn("block", F.explode(_below(blocks)))
-              .select(place, F.lit(True).alias("is_query"), "vec_id", "x"))
+              .select(place, F.lit(True).alias("is_query"), "vec_id", "query_key", "x"))
     return (data.unionByName(asking).repartition("place").sortWithinPartitions("place", "is_query", "vec_id")
             .mapInArrow(_best_in_blocks(width, k), BEST))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -161,9 +164,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     for r in cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect():
         sizes[r["cell"]], radius[r["cell"]] = r["n"], r["radius"]
 
-    queries = cells.where(is_query).select("vec_id", "x", "cell")
+    padded = F.concat("x", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("x")))
+    queries = stored(cells.where(is_query).select("vec_id", F.xxhash64(padded).alias("query_key"), padded.alias("x"), "cell")
+                     .distinct(), "queries")
     home = stored(_ranked(_solved(cells, queries, sizes, width, k), k), "home-cells")
-    bound = home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+    bound = home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "query_key", F.col("score").alias("bound"))
 
     def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,10 +179,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
             needed[np.arange(len(x)), batch.column("cell").to_numpy()] = False
             row, cell = np.nonzero(needed)
             at = pa.array(row)
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(at), batch.column("x").take(at),
-                                              pa.array(cell.astype(np.int32))], names=["vec_id", "x", "cell"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(at) for c in ["vec_id", "query_key", "x"]),
+                                              pa.array(cell.astype(np.int32))], names=["vec_id", "query_key", "x", "cell"])
 
-    further = stored(queries.join(bound, "vec_id", "left").mapInArrow(reaching, "vec_id long, x array<double>, cell int"),
-                     "further-cells")
+    further = stored(queries.join(bound, ["vec_id", "query_key"], "left")
+                     .mapInArrow(reaching, "vec_id long, query_key long, x array<double>, cell int"), "further-cells")
     away = _solved(cells, further, sizes, width, k)
     return _ranked(home.drop("rank").unionByName(away), k).select("query_id", "rank", "vec_id", "score")

@@ -35,3 +35,15 @@ def test_few_vectors_and_none(spark):
     out = nearest(vectors, F.col("vec_id") == 0).collect()
     assert sorted(tuple(r) for r in out) == [(0, 1, 1, 64 * 32), (0, 2, 2, 64 * 16)]
     assert nearest(vectors.limit(0), F.lit(True)).collect() == []
+
+
+def test_repeated_queries(spark):
+    """An invented query that occurs three times, once padded, and one id with two vectors."""
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [1.0])] + [(5, [1.0, 0.0]), (5, [0.0, 1.0])]
+    rows += [(i, [i / 64, -i / 64]) for i in range(10, 20)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = nearest(vectors, F.col("vec_id") < 6, k=4, pivots=3).collect()
+    got = sorted(tuple(r) for r in out)
+    assert [r for r in got if r[0] == 0] == [(0, 1, 5, 4096), (0, 2, 19, 1216), (0, 3, 18, 1152), (0, 4, 17, 1088)]
+    assert [r for r in got if r[0] == 5] == sorted([*((5, i, 0, 4096) for i in (1, 2, 3)), (5, 4, 19, 1216),
+                                                    *((5, i, 0, 0) for i in (1, 2, 3)), (5, 4, 10, -640)])
