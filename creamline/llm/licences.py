@@ -7,7 +7,11 @@ out of reach unless the sizes of the two sets differ by less than the factor
 
 The passages of a document are its lines, and the longest runs of lines in
 which at least half of the bigrams are known from templates, so that a licence
-text that spans many lines is compared as a whole.
+text that spans many lines is compared as a whole. Notices that share their line
+with other text are found in windows: stretches from one bigram of a template to
+another, about as long as the template. A shorter window counts as filled up to
+the template's size with other words. A window is left out if a better match
+already explains more than half of the bigrams that it shares with its template.
 
 A passage is reported once, with the template that fits best (ties: the first
 name). Null and empty texts have no passages. Repeated rows and null ids are
@@ -88,24 +92,50 @@ class Templates:
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.least = least
-        self.sets = []
+        self.sets, lengths = [], {}
         for texts in sliced_texts(pa.array([text for _, text in templates], pa.string())):
             found = words(texts, ALPHANUMERIC, lower=True)
             for i in range(len(texts)):
                 grams = Stretches(found.hashes[found.first[i]:found.first[i + 1]]).grams(2)
                 self.sets.append((templates[texts.first + i][0], frozenset(grams.tolist())))
+                lengths[self.sets[-1]] = len(grams)
         self.sets = sorted((s for s in self.sets if s[1]), key=lambda s: len(s[1]))
         self.sizes = np.array([len(s) for _, s in self.sets])
+        self.lengths = [lengths[s] for s in self.sets]
         self.known = np.unique(np.array([g for _, s in self.sets for g in s], dtype=np.uint64))
-
-    def best(self, grams: np.ndarray) -> tuple[str, float] | None:
+        self.has = [np.isin(self.known, np.array(list(s), dtype=np.uint64)) for _, s in self.sets]
+
+    def windows(self, grams: np.ndarray, hit: np.ndarray, which: np.ndarray, ends: np.ndarray) -> list[tuple]:
+        """Stretches of bigrams that match a template, best first: (coefficient, template, begin, end).
+
+        ``hit``: where known bigrams stand, ``which`` they are, and where the text of each ``ends``.
+        """
+        found = []
+        for template, (name, _) in enumerate(self.sets):
+            size, mine = int(self.sizes[template]), self.has[template][which]
+            at = hit[mine]
+            reach = int(self.lengths[template] * (2 - self.least) / self.least + 1e-9)
+            stop = np.searchsorted(at, np.minimum(at + reach, ends[mine]))
+            enough = stop - np.arange(len(at)) >= max(self.least * size - 1e-9, 1)
+            for i in np.flatnonzero(enough & (np.diff(at, prepend=-2) > 1)):
+                inside = at[i:stop[i]] - at[i]
+                new = np.zeros(inside[-1] + 1, dtype=np.int64)
+                new[np.unique(grams[at[i]:at[i] + len(new)], return_index=True)[1]] = 1
+                shared = np.cumsum(new[inside])
+                dice = 2 * shared / (np.maximum(np.cumsum(new)[inside], size) + size)
+                best = int(dice.argmax())
+                if dice[best] >= self.least:
+                    found.append((-float(dice[best]), -int(shared[best]), name, int(at[i]), int(at[i] + inside[best] + 1), template))
+        return [(-dice, template, begin, end) for dice, _, _, begin, end, template in sorted(found)]
+
+    def best(self, grams: np.ndarray) -> tuple[int, float] | None:
         """The template that fits a passage best, if one reaches the least coefficient."""
         passage = frozenset(grams.tolist())
         reach = (2 - self.least) / self.least
         lo, hi = np.searchsorted(self.sizes, [len(passage) / reach - 1e-9, len(passage) * reach + 1e-9])
-        fits = [(2 * len(passage & s) / (len(passage) + len(s)), name) for name, s in self.sets[lo:hi]]
-        dice, name = min(fits, key=lambda f: (-f[0], f[1]), default=(0.0, ""))
-        return (name, dice) if dice >= self.least else None
+        fits = [(2 * len(passage & s) / (len(passage) + len(s)), name, i) for i, (name, s) in enumerate(self.sets[lo:hi], lo)]
+        dice, _, template = min(fits, key=lambda f: (-f[0], f[1]), default=(0.0, "", 0))
+        return (template, dice) if dice >= self.least else None
 
 
 def licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -127,8 +157,12 @@ def licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str, str
                 line = np.searchsorted(breaks, found.starts)
                 owner = np.searchsorted(found.first, hit, side="right") - 1
                 in_text = hit + 1 < found.first[owner + 1]
+                hit, owner = hit[in_text], owner[in_text]
+                which = np.searchsorted(known.known, grams[hit])
+                explained = np.zeros(len(hit), dtype=bool)
+                matches: list[tuple] = []
                 passages: set[tuple[int, int, int]] = set()
-                for doc, at in {(int(d), int(x)) for d, x in zip(owner[in_text], line[hit[in_text]])}:
+                for doc, at in {(int(d), int(x)) for d, x in zip(owner, line[hit])}:
                     passages.add((doc, at, at))
                 run: list[int] = []
                 for doc, at, _ in [*sorted(passages), (-1, -1, -1)]:
@@ -147,9 +181,20 @@ def licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str, str
                     b = min(np.searchsorted(line, last + 1), found.first[doc + 1])
                     match = known.best(grams[a:b - 1]) if b - a > 1 else None
                     if match:
-                        base = np.searchsorted(breaks, texts.offsets[doc])
-                        out[doc].append({"licence": match[0], "dice": match[1], "first_line": int(first - base),
-                                         "last_line": int(last - base)})
+                        matches.append((int(doc), int(first), int(last), int(a), *match))
+                        inside = slice(*np.searchsorted(hit, [a, b - 1]))
+                        explained[inside] |= known.has[match[0]][which[inside]]
+                for dice, template, a, b in known.windows(grams, hit, which, found.first[owner + 1] - 1):
+                    inside = slice(*np.searchsorted(hit, [a, b]))
+                    shared = known.has[template][which[inside]]
+                    if 2 * np.count_nonzero(shared & explained[inside]) <= np.count_nonzero(shared):
+                        explained[inside] |= shared
+                        doc = int(np.searchsorted(found.first, a, side="right")) - 1
+                        matches.append((doc, int(line[a]), int(line[b]), a, template, dice))
+                for doc, first, last, _, template, dice in sorted(matches):
+                    base = np.searchsorted(breaks, texts.offsets[doc])
+                    out[doc].append({"licence": known.sets[template][0], "dice": dice, "first_line": int(first - base),
+                                     "last_line": int(last - base)})
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(texts.first, len(texts)),
                      pa.array(out, pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64()),

@@ -23,3 +23,15 @@ def test_notices_and_texts(spark):
 
 def test_empty_table(spark):
     assert licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_notices_inside_other_text(spark):
+    """Invented lines that hold a notice among other words, and texts without line breaks."""
+    mit = " ".join(TEXTS["MIT"][0].split())
+    rows = [(0, "Copyright 2020 Foo Inc. Licensed under the MIT License."), (1, "Copyright (c) 2019 Jane Doe. All rights reserved."),
+            (2, "A long story comes first. " * 9 + mit + " And a story follows. All rights reserved. " + "The end is near. " * 9),
+            (3, "This tool of ours is licensed under the\nMIT License and comes with a manual"),
+            (4, "We were licensed under the terms of a plan, and all rights were reserved for others by the MIT people")]
+    out = licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [(x.licence, x.first_line, x.last_line) for x in r.licences] for r in out} == {
+        0: [("MIT", 0, 0)], 1: [("Proprietary", 0, 0)], 2: [("MIT", 0, 0), ("Proprietary", 0, 0)], 3: [("MIT", 0, 1)], 4: []}
