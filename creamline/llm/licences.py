@@ -21,6 +21,7 @@ documents like any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,10 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
 
+#: Whole licence texts, one file for each licence. Those of GPL-3.0, AGPL-3.0 and the CC licences
+#: are not among them: they are so alike that one would be taken for another if only some were.
+WHOLE_TEXTS = Path(__file__).parent / "licence_texts"
+
 #: Longer notices and licence texts, without names and years.
 TEXTS = {
     "Apache-2.0": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
@@ -79,12 +84,17 @@ TEXTS = {
     "Proprietary": ["All rights reserved."],
 }
 
+#: Bigrams of a template that mark lines at most. Longer texts hold so much common wording that
+#: ordinary lines would count as part of them; they are found in windows.
+LINE_BIGRAMS = 250
+
 FOUND = "array<struct<licence: string, dice: double, first_line: int, last_line: int>>"
 
 
 def all_templates() -> list[tuple[str, str]]:
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
-    return sorted(notices + [(licence, text) for licence, texts in TEXTS.items() for text in texts])
+    whole = [(path.stem, path.read_text(encoding="utf-8")) for path in WHOLE_TEXTS.glob("*.txt")]
+    return sorted(notices + whole + [(licence, text) for licence, texts in TEXTS.items() for text in texts])
 
 
 class Templates:
@@ -103,6 +113,8 @@ class Templates:
         self.sizes = np.array([len(s) for _, s in self.sets])
         self.lengths = [lengths[s] for s in self.sets]
         self.known = np.unique(np.array([g for _, s in self.sets for g in s], dtype=np.uint64))
+        marks = np.array([g for _, s in self.sets if len(s) <= LINE_BIGRAMS for g in s], dtype=np.uint64)
+        self.marks_line = np.isin(self.known, marks)
         self.has = [np.isin(self.known, np.array(list(s), dtype=np.uint64)) for _, s in self.sets]
 
     def windows(self, grams: np.ndarray, hit: np.ndarray, which: np.ndarray, ends: np.ndarray) -> list[tuple]:
@@ -159,15 +171,17 @@ def licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str, str
                 in_text = hit + 1 < found.first[owner + 1]
                 hit, owner = hit[in_text], owner[in_text]
                 which = np.searchsorted(known.known, grams[hit])
+                marking = known.marks_line[which]
+                marks = hit[marking]
                 explained = np.zeros(len(hit), dtype=bool)
                 matches: list[tuple] = []
                 passages: set[tuple[int, int, int]] = set()
-                for doc, at in {(int(d), int(x)) for d, x in zip(owner, line[hit])}:
+                for doc, at in {(int(d), int(x)) for d, x in zip(owner[marking], line[marks])}:
                     passages.add((doc, at, at))
                 run: list[int] = []
                 for doc, at, _ in [*sorted(passages), (-1, -1, -1)]:
                     a, b = np.clip(np.searchsorted(line, [at, at + 1]), found.first[doc], found.first[doc + 1])
-                    inside = np.searchsorted(hit, [a, b])
+                    inside = np.searchsorted(marks, [a, b])
                     mostly = doc >= 0 and 2 * (inside[1] - inside[0]) >= b - a - 1
                     follows = run and run[0] == doc and at <= run[2] + 2 and mostly
                     if follows:

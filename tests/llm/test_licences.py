@@ -1,6 +1,6 @@
 """Licence scan: notices and texts between other lines, and near misses."""
 
-from creamline.llm.licences import TEXTS, licences
+from creamline.llm.licences import TEXTS, WHOLE_TEXTS, licences
 
 
 def test_notices_and_texts(spark):
@@ -35,3 +35,17 @@ def test_notices_inside_other_text(spark):
     out = licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: [(x.licence, x.first_line, x.last_line) for x in r.licences] for r in out} == {
         0: [("MIT", 0, 0)], 1: [("Proprietary", 0, 0)], 2: [("MIT", 0, 0), ("Proprietary", 0, 0)], 3: [("MIT", 0, 1)], 4: []}
+
+
+def test_whole_licence_texts(spark):
+    """Each text between other words, with and without its line breaks."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in WHOLE_TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    rows = [(i, name, form(text)) for i, (name, text) in enumerate(sorted(texts.items()))
+            for form in (lambda t: "Our program\n\n" + t + "\nMore about it", lambda t: "Our program: " + " ".join(t.split()) + " More")]
+    out = licences(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect()
+    names = {i: name for i, name, _ in rows}
+    assert len(out) == len(rows)
+    for r in out:
+        longest = max(r.licences, key=lambda x: (x.last_line - x.first_line, x.dice))
+        assert (longest.licence, longest.dice > 0.95) == (names[r.doc_id], True)
