@@ -7,7 +7,7 @@
 5. packing: the tokens of what is left are placed in sequences of 2048.
 
 All stages but the last return the columns of ``documents``; ``n_chars`` follows
-the text. Rows with a null id pass the stages that compare documents by id.
+the text. Each row is judged by its own text, also where ids are null or repeated.
 """
 
 from __future__ import annotations
@@ -21,21 +21,34 @@ from creamline.llm.contamination import contamination
 from creamline.llm.near_duplicates import near_duplicates
 from creamline.llm.packing import packed
 from creamline.llm.passage_repeats import without_repeated_passages
+from creamline.llm.pieces import ROW_KEY, same_row
 from creamline.llm.quality import scored
 from creamline.llm.storage import stored
 
 
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents without the rows whose id and text are among ``rejected``; null ids are compared like others."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return same_row(keyed, rejected.select(*ROW_KEY).distinct(), "left_anti").select(docs.columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = scored(docs, labels, may_learn=F.lit(True)).where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, scored(docs, labels, may_learn=F.lit(True), key=tuple(ROW_KEY)).where("score < 0.5"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates; a null id is larger than any other.
+
+    Rows are numbered for the comparison, so those with a null or repeated id are documents of their own.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(rows.select("row", "doc_id").join(groups, "row"), "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    dropped = members.join(members.groupBy("component_id").agg(first.alias("row")).select("row"), "row", "left_anti").select("row")
+    return rows.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def without_passages_of_earlier_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +62,7 @@ def without_passages_of_earlier_documents(spark: SparkSession, docs: DataFrame,
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words from a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = contamination(docs, benchmark).where(F.size("hit_words") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, contamination(docs, benchmark).where(F.size("hit_words") > 0))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ documents for each block, so any number of items works. Documents are never
 shuffled when there is one block.
 
 Null and empty texts have no words; without items nothing is hit. Repeated rows
-and null ids are documents like any other. Item ids are compared as strings,
-null ids are left out. Other columns are ignored.
+and null ids are documents like any other. Item ids are compared as strings; the
+windows of an item with a null id are found too, but add no name. Other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -46,15 +47,16 @@ FOUND = "doc_id long, text_key long, n_words long, hit_words array<int>, items a
 class Windows:
     """The different windows of a block of items, with the items that have each."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         column = pa.array([text for _, text in items], pa.string())
         owners: dict[bytes, set[str]] = {}
         for texts in sliced_texts(column):
             found = words(texts, ALPHANUMERIC, lower=True)
             for i in range(len(texts)):
                 mine = found.hashes[found.first[i]:found.first[i + 1]]
+                name = items[texts.first + i][0]
                 for start in range(max(len(mine) - window, 0) + 1 if len(mine) else 0):
-                    owners.setdefault(mine[start:start + window].tobytes(), set()).add(items[texts.first + i][0])
+                    owners.setdefault(mine[start:start + window].tobytes(), set()).update([] if name is None else [name])
         self.words = [np.frombuffer(w, dtype=np.uint64) for w in owners]
         self.items = [sorted(names) for names in owners.values()]
         self.length = np.array([len(w) for w in self.words], dtype=np.int64)
@@ -159,7 +161,7 @@ def hits(docs: DataFrame, windows: Windows) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_words``, ``hit_words`` (positions) and ``items``."""
     docs = keyed(docs)
-    items = (benchmark.where("text is not null and item_id is not null")
+    items = (benchmark.where("text is not null")
              .select(F.col("item_id").cast("string").alias("item_id"), "text").distinct())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creamline.llm.pieces import ROW_KEY, keyed
 from creamline.llm.storage import stored
 from creamline.llm.textbytes import NOT_SPACE, Stretches, Texts, byte_values, sliced_texts, words
 
@@ -91,17 +92,17 @@ def figures(texts: Texts) -> np.ndarray:
 
 
 def text_figures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``figures`` of every document."""
+    """``doc_id``, ``text_key`` and ``figures`` of every document."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in sliced_texts(batch.column("text")):
                 values = figures(texts)
                 offsets = np.arange(len(texts) + 1, dtype=np.int32) * values.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1)))], names=["doc_id", "figures"])
+                    [*(batch.column(c).slice(texts.first, len(texts)) for c in ROW_KEY),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1)))], names=[*ROW_KEY, "figures"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, figures array<double>")
+    return keyed(docs).mapInArrow(scan, "doc_id long, text_key long, figures array<double>")
 
 
 def _inputs(values: np.ndarray) -> np.ndarray:
@@ -132,9 +133,11 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
 
 
 def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, prior: float | None = None,
-           sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+           sample_rows: int = SAMPLE_ROWS, key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document.
 
+    ``key``: columns to return with the score; ``text_key`` tells rows with the same id apart.
+
     ``labels`` has ``doc_id`` and ``quality`` (1: good). ``may_learn`` is a
     condition on ``doc_id``; labels and texts of other rows are not learned from.
     """
@@ -150,10 +153,10 @@ def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, prior: float |
 
     positive = sample(every.join(judged.where("quality = 1"), "doc_id"))
     if len(positive) == 0:
-        return every.select("doc_id", F.lit(0.5 if prior is None else float(prior)).alias("score"))
+        return every.select(*key, F.lit(0.5 if prior is None else float(prior)).alias("score"))
     weights, intercept = fit(positive, sample(every.where(may_learn)), prior)
     figure = [F.col("figures")[i] for i in range(len(FIGURES))]
     logit = F.lit(intercept)
     for weight, value in zip(weights.tolist(), [*figure, *map(F.sqrt, figure)]):
         logit = logit + F.lit(weight) * value
-    return every.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    return every.select(*key, (1 / (1 + F.exp(-logit))).alias("score"))

@@ -57,3 +57,11 @@ def test_without_items_or_documents(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.hit_words, r.items) for r in contamination(docs, items).collect()] == [(2, [], [])]
     assert contamination(docs.limit(0), items).collect() == []
+
+
+def test_item_without_an_id(spark):
+    """Its passage is hit, without a name."""
+    docs = spark.createDataFrame([(1, "so one two three it is"), (2, "four five")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three"), (7, "four five")], "item_id long, text string")
+    got = {r.doc_id: (r.hit_words, r["items"]) for r in contamination(docs, items).collect()}
+    assert got == {1: ([1, 2, 3], []), 2: ([0, 1], ["7"])}
