@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creamline.llm.byte_repeats import without_repeated_bytes
 from creamline.llm.contamination import contamination
+from creamline.llm.fill_in_middle import examples, original
 from creamline.llm.language_id import languages
 from creamline.llm.licences import licences
 from creamline.llm.near_duplicates import near_duplicates
@@ -16,6 +17,8 @@ from creamline.llm.nearest_vectors import nearest
 from creamline.llm.packing import packed
 from creamline.llm.passage_repeats import without_repeated_passages
 from creamline.llm.quality import scored
+from creamline.llm.ranked_search import ranked
+from creamline.llm.sentence_pieces import encoded
 from creamline.llm.transcripts import canonical_turns
 
 
@@ -100,3 +103,29 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations as turns with recovered roles in one written form."""
     return canonical_turns(table(spark, data_dir, "conversations"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text rebuilt from it, as checksums."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return (examples(table(spark, data_dir, "documents"))
+            .select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                    digest(F.col("output")).alias("output_sha256"),
+                    digest(original(F.col("output"), F.col("form"))).alias("restored_sha256")))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document in a SentencePiece vocabulary, and the text decoded from them, as checksums.
+
+    The vocabulary is read from the folder in ``TOKENIZER_DIR``.
+    """
+    found = encoded(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
