@@ -54,7 +54,7 @@ SEGMENT = ("n_documents long, n_terms long, doc_ids array<long>, lengths array<l
 FOUND = "query int, doc_id long, score long"
 
 #: Stands for a null id, which comes after all others.
-NO_ID = np.iinfo(np.int64).max
+NO_ID = 2**63 - 1
 
 
 @dataclass
@@ -114,7 +114,8 @@ def index(docs: DataFrame, wanted: np.ndarray, segment_bytes: int = SEGMENT_BYTE
         if parts:
             yield segment(ids, parts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, SEGMENT)
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    return docs.select(doc_id, "text").mapInArrow(scan, SEGMENT)
 
 
 class Segment:
@@ -177,7 +178,7 @@ def found_by(segments: DataFrame, queries: list[np.ndarray], k: int) -> DataFram
         best = [(none, none)] * len(ranked)
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].values.fill_null(NO_ID).to_numpy() for name in batch.schema.names[2:]}
+                row = {name: batch.column(name)[i].values.to_numpy() for name in batch.schema.names[2:]}
                 if not len(row["terms"]):
                     continue
                 segment = Segment(row, n_documents, n_terms)
