@@ -40,6 +40,11 @@ def months_back_rolling(d: DateLike, months: int) -> Column:
     return F.date_add(F.add_months(month_start(c), -months), F.dayofmonth(c) - 1)
 
 
+def utc_date(ts: str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
+
+
 def ym_index(yr: Column, mth: Column) -> Column:
     """Months since year 0, so consecutive months differ by one."""
     return yr * 12 + (mth - 1)

@@ -14,6 +14,7 @@ Dates default to :data:`DEFAULT_AS_OF`, the last day of the delivery history.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from creamline.operators import approx as A
 from creamline.operators import audit as AU
 from creamline.operators import cohorts as C
+from creamline.operators import corrections as CO
 from creamline.operators import insights as I
+from creamline.operators import outsized as OS
 from creamline.operators import scope as SC
 from creamline.operators import serving as SV
 from creamline.operators import snapshot as SN
@@ -37,6 +40,7 @@ from creamline.sources.tables import SourceTables
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 REBUILD_FROM = (2025, 1)
 MONTHS_FROM = (2024, 7)
+NIGHTS = [dt.date(2025, 6, day) for day in (13, 14, 15, 16)]
 
 
 # ------------------------------------------------------------------- helpers
@@ -135,6 +139,22 @@ def _store_from_manifest(spark: SparkSession, data_dir: str, name: str) -> tuple
     return wh, src
 
 
+def farmer_payout_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What farmers are still owed, or were overpaid, for closed months."""
+    return CO.payout_corrections(SourceTables(spark, data_dir).deliveries())
+
+
+def outsized_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries set aside for checking, since they are far above their farmer's usual volume."""
+    wh = Warehouse.create(spark, "outsized")
+    rows = wh.stage(conformed(spark, data_dir), "conformed")
+    judged = OS.with_usual_volume(rows)
+    wh.replace_partitions(judged.filter("outsized").drop("outsized"), "quarantined_deliveries")
+    wh.replace_partitions(judged.filter("not outsized").select(*CONFORMED_COLUMNS), "clean_deliveries")
+    return wh.read("quarantined_deliveries").select(
+        "txn_id", "proc_date", "hpc_plant_key", "farmer_code", "qty_ltr", "median_ltr", "net_price")
+
+
 def incremental_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the missing days next to the given manifest; a rerun lands nothing."""
     wh, src = _store_from_manifest(spark, data_dir, "incremental-load")
@@ -165,6 +185,21 @@ def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.nightly_run(wh, src.deliveries(), DEFAULT_AS_OF)
 
 
+def successive_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days landed and purged by each of four nights on the same tables, while late rows keep arriving.
+
+    The tables start as a full backfill of the day before leaves them. Each night
+    opens them anew and sees the source as it stood at the end of that day.
+    """
+    src = SourceTables(spark, data_dir).deliveries()
+    first = NIGHTS[0] - dt.timedelta(days=1)
+    root = Warehouse.create(spark, "nights").root
+    B.full_backfill(Warehouse.open(spark, root), L.source_at(src, first), first)
+    actions = [B.run_night(Warehouse.open(spark, root), L.source_at(src, night), night)
+               .select(F.lit(night).alias("night"), "action", "proc_date", "rows") for night in NIGHTS]
+    return reduce(DataFrame.unionByName, actions)
+
+
 def scrub_dummy_farmers(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark, "scrub")
     wh.replace_partitions(conformed(spark, data_dir), "raw")

@@ -7,7 +7,7 @@ transaction, typed, renamed and keyed; every other job reads these rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creamline.functions.codes import centre_key, milk_type_label
@@ -44,18 +44,20 @@ def project_source(src: DataFrame) -> DataFrame:
     )
 
 
+def newest_first(rows: DataFrame, key: str = "txn_id") -> list[Column]:
+    """Sort order of the versions of one ``key``; a hash of the remaining columns breaks exact ties."""
+    others = [c for c in rows.columns if c != key and c not in VERSION_ORDER]
+    return [*(F.col(c).desc_nulls_last() for c in VERSION_ORDER), F.xxhash64(*others).desc()]
+
+
 def latest_versions(rows: DataFrame, key: str = "txn_id") -> DataFrame:
     """One row per ``key``: the newest version by :data:`VERSION_ORDER`.
 
     Rows are hash-partitioned by the key and sorted inside each partition,
     so the whole table moves through one shuffle and no task sorts more than
-    its own share. A hash of the remaining columns breaks exact ties, so
-    every run keeps the same row.
+    its own share. Every run keeps the same row.
     """
-    others = [c for c in rows.columns if c != key and c not in VERSION_ORDER]
-    order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
-    order.append(F.xxhash64(*others).desc())
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(key).orderBy(*newest_first(rows, key))
     return rows.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
 

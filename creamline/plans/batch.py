@@ -119,36 +119,47 @@ def refresh_snapshot(wh: Warehouse, as_of: dt.date, keep: int = 10) -> DataFrame
     return spark.createDataFrame(out, "table_name string, snapshot_date date, rows long")
 
 
-def nightly_run(wh: Warehouse, src: DataFrame, as_of: dt.date, trigger: str = "scheduled") -> DataFrame:
-    """Fetch missing days, rebuild the months they touch, apply retention and
-    purge, rebuild snapshot, health and RFM. Returns the run-log rows it wrote."""
-    started = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+def run_night(wh: Warehouse, src: DataFrame, as_of: dt.date, trigger: str = "scheduled") -> DataFrame:
+    """One night on the stored tables: land missing days, rebuild the months they touch, apply retention and
+    purge, and rebuild snapshot, health and RFM.
+
+    Returns ``action`` ('landed' or 'purged'), ``proc_date`` and ``rows`` of each day. Every stage can be
+    repeated: months that an earlier run landed but did not summarise are rebuilt first, and a night that is run
+    again lands and purges nothing.
+    """
     with logged_failure(wh, "fetch", trigger):
         landed = loading.incremental_load(wh, src, as_of, trigger)
-        months = [(r["yr"], r["mth"]) for r in
-                  landed.select(F.year("proc_date").alias("yr"), F.month("proc_date").alias("mth"))
-                  .distinct().collect()]
+        months = loading.months_to_summarise(wh)
+    t0 = time.time()
     if months:
-        t0 = time.time()
         with logged_failure(wh, "build", trigger):
             build_summaries(wh, months=months)
+            wh.truncate("pending_months")
             built = [y * 100 + m for y, m in months]
             n = sum(wh.read(t).filter((F.col("yr") * 100 + F.col("mth")).isin(built)).count() for t in SUMMARY_TABLES)
         loading.log_run(wh, "build", "ok", n, time.time() - t0,
                         message=f"{len(months)} months rebuilt", trigger=trigger)
-        t0 = time.time()
-        with logged_failure(wh, "retention", trigger):
-            removed = loading.summary_retention(wh, as_of).agg(F.sum("removed")).first()[0]
-            loading.purge_raw_days(wh, as_of)
-        loading.log_run(wh, "retention", "ok", removed, time.time() - t0, trigger=trigger)
     else:
         loading.log_run(wh, "build", "skipped", None, 0.0, message="no new days", trigger=trigger)
     t0 = time.time()
+    with logged_failure(wh, "retention", trigger):
+        removed = loading.summary_retention(wh, as_of).agg(F.sum("removed")).first()[0]
+        purged = loading.purge_raw_days(wh, as_of)
+    loading.log_run(wh, "retention", "ok", removed, time.time() - t0, trigger=trigger)
+    t0 = time.time()
     with logged_failure(wh, "snapshot", trigger):
         last = wh.read("raw").agg(F.max("proc_date")).first()[0] or as_of
         refreshed = refresh_snapshot(wh, min(last, as_of))
         n = refreshed.filter(F.col("table_name") == "period_snapshot").first()["rows"]
     loading.log_run(wh, "snapshot", "ok", int(n), time.time() - t0, trigger=trigger)
+    return (landed.select(F.lit("landed").alias("action"), "proc_date", "rows")
+            .unionByName(purged.select(F.lit("purged").alias("action"), "proc_date", F.col("row_count").alias("rows"))))
+
+
+def nightly_run(wh: Warehouse, src: DataFrame, as_of: dt.date, trigger: str = "scheduled") -> DataFrame:
+    """:func:`run_night`, returning the run-log rows it wrote."""
+    started = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    run_night(wh, src, as_of, trigger)
     return wh.read("run_log").filter(F.col("run_at") >= started).orderBy("run_at")
 
 
@@ -167,7 +178,7 @@ def full_backfill(wh: Warehouse, src: DataFrame, as_of: dt.date) -> DataFrame:
     """Wipe the store, land every source day of the look-back, rebuild every
     month, apply retention and purge, and build the snapshot tables of ``as_of``.
     Returns the raw store after the run."""
-    for t in ["raw", "manifest", *SUMMARY_TABLES, "period_snapshot", "farmer_health", "farmer_rfm"]:
+    for t in ["raw", "manifest", "pending_months", *SUMMARY_TABLES, "period_snapshot", "farmer_health", "farmer_rfm"]:
         wh.truncate(t)
     t0 = time.time()
     d = F.col("proc_date")
@@ -177,6 +188,7 @@ def full_backfill(wh: Warehouse, src: DataFrame, as_of: dt.date) -> DataFrame:
                     time.time() - t0, trigger="manual")
     t0 = time.time()
     build_summaries(wh)
+    wh.truncate("pending_months")
     loading.log_run(wh, "build", "ok", None, time.time() - t0, trigger="manual")
     t0 = time.time()
     loading.summary_retention(wh, as_of)

@@ -18,6 +18,7 @@ import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creamline.functions.dates import py_add_months
 from creamline.operators.conform import conform_deliveries
@@ -59,6 +60,12 @@ def read_month(raw: DataFrame, yr: int, mth: int) -> DataFrame:
     return raw.filter((F.col("proc_date") >= F.lit(start)) & (F.col("proc_date") < F.lit(end)))
 
 
+def source_at(src: DataFrame, day: dt.date) -> DataFrame:
+    """The source as it stood at the end of a day (UTC)."""
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return src.filter(F.col("entered_at") < F.lit(end))
+
+
 def available_source_dates(src: DataFrame, as_of: dt.date, months: int = LOOKBACK_MONTHS) -> DataFrame:
     d = F.col("mcs_date")
     rows = src.filter((d >= F.lit(lookback_start(as_of, months))) & (d <= F.lit(as_of)))
@@ -97,9 +104,11 @@ def months_to_rebuild(src: DataFrame, landed: DataFrame, as_of: dt.date) -> Data
 def land_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Write conformed rows as day partitions, then record the days in the manifest.
 
-    The partitions are written first and the manifest second: a run stopped
+    The partitions are written first and the manifest last: a run stopped
     in between leaves days that are not in the manifest, and the next run
-    replaces exactly those partitions, so no day is duplicated or lost.
+    replaces exactly those partitions, so no day is duplicated or lost. The
+    months of the days are marked before the manifest names the days, so a run
+    stopped before it has summarised them leaves that to the next.
     Returns (proc_date, rows) of the landed days.
     """
     staged = wh.stage(rows, "landing")
@@ -109,10 +118,17 @@ def land_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     manifest = per_day.select(
         "proc_date", F.concat(F.lit("proc_date="), F.col("proc_date").cast("string")).alias("file_name"),
         F.col("rows").alias("row_count"), F.current_timestamp().alias("written_at"))
+    wh.append(per_day.select(F.year("proc_date").alias("yr"), F.month("proc_date").alias("mth")).distinct(), "pending_months")
     wh.append(manifest, "manifest")
     return per_day
 
 
+def months_to_summarise(wh: Warehouse) -> list[tuple[int, int]]:
+    """Months with landed days that no finished run has summarised yet."""
+    pending = wh.read("pending_months", schema=T.StructType().add("yr", "integer").add("mth", "integer"))
+    return sorted((r["yr"], r["mth"]) for r in pending.distinct().collect())
+
+
 def manifest(wh: Warehouse) -> DataFrame:
     return wh.read("manifest", schema=LANDED_DAYS)
 

@@ -11,7 +11,10 @@ quality_incidents      yr, mth
 period_snapshot        snapshot_date
 farmer_health          snapshot_date
 farmer_rfm             snapshot_date
+clean_deliveries       proc_date
+quarantined_deliveries proc_date
 manifest               -- (one row per landed day)
+pending_months         -- (months with days not summarised yet)
 contacts, targets      --
 run_log                --
 =====================  ==========================
@@ -49,8 +52,11 @@ PARTITIONS: dict[str, list[str]] = {
     "period_snapshot": ["snapshot_date"],
     "farmer_health": ["snapshot_date"],
     "farmer_rfm": ["snapshot_date"],
+    "clean_deliveries": ["proc_date"],
+    "quarantined_deliveries": ["proc_date"],
 }
 
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's checkpoint folder.
 

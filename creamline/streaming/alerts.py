@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from creamline.functions.codes import centre_key, is_incident
 from creamline.functions.numeric import round_half_up, scaled, unscale
+from creamline.functions.dates import utc_date
 from creamline.operators.conform import project_source
 from creamline.sources.store import Warehouse
 from creamline.streaming.ingest import delivery_stream
@@ -30,11 +31,6 @@ ALERT_FIELDS = ["entered_at", "qty_ltr", "net_price", "proc_date", "hpc_plant_ke
                 "fat", "snf"]
 
 
-def utc_date(ts: str) -> "F.Column":
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
