@@ -32,6 +32,7 @@ from creamline.operators import summaries as S
 from creamline.operators import targets as T
 from creamline.operators.conform import CONFORMED_COLUMNS, conform_deliveries as conform
 from creamline.plans import batch as B
+from creamline.plans import export as EX
 from creamline.plans import loading as L
 from creamline.sources import contacts as CT
 from creamline.sources.store import Warehouse
@@ -496,9 +497,24 @@ def farmer_lapse_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    from creamline.plans.export import export_dashboard
+    """Dashboard documents of the whole network and of each zone, and the rows in each result set."""
     p = Prepared(spark, data_dir, "serving-export")
-    return export_dashboard(p, DEFAULT_AS_OF)
+    none = F.lit(None).cast("string")
+    zones = p.snapshot().select(F.col("zone").alias("scope_zone")).filter("zone != ''").distinct()
+    scopes = EX.with_scope_id(spark.range(1).select(none.alias("scope_zone")).unionByName(zones)
+                              .select("scope_zone", none.alias("scope_region"), none.alias("scope_plant")))
+    counts = EX.write_documents(p, scopes, DEFAULT_AS_OF)
+    return counts.join(scopes, "scope_id").select("result_set", F.col("scope_zone").alias("zone"), "rows")
+
+
+def user_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard document of every active user but administrators, and the rows in each of its result sets."""
+    p = Prepared(spark, data_dir, "user-dashboards")
+    users = EX.with_scope_id(SC.staff_scope(p.src.staff()).filter("role != 'admin'"))
+    scopes = users.select("scope_id", "scope_zone", "scope_region", "scope_plant").distinct()
+    p.wh.overwrite(EX.user_documents(users, EX.write_documents(p, scopes, DEFAULT_AS_OF)), "user_documents")
+    return p.wh.read("user_documents").select("user_id", F.explode("result_sets")).select(
+        "user_id", F.col("key").alias("result_set"), F.col("value").alias("rows"))
 
 
 # ------------------------------------------------------------------- audits

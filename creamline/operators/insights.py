@@ -16,7 +16,7 @@ Growth          positive  regions whose mean centre growth is above 25%
 ==============  ========  ====================================================
 
 Region-level rows carry their zone and region so that a zone or region user
-sees only their own (:func:`visible_insights`).
+sees only their own (:func:`is_visible`).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creamline.operators.serving import (dark_centres, low_attendance_farmers, low_fat_regions,
-                                         region_yoy_ranking, worst_yoy_centres)
+                                         region_yoy_ranking, side_by_side, worst_yoy_centres)
 
 INSIGHT_COLUMNS = ["priority", "category", "title", "detail", "action", "zone", "region", "value"]
 
@@ -92,11 +92,14 @@ def insights(snap: DataFrame, rfm: DataFrame, mc: DataFrame) -> DataFrame:
     return out.select(*INSIGHT_COLUMNS).orderBy(severity, "category", "region")
 
 
-def visible_insights(ins: DataFrame, zone: str | None = None, region: str | None = None) -> DataFrame:
-    """Rows a user scoped to ``zone`` / ``region`` may see (network-wide rows always)."""
-    cond = F.lit(True)
-    if zone:
-        cond = cond & (F.col("zone").isNull() | (F.col("zone") == "") | (F.col("zone") == zone))
-    if region:
-        cond = cond & (F.col("region").isNull() | (F.col("region") == "") | (F.col("region") == region))
-    return ins.filter(cond)
+def is_visible(insight: Column, zone: Column, region: Column) -> Column:
+    """Whether users of a zone and region, null where open, see an insight: network-wide ones always."""
+    fits = lambda own, scope: own.isNull() | (own == "") | scope.isNull() | (own == scope)
+    return fits(insight["zone"], zone) & fits(insight["region"], region)
+
+
+def insights_by_scope(ins: DataFrame, scopes: DataFrame, scope_id: str) -> DataFrame:
+    """The insights that each scope may see. There are never more than a dozen, so they are attached as a list."""
+    every = ins.agg(F.collect_list(F.struct(*ins.columns)).alias("all"))
+    seen = F.filter("all", lambda i: is_visible(i, F.col("scope_zone"), F.col("scope_region")))
+    return side_by_side(scopes, every).select(scope_id, F.explode(seen).alias("insight")).select(scope_id, "insight.*")

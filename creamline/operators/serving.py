@@ -361,17 +361,20 @@ def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame, scope: dict | None
 
 # ------------------------------------------------------------- menus & status
 
-def filter_options(snap: DataFrame, scope: dict | None = None) -> DataFrame:
-    """Distinct zones, regions and plants for filter menus (inside ``scope`` if given)."""
+def filter_options(snap: DataFrame, scope: dict | None = None, per: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct zones, regions and plants for filter menus (inside ``scope`` if given).
+
+    ``per`` names columns of ``snap`` that each have menus of their own.
+    """
     if scope:
         from creamline.operators.scope import in_scope
         snap = in_scope(snap, **scope)
     z = snap.filter(F.col("zone").isNotNull()).select(
-        F.lit("zone").alias("kind"), F.col("zone").alias("code"), F.lit(None).cast("string").alias("name"))
+        *per, F.lit("zone").alias("kind"), F.col("zone").alias("code"), F.lit(None).cast("string").alias("name"))
     r = snap.filter(F.col("region").isNotNull()).select(
-        F.lit("region").alias("kind"), F.col("region").alias("code"), F.lit(None).cast("string").alias("name"))
+        *per, F.lit("region").alias("kind"), F.col("region").alias("code"), F.lit(None).cast("string").alias("name"))
     p = snap.filter(F.col("plant_code").isNotNull()).select(
-        F.lit("plant").alias("kind"), F.col("plant_code").alias("code"), F.col("plant_name").alias("name"))
+        *per, F.lit("plant").alias("kind"), F.col("plant_code").alias("code"), F.col("plant_name").alias("name"))
     return z.unionByName(r).unionByName(p).distinct()
 
 

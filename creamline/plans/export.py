@@ -1,15 +1,20 @@
-"""Serving export: every dashboard result set as files for the serving layer.
+"""Dashboard documents: every result set of the dashboard, narrowed to what a user may see.
 
-Each result set is written twice under the export folder: whole, as JSON
-lines (together the network-wide document), and split by zone with
-``partitionBy('zone')`` (one copy per zone, which a zone user reads alone).
-Nothing is gathered on the driver; a result set without a zone column is
-network-wide and written whole only.
+Users with the same scope see the same data, so a document is built once for each
+scope, all scopes together, and users refer to it. It consists of pages, each with a
+bounded number of rows of one result set as JSON: a document of the whole network may
+list every farmer, which no single task should have to hold.
+
+=====================  =======================================================
+``dashboard_pages``    ``scope_id``, ``result_set``, ``page``, ``content`` (JSON rows)
+``user_documents``     a user's scope, its ``scope_id`` and the rows in each result set
+=====================  =======================================================
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,48 +23,64 @@ from creamline.operators import cohorts as C
 from creamline.operators import insights as I
 from creamline.operators import serving as SV
 from creamline.operators import snapshot as SN
+from creamline.operators.scope import rows_in_scopes
+
+#: Rows on a page of a document, about.
+PAGE_ROWS = 5000
+
+RESULT_SETS = ["hpc_list", "monthly_hpc", "daily", "quality_incidents", "farmer_health", "farmer_rfm", "zone_summary",
+               "region_summary", "filters", "snapshot", "insights"]
+
 
+def with_scope_id(scopes: DataFrame) -> DataFrame:
+    """Name each scope by the levels it sets, so equal scopes have equal names."""
+    return scopes.withColumn("scope_id", F.to_json(F.struct("scope_zone", "scope_region", "scope_plant")))
 
-def dashboard_sets(p, as_of: dt.date) -> dict[str, DataFrame]:
-    """The result sets of the dashboard, by name (``p`` is a prepared run)."""
-    snap = p.snapshot(as_of)
-    daily = p.table("daily_centre")
-    mc = p.table("monthly_centre")
-    mf = p.table("monthly_farmer")
+
+def scoped_sets(p, scopes: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """Rows of each result set with the ``scope_id`` of every scope that holds them (``p`` is a prepared run)."""
+    snap, daily, mf = p.snapshot(as_of), p.table("daily_centre"), p.table("monthly_farmer")
     rfm = p.wh.stage(p.rfm(as_of), "rfm")
-    health = C.farmer_health(mf, as_of)
-    return {
-        "centre_list": p.centre_list(as_of),
-        "monthly_centre_view": SV.monthly_centre_view(mc, snap),
-        "network_trend": SV.network_trend(daily, as_of, 90),
-        "incident_summary": SV.incident_summary(p.table("quality_incidents"), snap),
-        "farmer_health_view": C.farmer_health_view(health, snap),
-        "rfm_view": C.rfm_view(rfm, snap),
+    centres = p.wh.stage(p.centre_list(as_of), "centre-list")
+    months = p.wh.stage(SV.monthly_centre_view(p.table("monthly_centre"), snap), "monthly-view")
+    whole = {
+        "hpc_list": centres,
+        "monthly_hpc": months,
+        "daily": SV.network_trend(daily, as_of, 90),
+        "quality_incidents": SV.incident_summary(p.table("quality_incidents"), snap),
+        "farmer_health": C.farmer_health_view(C.farmer_health(mf, as_of), snap),
+        "farmer_rfm": C.rfm_view(rfm, snap),
         "zone_summary": SN.zone_summary(daily, as_of),
         "region_summary": SN.region_summary(daily, as_of),
-        "network_kpis": SV.network_kpis(snap, SN.zone_summary(daily, as_of), mf),
-        "filter_options": SV.filter_options(snap),
-        "insights": I.insights(snap, rfm, mc),
     }
+    sets = {name: rows_in_scopes(rows, scopes, "scope_id") for name, rows in whole.items()}
+    as_users = scopes.select(F.col("scope_id").alias("user_id"), F.lit(None).cast("string").alias("role"),
+                             "scope_zone", "scope_region", "scope_plant")
+    return sets | {
+        "filters": SV.filter_options(rows_in_scopes(snap, scopes, "scope_id"), per=("scope_id",)),
+        "snapshot": SV.user_kpis(as_users, centres, months).withColumnRenamed("user_id", "scope_id").drop("role"),
+        "insights": I.insights_by_scope(I.insights(snap, rfm, p.table("monthly_centre")), scopes, "scope_id"),
+    }
+
+
+def write_documents(p, scopes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Write the pages of every scope's document; return ``scope_id``, ``result_set`` and ``rows``, 0 included."""
+    scopes = p.wh.stage(scopes, "scopes")
+    rows = p.wh.stage(reduce(DataFrame.unionByName, [
+        df.select("scope_id", F.lit(name).alias("result_set"),
+                  F.to_json(F.struct(*[c for c in df.columns if c != "scope_id"])).alias("row"))
+        for name, df in scoped_sets(p, scopes, as_of).items()]), "scoped-rows")
+    counts = p.wh.stage(rows.groupBy("scope_id", "result_set").agg(F.count(F.lit(1)).alias("rows")), "scoped-counts")
+    page = F.pmod(F.xxhash64("row"), F.expr(f"1 + rows div {PAGE_ROWS}"))
+    pages = (rows.join(counts, ["scope_id", "result_set"]).groupBy("scope_id", "result_set", page.alias("page"))
+             .agg(F.collect_list("row").alias("content")))
+    p.wh.overwrite(pages, "dashboard_pages")
+    every = scopes.select("scope_id", F.explode(F.array(*map(F.lit, RESULT_SETS))).alias("result_set"))
+    return every.join(counts, ["scope_id", "result_set"], "left").select(
+        "scope_id", "result_set", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
-def export_dashboard(p, as_of: dt.date) -> DataFrame:
-    """Write every result set; return (result_set, zone, rows) read back from the files."""
-    root = f"{p.wh.root}/export"
-    spark = p.spark
-    counts = []
-    for name, df in dashboard_sets(p, as_of).items():
-        df.write.mode("overwrite").json(f"{root}/all/{name}")
-        whole = spark.read.json(f"{root}/all/{name}")
-        counts.append(whole.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("result_set"), F.lit(None).cast("string").alias("zone"), "rows"))
-        if "zone" in df.columns:
-            df.write.mode("overwrite").partitionBy("zone").json(f"{root}/by_zone/{name}")
-            zoned = spark.read.json(f"{root}/by_zone/{name}")
-            counts.append(zoned.groupBy(F.col("zone").cast("string").alias("zone"))
-                          .agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit(name).alias("result_set"), "zone", "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def user_documents(users: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per user: their scope, the name of its document, and the rows in each result set."""
+    sets = counts.groupBy("scope_id").agg(F.map_from_entries(F.collect_list(F.struct("result_set", "rows"))).alias("result_sets"))
+    return users.join(sets, "scope_id")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from creamline.operators import summaries as S
 from creamline.operators import targets as T
 from creamline.operators.conform import conform_deliveries
 from creamline.operators.ranking import top_k_per_group
+from creamline.plans import export
 from creamline.sources.tables import SourceTables
 
 
@@ -89,6 +91,8 @@ def test_plant_scope_through_centre_keys(spark):
     assert not [k for u, k in got if u == 3]
     one = SC.in_scope(centres, zone="Z", plant="1202")
     assert sorted(r["hpc_plant_key"] for r in one.collect()) == ["1202-8", "1202_7", "1203_1"]
+    unbound = spark.createDataFrame([(None, "Z", "R", None), ("", "Z", "R", ""), (None, "Y", "R", None)], centres.schema)
+    assert SC.in_scope(unbound, zone="Z", plant="1202").count() == 2  # rows without plant and centre stay
 
 
 def test_top_k_with_a_hot_group(spark):
@@ -171,5 +175,23 @@ def test_snapshot_refresh_and_export_run(spark, data_root):
     out = {r["table_name"]: r for r in jobs.snapshot_refresh(spark, folder(data_root)).collect()}
     assert set(out) == {"period_snapshot", "farmer_health", "farmer_rfm"}
     assert all(r["rows"] > 0 for r in out.values())
-    sets = {r["result_set"] for r in jobs.serving_export(spark, folder(data_root)).collect()}
-    assert {"centre_list", "insights", "network_kpis"} <= sets
+    rows = {(r["result_set"], r["zone"]): r["rows"] for r in jobs.serving_export(spark, folder(data_root)).collect()}
+    zones = {zone for _, zone in rows}
+    assert None in zones and len(zones) > 2
+    for zone in zones:  # every copy is whole, with its own menus, figures and alerts
+        assert {name for name, z in rows if z == zone} == set(export.RESULT_SETS)
+        assert rows["snapshot", zone] == 1 and rows["filters", zone] > 0
+    assert rows["hpc_list", None] == sum(n for (name, zone), n in rows.items() if name == "hpc_list" and zone)
+
+
+def test_pages_hold_every_row_of_a_document(spark, data_root, monkeypatch):
+    monkeypatch.setattr(export, "PAGE_ROWS", 10)
+    p = jobs.Prepared(spark, folder(data_root), "pages")
+    scopes = export.with_scope_id(spark.createDataFrame(
+        [(None, None, None), ("North", None, None)], "scope_zone string, scope_region string, scope_plant string"))
+    counts = {(r.scope_id, r.result_set): r.rows for r in export.write_documents(p, scopes, jobs.DEFAULT_AS_OF).collect()}
+    pages = p.wh.read("dashboard_pages").selectExpr("scope_id", "result_set", "size(content) as n").collect()
+    held = Counter()
+    for page in pages:
+        held[page.scope_id, page.result_set] += page.n
+    assert held == Counter({k: n for k, n in counts.items() if n}) and len(pages) > len(counts)
