@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creamline.operators import approx as A
+from creamline.operators import attendance as AT
 from creamline.operators import audit as AU
+from creamline.operators import churn as CH
 from creamline.operators import cohorts as C
 from creamline.operators import corrections as CO
 from creamline.operators import insights as I
@@ -39,6 +41,7 @@ from creamline.sources.store import Warehouse
 from creamline.sources.tables import SourceTables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
+CHURN_AS_OF = dt.date(2025, 5, 31)
 REBUILD_FROM = (2025, 1)
 MONTHS_FROM = (2024, 7)
 NIGHTS = [dt.date(2025, 6, day) for day in (13, 14, 15, 16)]
@@ -371,6 +374,14 @@ def farmer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.farmer_status_history(Prepared(spark, data_dir, "cohorts").table("monthly_farmer"))
 
 
+def farmer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each farmer active in the month delivers nothing in the next, for early visits."""
+    wh = Warehouse.create(spark, "churn")
+    rows = wh.stage(conformed(spark, data_dir).filter(F.col("proc_date") <= F.lit(CHURN_AS_OF)), "conformed")
+    wh.replace_partitions(S.monthly_farmer_summary(rows), "monthly_farmer")
+    return CH.churn_risk(rows, wh.read("monthly_farmer"), CHURN_AS_OF)
+
+
 # ------------------------------------------------------------------ serving
 
 def farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +389,15 @@ def farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.farmers_per_centre(p.table("monthly_farmer"))
 
 
+def distinct_farmers_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different farmers of every scope in each span of months, from the stored days of each farmer."""
+    wh = Warehouse.create(spark, "farmer-days")
+    rows = wh.stage(conformed(spark, data_dir), "conformed")
+    AT.add_days(wh, rows)
+    months = rows.select((F.year("proc_date") * 100 + F.month("proc_date")).alias("ym")).distinct().collect()
+    return AT.farmers_by_span(wh.read(AT.TABLE), sorted(r["ym"] for r in months))
+
+
 def network_farmers(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir, "network-farmers")
     return SV.network_farmers(p.table("monthly_farmer"))

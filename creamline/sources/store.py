@@ -11,6 +11,7 @@ quality_incidents      yr, mth
 period_snapshot        snapshot_date
 farmer_health          snapshot_date
 farmer_rfm             snapshot_date
+farmer_days            yr, mth
 clean_deliveries       proc_date
 quarantined_deliveries proc_date
 manifest               -- (one row per landed day)
@@ -52,6 +53,7 @@ PARTITIONS: dict[str, list[str]] = {
     "period_snapshot": ["snapshot_date"],
     "farmer_health": ["snapshot_date"],
     "farmer_rfm": ["snapshot_date"],
+    "farmer_days": ["yr", "mth"],
     "clean_deliveries": ["proc_date"],
     "quarantined_deliveries": ["proc_date"],
 }
