@@ -26,6 +26,7 @@ from creamline.operators import churn as CH
 from creamline.operators import cohorts as C
 from creamline.operators import corrections as CO
 from creamline.operators import insights as I
+from creamline.operators import outages as OU
 from creamline.operators import outsized as OS
 from creamline.operators import scope as SC
 from creamline.operators import serving as SV
@@ -35,6 +36,7 @@ from creamline.operators import targets as T
 from creamline.operators.conform import CONFORMED_COLUMNS, conform_deliveries as conform
 from creamline.plans import batch as B
 from creamline.plans import export as EX
+from creamline.plans import incremental as IN
 from creamline.plans import loading as L
 from creamline.sources import contacts as CT
 from creamline.sources.store import Warehouse
@@ -42,6 +44,7 @@ from creamline.sources.tables import SourceTables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 CHURN_AS_OF = dt.date(2025, 5, 31)
+ENTERED_SINCE = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 REBUILD_FROM = (2025, 1)
 MONTHS_FROM = (2024, 7)
 NIGHTS = [dt.date(2025, 6, day) for day in (13, 14, 15, 16)]
@@ -231,6 +234,15 @@ def rebuild_summaries_from_month(spark: SparkSession, data_dir: str) -> DataFram
     return B.rebuild_from_month(wh, REBUILD_FROM)
 
 
+def incremental_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows that change when stored summaries take in what was entered since a given day."""
+    src = SourceTables(spark, data_dir).deliveries()
+    wh = Warehouse.create(spark, "incremental-summaries")
+    wh.replace_partitions(conform(src.filter(F.col("entered_at") < F.lit(ENTERED_SINCE))), "raw")
+    B.build_summaries(wh)
+    return IN.update_summaries(wh, src, ENTERED_SINCE)
+
+
 def _history_days(rows: DataFrame, n: int, as_of: dt.date) -> list[dt.date]:
     got = (rows.filter(F.col("proc_date") <= F.lit(as_of)).select("proc_date").distinct()
            .orderBy(F.desc("proc_date")).limit(n).collect())
@@ -560,6 +572,11 @@ def milk_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.milk_type_distribution(conformed(spark, data_dir))
 
 
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which a centre collected nothing, apart from days without any data."""
+    return OU.collection_outages(conformed_once(spark, data_dir), DEFAULT_AS_OF)
+
+
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.monthly_coverage(S.daily_centre_summary(conformed_once(spark, data_dir)))
 

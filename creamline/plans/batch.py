@@ -29,8 +29,9 @@ from creamline.sources.store import Warehouse
 SUMMARY_TABLES = ["daily_centre", "monthly_centre", "monthly_farmer", "quality_incidents"]
 
 
-def _month_rows(raw: DataFrame, months: list[tuple[int, int]] | None,
-                from_ym: tuple[int, int] | None) -> DataFrame:
+def month_rows(raw: DataFrame, months: list[tuple[int, int]] | None = None,
+               from_ym: tuple[int, int] | None = None) -> DataFrame:
+    """Rows of ``months``, or of every month from ``from_ym`` on."""
     d = F.col("proc_date")
     if from_ym is not None:
         raw = raw.filter(d >= F.lit(dt.date(from_ym[0], from_ym[1], 1)))
@@ -48,7 +49,7 @@ def build_summaries(wh: Warehouse, months: list[tuple[int, int]] | None = None,
                     from_ym: tuple[int, int] | None = None) -> None:
     """Rebuild the four summaries for ``months`` (or every month from ``from_ym``,
     or all months) from the raw store, replacing those month partitions."""
-    rows = _month_rows(wh.read("raw"), months, from_ym)
+    rows = month_rows(wh.read("raw"), months, from_ym)
     stored = {(d.year, d.month) for (d,) in wh.partition_values("raw").collect()}
     replaced = set(months) if months is not None else {m for m in stored if from_ym is None or m >= tuple(from_ym)}
     write_summaries(wh, rows, [{"yr": y, "mth": m} for y, m in replaced])
