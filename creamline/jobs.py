@@ -28,6 +28,7 @@ from creamline.operators import corrections as CO
 from creamline.operators import insights as I
 from creamline.operators import outages as OU
 from creamline.operators import outsized as OS
+from creamline.operators import performance as PF
 from creamline.operators import scope as SC
 from creamline.operators import serving as SV
 from creamline.operators import snapshot as SN
@@ -445,6 +446,28 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.scorecard(p.table("monthly_centre"), p.table("monthly_farmer"), p.snapshot())
 
 
+def milk_type_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard by milk type of the company and every zone, region and plant."""
+    p = Prepared(spark, data_dir, "milk-scorecard")
+    mc = p.table("monthly_centre")
+    periods = {name: (yr, mth) for latest in SV.latest_months(mc, 1) for name, yr, mth in SV.scorecard_periods(*latest)}
+    return PF.milk_type_scorecard(p.snapshot(), mc, p.table("monthly_farmer"), periods)
+
+
+def targets_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's figures of each centre beside the targets that apply to it."""
+    p = Prepared(spark, data_dir, "targets-vs-actuals")
+    mc, resolved = p.table("monthly_centre"), T.resolve_targets(p.src.targets(), p.snapshot())
+    latest = SV.latest_months(mc, 1) or [(DEFAULT_AS_OF.year, DEFAULT_AS_OF.month)]
+    return PF.targets_vs_actuals(resolved, p.snapshot(), mc, p.table("monthly_farmer"), SV.scorecard_periods(*latest[0])[0][1:])
+
+
+def targets_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's figures beside the targets that applied at its end."""
+    p = Prepared(spark, data_dir, "targets-in-force")
+    return PF.targets_in_force(p.src.targets(), p.src.target_edits(), p.snapshot(), p.table("monthly_centre"), p.table("monthly_farmer"))
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir, "filter-options")
     return SV.filter_options(p.snapshot())

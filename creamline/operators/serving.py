@@ -321,7 +321,7 @@ def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame, scope: dict | None
                                          "hpc_productivity double, farmers_per_hpc double, fat double, "
                                          "snf double, cost_per_fat_kg double")
     y, m = cur[0]
-    periods = [("lm", *py_prev_month(y, m)), ("ly", y - 1, m)]
+    periods = scorecard_periods(y, m)
     pdf = spark.createDataFrame(
         [(p, py, pm, calendar.monthrange(py, pm)[1]) for p, py, pm in periods],
         "period string, yr int, mth int, _days int")
@@ -333,30 +333,42 @@ def scorecard(mc: DataFrame, mf: DataFrame, snap: DataFrame, scope: dict | None
         mc = mc.filter(F.col("milk_type") == milk_type)
         mf = mf.filter(F.col("milk_type") == milk_type)
     keys = snapshot_centres(snap)
-    h = mc.filter(month_filter(months)).join(keys, "hpc_plant_key").groupBy("yr", "mth").agg(
-        exact_sum("total_qty_ltr").alias("_ltr"),
-        F.count_distinct("hpc_plant_key").alias("_hpcs"),
-        F.sum(dec("avg_fat") * dec("total_qty_ltr")).alias("_fatw"),
-        F.sum(dec("avg_snf") * dec("total_qty_ltr")).alias("_snfw"),
-        exact_sum("total_net_price").alias("_net"),
-        exact_sum("total_fat_kg").alias("_fatkg"))
+    h = mc.filter(month_filter(months)).join(keys, "hpc_plant_key").groupBy("yr", "mth").agg(*centre_sums())
     f = (mf.filter(month_filter(months) & is_real_farmer()).join(keys, "hpc_plant_key")
            .groupBy("yr", "mth").agg(F.count_distinct("farmer_code").alias("_farmers")))
     j = pdf.join(h, ["yr", "mth"], "left").join(f, ["yr", "mth"], "left")
+    return j.select("period", "yr", "mth", *productivity(F.col("_days"))).orderBy("period")
+
+
+def scorecard_periods(yr: int, mth: int) -> list[tuple[str, int, int]]:
+    """Months that a scorecard compares, seen from the latest month."""
+    return [("lm", *py_prev_month(yr, mth)), ("ly", yr - 1, mth)]
+
+
+def centre_sums() -> list[Column]:
+    """What the scorecard needs of monthly centre rows."""
+    return [exact_sum("total_qty_ltr").alias("_ltr"),
+            F.count_distinct("hpc_plant_key").alias("_hpcs"),
+            F.sum(dec("avg_fat") * dec("total_qty_ltr")).alias("_fatw"),
+            F.sum(dec("avg_snf") * dec("total_qty_ltr")).alias("_snfw"),
+            exact_sum("total_net_price").alias("_net"),
+            exact_sum("total_fat_kg").alias("_fatkg")]
+
+
+def productivity(days: Column) -> list[Column]:
+    """Scorecard metrics from :func:`centre_sums` and the number of ``_farmers``; nulls stand for no rows."""
     hpcs = F.when(F.coalesce(F.col("_hpcs"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("_hpcs"))
     farmers = F.coalesce(F.col("_farmers"), F.lit(0))
     ltr_dec = F.coalesce(F.col("_ltr"), F.lit(0))
-    days = F.col("_days")
     nonzero = lambda c: F.when(c != 0, c)
-    return j.select(
-        "period", "yr", "mth",
+    return [
         F.when(farmers > 0, round_half_even(exact_ratio(ltr_dec, days * farmers), 2)).alias("farmer_productivity"),
         round_half_even(exact_ratio(ltr_dec, days * hpcs), 2).alias("hpc_productivity"),
         round_half_even(exact_ratio(farmers, hpcs), 1).alias("farmers_per_hpc"),
         nonzero(round_half_even(exact_ratio("_fatw", "_ltr"), 3)).alias("fat"),
         nonzero(round_half_even(exact_ratio("_snfw", "_ltr"), 3)).alias("snf"),
         nonzero(round_half_even(exact_ratio("_net", "_fatkg"), 2)).alias("cost_per_fat_kg"),
-    ).orderBy("period")
+    ]
 
 
 # ------------------------------------------------------------- menus & status

@@ -48,6 +48,11 @@ def seed_default_targets(targets: DataFrame) -> DataFrame:
     return targets.select(*TARGET_COLUMNS).unionByName(defaults.join(have, "metric_key", "left_anti"))
 
 
+def effective_edits(edits: DataFrame) -> DataFrame:
+    """Edits that change a target: resets, and sets with a metric and a value."""
+    return edits.filter((F.col("metric_key") != "") & (F.col("reset") | F.col("target_value").isNotNull()))
+
+
 def apply_target_edits(targets: DataFrame, edits: DataFrame) -> DataFrame:
     """Final table after applying ``edits`` in ascending edit_id.
 
@@ -57,8 +62,7 @@ def apply_target_edits(targets: DataFrame, edits: DataFrame) -> DataFrame:
     that moment, which is the original company unit until the first reset of
     the company row and '' afterwards (a re-created company row has unit '').
     """
-    e = edits.filter(F.col("metric_key").isNotNull() & (F.col("metric_key") != ""))
-    eff = e.filter(F.col("reset") | F.col("target_value").isNotNull())
+    eff = effective_edits(edits)
     by_key = Window.partitionBy(*KEY)
     eff = eff.withColumn("_last_reset", F.max(F.when(F.col("reset"), F.col("edit_id"))).over(by_key))
     per_key = eff.groupBy(*KEY).agg(
