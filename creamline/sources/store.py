@@ -28,6 +28,11 @@ are dropped by leaving them out of the next state. No file is ever deleted or
 overwritten, so a warehouse can be reopened and maintained by any later session;
 folders that no state names can be removed by the storage's own retention.
 
+Partitions written at different times may have different columns. A table has one
+schema for all of them: each write is reconciled with what stays stored, so that it
+hides no column of other partitions. Columns that a partition lacks are null there,
+types are widened where every value stays the same, and other writes are refused.
+
 The root sits under the session's checkpoint folder (``spark.checkpoint.dir``)
 unless given explicitly: on a cluster that folder is shared storage that
 survives the loss of any executor.
@@ -156,10 +161,16 @@ class Warehouse:
                 .select(*[F.col(p).cast(types.get(p, "int")).alias(p) for p in parts]))
 
     # ----------------------------------------------------------------- writes
-    def _write(self, df: DataFrame, table: str, parts: list[str]) -> tuple[T.StructType, list[str]]:
-        """Write a new version; return its schema and its folders."""
+    def _write(self, df: DataFrame, table: str, parts: list[str], beside: dict | None = None) -> tuple[T.StructType, list[str]]:
+        """Write a new version; return the table's schema and the new folders.
+
+        ``beside`` is the state of partitions that stay.
+        """
         version = f"v={uuid.uuid4().hex}"
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
+        if beside and beside["folders"]:
+            schema = reconciled(T.StructType.fromJson(beside["schema"]), schema)
+            df = align_schema(df, schema)
         if not parts:
             df.write.parquet(f"{self.path(table)}/{version}")
             return schema, [version]
@@ -178,14 +189,14 @@ class Warehouse:
         """
         parts = PARTITIONS[table]
         number, state = self._state(table)
-        schema, folders = self._write(df, table, parts)
+        schema, folders = self._write(df, table, parts, state)
         gone = {f.split("/", 1)[1] for f in folders} | {_folder(parts, spec) for spec in covers or []}
         kept = [f for f in (state or {"folders": []})["folders"] if f.split("/", 1)[1] not in gone]
         self._publish(table, number, schema, kept + folders)
 
     def append(self, df: DataFrame, table: str) -> None:
         number, state = self._state(table)
-        schema, folders = self._write(df, table, [])
+        schema, folders = self._write(df, table, [], state)
         self._publish(table, number, schema, (state or {"folders": []})["folders"] + folders)
 
     def overwrite(self, df: DataFrame, table: str) -> None:
@@ -218,11 +229,35 @@ def _folder(parts: list[str], spec: dict) -> str:
     return "/".join(f"{p}={spec[p]}" for p in parts)
 
 
+INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+
+
+def wider(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The type that holds every value of both unchanged, if there is one."""
+    if a == b:
+        return a
+    if a in INTEGERS and b in INTEGERS:
+        return max(a, b, key=INTEGERS.index)
+    exact_in_double = [*INTEGERS[:3], T.FloatType(), T.DoubleType()]
+    return T.DoubleType() if a in exact_in_double and b in exact_in_double else None
+
+
+def reconciled(stored: T.StructType, new: T.StructType) -> T.StructType:
+    """One schema for rows of both: all columns, the stored ones first."""
+    fields = {f.name: f.dataType for f in stored}
+    for f in new:
+        fields[f.name] = wider(fields.get(f.name, f.dataType), f.dataType)
+        if fields[f.name] is None:
+            raise ValueError(f"column {f.name} is stored as {stored[f.name].dataType.simpleString()}, "
+                             f"which can't be reconciled with {f.dataType.simpleString()}")
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
 def align_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` in the column order and types of ``schema``; missing columns are null.
 
-    Used when a table gains a column: older partitions read with the new
-    schema, newer rows keep their values.
+    New files then have the table's present layout. Older ones stay as they
+    are and are read with the table's schema.
     """
     cols = []
     for f in schema.fields:

@@ -63,3 +63,22 @@ def test_growth_is_rounded_and_compared_exactly(spark):
     assert set(snapshot([0.0]).columns) <= set(SNAPSHOT_COLUMNS)
     assert serving.worst_yoy_centres(snapshot([-0.3005])).first()["yoy"] == -30.1
     assert serving.region_yoy_ranking(snapshot([-0.05] * 7 + [-0.06, -0.04, -0.07, -0.03])).count() == 0
+
+
+def test_one_schema_for_partitions_written_in_different_layouts(spark, scratch):
+    wh = Warehouse.create(spark, "layouts", parent=scratch)
+    month = lambda m, columns, *values: spark.createDataFrame([(2025, m, *values)], f"yr int, mth int, {columns}")
+    read = lambda: {r.mth: r.asDict() for r in wh.read("monthly_centre").collect()}
+    wh.replace_partitions(month(1, "n int, f float", 7, 0.5), "monthly_centre")
+    wh.replace_partitions(month(2, "n long, extra string", 2**40, "x"), "monthly_centre")
+    wh.replace_partitions(month(3, "f int", 3), "monthly_centre")  # hides no column of other months
+    rows = read()
+    assert [(rows[m]["n"], rows[m]["f"], rows[m]["extra"]) for m in (1, 2, 3)] == [
+        (7, 0.5, None), (2**40, None, "x"), (None, 3.0, None)]
+    for bad in ("n string", "n double", "extra long"):  # a long is not exact as a double
+        with pytest.raises(ValueError, match="reconciled"):
+            wh.replace_partitions(month(4, bad, None), "monthly_centre")
+    assert read() == rows
+    wh.truncate("monthly_centre")
+    wh.replace_partitions(month(4, "n string", "free again"), "monthly_centre")
+    assert read()[4]["n"] == "free again"
