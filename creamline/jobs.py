@@ -34,7 +34,8 @@ from creamline.operators import serving as SV
 from creamline.operators import snapshot as SN
 from creamline.operators import summaries as S
 from creamline.operators import targets as T
-from creamline.operators.conform import CONFORMED_COLUMNS, conform_deliveries as conform
+from creamline.operators.conform import CONFORMED_COLUMNS, conform_from
+from creamline.operators.conform import conform_deliveries as conform
 from creamline.plans import batch as B
 from creamline.plans import export as EX
 from creamline.plans import incremental as IN
@@ -46,6 +47,7 @@ from creamline.sources.tables import SourceTables
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 CHURN_AS_OF = dt.date(2025, 5, 31)
 ENTERED_SINCE = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+SNAPSHOT_FROM = SN.first_day_compared(DEFAULT_AS_OF)
 REBUILD_FROM = (2025, 1)
 MONTHS_FROM = (2024, 7)
 NIGHTS = [dt.date(2025, 6, day) for day in (13, 14, 15, 16)]
@@ -62,10 +64,20 @@ def conformed_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.create(spark, "conformed").stage(conformed(spark, data_dir), "rows")
 
 
+def recent_daily(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    """The daily summary of the last ``days`` days, from deliveries of those days alone."""
+    rows = conform_from(SourceTables(spark, data_dir).deliveries(), DEFAULT_AS_OF - dt.timedelta(days=days))
+    return S.daily_centre_summary(Warehouse.create(spark, "recent").stage(rows, "rows"))
+
+
 class Prepared:
-    """A run's warehouse with the conformed rows staged and summaries on demand."""
+    """A run's warehouse with the conformed rows staged and summaries on demand.
+
+    With ``first_day`` it holds no earlier days, for reports that don't look further back.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, first_day: dt.date | None = None):
+        self.first_day = first_day
         self.spark = spark
         self.src = SourceTables(spark, data_dir)
         self.wh = Warehouse.create(spark, name)
@@ -75,7 +87,9 @@ class Prepared:
     @property
     def rows(self) -> DataFrame:
         if self._rows is None:
-            self._rows = self.wh.stage(conform(self.src.deliveries()), "conformed")
+            src = self.src.deliveries()
+            rows = conform(src) if self.first_day is None else conform_from(src, self.first_day)
+            self._rows = self.wh.stage(rows, "conformed")
         return self._rows
 
     def table(self, name: str) -> DataFrame:
@@ -314,7 +328,7 @@ def quality_incidents_three_class(spark: SparkSession, data_dir: str) -> DataFra
 def period_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the as-of day, written to the snapshot table (replacing that
     date, dropping later dates, keeping the ten latest) and read back."""
-    p = Prepared(spark, data_dir, "period-snapshot")
+    p = Prepared(spark, data_dir, "period-snapshot", SNAPSHOT_FROM)
     snap = p.snapshot(DEFAULT_AS_OF)
     L.drop_snapshots_after(p.wh, DEFAULT_AS_OF, tables=("period_snapshot",))
     L.keep_last_snapshots(p.wh, 10)
@@ -469,7 +483,7 @@ def targets_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "filter-options")
+    p = Prepared(spark, data_dir, "filter-options", SNAPSHOT_FROM)
     return SV.filter_options(p.snapshot())
 
 
@@ -513,15 +527,15 @@ def centre_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dark_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.dark_centres(Prepared(spark, data_dir, "dark-centres").snapshot())
+    return SV.dark_centres(Prepared(spark, data_dir, "dark-centres", SNAPSHOT_FROM).snapshot())
 
 
 def worst_yoy_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.worst_yoy_centres(Prepared(spark, data_dir, "worst-yoy").snapshot())
+    return SV.worst_yoy_centres(Prepared(spark, data_dir, "worst-yoy", SNAPSHOT_FROM).snapshot())
 
 
 def region_yoy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.region_yoy_ranking(Prepared(spark, data_dir, "region-ranking").snapshot())
+    return SV.region_yoy_ranking(Prepared(spark, data_dir, "region-ranking", SNAPSHOT_FROM).snapshot())
 
 
 def monthly_centre_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,20 +544,20 @@ def monthly_centre_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.network_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
+    return SV.network_trend(recent_daily(spark, data_dir, 90), DEFAULT_AS_OF, 90)
 
 
 def centre_trend_60d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.centre_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 60)
+    return SV.centre_trend(recent_daily(spark, data_dir, 60), DEFAULT_AS_OF, 60)
 
 
 def plant_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.plant_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
+    return SV.plant_trend(recent_daily(spark, data_dir, 90), DEFAULT_AS_OF, 90)
 
 
 def region_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily litres, farmer sessions and fat percentage per region, for the region drill-down."""
-    return SV.region_trend(S.daily_centre_summary(conformed_once(spark, data_dir)), DEFAULT_AS_OF, 90)
+    return SV.region_trend(recent_daily(spark, data_dir, 90), DEFAULT_AS_OF, 90)
 
 
 def farmer_lapse_watch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -631,7 +645,7 @@ def targets_for_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "resolve-targets")
+    p = Prepared(spark, data_dir, "resolve-targets", SNAPSHOT_FROM)
     return T.resolve_targets(p.src.targets(), p.snapshot())
 
 
@@ -659,7 +673,7 @@ def staff_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_visible_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir, "visible-centres")
+    p = Prepared(spark, data_dir, "visible-centres", SNAPSHOT_FROM)
     return SC.visible_centres(SC.staff_scope(p.src.staff()), p.snapshot())
 
 

@@ -7,6 +7,8 @@ transaction, typed, renamed and keyed; every other job reads these rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,3 +66,15 @@ def latest_versions(rows: DataFrame, key: str = "txn_id") -> DataFrame:
 def conform_deliveries(src: DataFrame) -> DataFrame:
     """Typed, keyed, deduplicated delivery rows in :data:`CONFORMED_COLUMNS` order."""
     return latest_versions(project_source(src)).select(*CONFORMED_COLUMNS)
+
+
+def conform_from(src: DataFrame, first: dt.date) -> DataFrame:
+    """Conformed rows of the days from ``first`` on, without comparing the versions of older history.
+
+    A version that replaces one on these days was entered after it. So rows entered before
+    the first entry of these days can't matter to them, neither as rows nor as newer versions.
+    """
+    of_days = src.filter(F.col("mcs_date") >= F.lit(first))
+    since = of_days.agg(F.min(F.unix_micros("entered_at"))).first()[0]  # null without such days, which keeps no row
+    recent = src.filter(F.col("entered_at") >= F.timestamp_micros(F.lit(since).cast("long")))
+    return conform_deliveries(recent).filter(F.col("proc_date") >= F.lit(first))

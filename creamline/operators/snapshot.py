@@ -64,12 +64,17 @@ def period_bounds(a: Column) -> dict[str, Column]:
     }
 
 
+def first_day_compared(as_of: dt.date) -> dt.date:
+    """The earliest day that a snapshot of ``as_of`` looks at."""
+    return py_add_months(py_month_start(as_of), -12)
+
+
 def period_snapshots(daily: DataFrame, days: list[dt.date]) -> DataFrame:
     """Snapshot rows for each as-of day in ``days`` (one row per day and centre)."""
     spark = daily.sparkSession
     if not days:
         return spark.createDataFrame([], snapshot_schema(daily))
-    lo = min(py_add_months(py_month_start(d), -12) for d in days)
+    lo = min(map(first_day_compared, days))
     hi = max(days)
     cols = ["proc_date", "shift", "milk_type", "hpc_plant_key", *ATTRS, "qty_ltr", "qty_kg",
             "farmer_count", "total_fat_kg", "total_net_price"]

@@ -211,3 +211,19 @@ def test_scorecard_scope_and_milk_filters(spark):
     cow = {r["period"]: r for r in scorecard(mc, mf, snap, milk_type="Cow").collect()}["lm"]
     assert north["hpc_productivity"] == 10.0 and north["fat"] == 4.0
     assert cow["hpc_productivity"] == 10.0 and cow["farmer_productivity"] == 10.0
+
+
+def test_recent_days_without_the_older_history(spark):
+    """Deliveries restated into and out of the window, late ones, and repeats; all made for the test."""
+    from creamline.operators.conform import conform_from
+    at = lambda m, d: dt.datetime(2025, m, d, 9)
+    old, new = dt.date(2025, 1, 5), dt.date(2025, 6, 5)
+    rows = [dict(txn_id=1, mcs_date=old, entered_at=at(1, 5)), dict(txn_id=1, mcs_date=new, entered_at=at(6, 7)),   # into it
+            dict(txn_id=2, mcs_date=new, entered_at=at(6, 5)), dict(txn_id=2, mcs_date=old, entered_at=at(6, 8)),   # out of it
+            dict(txn_id=3, mcs_date=old, entered_at=at(1, 5)), dict(txn_id=4, mcs_date=new, entered_at=at(2, 1)),   # entered ahead
+            dict(txn_id=5, mcs_date=new, entered_at=at(6, 6), qty_ltr=1.0), dict(txn_id=5, mcs_date=new, entered_at=at(6, 6), qty_ltr=2.0)]
+    src = deliveries(spark, rows)
+    whole = conform_deliveries(src).filter("proc_date >= '2025-06-01'").collect()
+    assert sorted(map(str, conform_from(src, dt.date(2025, 6, 1)).collect())) == sorted(map(str, whole))
+    assert {r.txn_id for r in whole} == {1, 4, 5}
+    assert conform_from(src, dt.date(2025, 7, 1)).count() == 0
