@@ -66,10 +66,11 @@ def scoped_sets(p, scopes: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
 def write_documents(p, scopes: DataFrame, as_of: dt.date) -> DataFrame:
     """Write the pages of every scope's document; return ``scope_id``, ``result_set`` and ``rows``, 0 included."""
     scopes = p.wh.stage(scopes, "scopes")
-    rows = p.wh.stage(reduce(DataFrame.unionByName, [
-        df.select("scope_id", F.lit(name).alias("result_set"),
-                  F.to_json(F.struct(*[c for c in df.columns if c != "scope_id"])).alias("row"))
-        for name, df in scoped_sets(p, scopes, as_of).items()]), "scoped-rows")
+    # each set is a job of its own: a plan of all eleven takes much of the driver's memory
+    rows = reduce(DataFrame.unionByName, [
+        p.wh.stage(df.select("scope_id", F.lit(name).alias("result_set"),
+                             F.to_json(F.struct(*[c for c in df.columns if c != "scope_id"])).alias("row")), f"scoped-{name}")
+        for name, df in scoped_sets(p, scopes, as_of).items()])
     counts = p.wh.stage(rows.groupBy("scope_id", "result_set").agg(F.count(F.lit(1)).alias("rows")), "scoped-counts")
     page = F.pmod(F.xxhash64("row"), F.expr(f"1 + rows div {PAGE_ROWS}"))
     pages = (rows.join(counts, ["scope_id", "result_set"]).groupBy("scope_id", "result_set", page.alias("page"))
