@@ -4,8 +4,11 @@ The rows of a conversation are read in order of ``turn``, line by line. A hidden
 Markov model has the speaker's role as its state. It sees the speaker marker of a
 line (``User:``, ``[assistant]`` and the like, or the ``role`` column on the first
 line of a row), its length, whether it asks, and whether it looks like a list or
-code. The probabilities are counts over all rows with a known role; the most
-likely roles come from the Viterbi algorithm. Lines of one role inside a row make
+code. Its probabilities are counts over all rows with a known role. Where roles are
+missing it also learns from the texts themselves, by expectation-maximisation: the
+model tells how likely each role is for each line, and these shares are counted for
+the next model. It starts from how conversations usually go, so that it works
+without any known role too. The most likely roles come from the Viterbi algorithm. Lines of one role inside a row make
 a turn, written as ``<|role|>``, the text without its marker, and ``<|end|>``. A
 marker that names another role than the one found is text, and stays.
 
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +56,14 @@ MARKER = re.compile(rf"\s*[*#>]{{0,4}}\s*(?:(?P<named>{'|'.join(_NAMES)})\s*\**\
                     rf"(?:\[\s*(?P<square>{_WORDS})\s*\]|\(\s*(?P<round>{_WORDS})\s*\)|<\|\s*(?P<token>{_WORDS})\s*\|>|"
                     rf"<\s*(?P<angle>{_WORDS})\s*>)\**\s*:?)\**\s*", re.IGNORECASE)
 
+#: How conversations usually go, in turns: what counts where few or no roles are known.
+USUAL = {("user", "after start"): 3.0, ("system", "after start"): 1.0, ("user", "after system"): 3.0,
+         ("assistant", "after user"): 10.0, ("user", "after assistant"): 10.0,
+         ("user", "asks True"): 2.0, ("user", "asks False"): 2.0, ("assistant", "asks True"): 0.5, ("assistant", "asks False"): 4.0}
+
+#: Times that roles are estimated and counted again where some are missing.
+ESTIMATES = 5
+
 TURNS = "conv_id long, turn long, part int, role string, rendered string"
 
 
@@ -142,16 +153,33 @@ def count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for i, line in enumerate((row["text"] or "").split("\n")):
                     for seen in observed(line, row["role"] if i == 0 else None)[0][0 if i == 0 else 1:]:
                         counts[role, seen] += 1
+            elif row["own"] == row["block"]:
+                counts["unknown", "rows"] += 1
             last = role or "unknown"
+    yield counted(counts)
+
+
+def counted(counts: Counter) -> pa.RecordBatch:
     keys = list(counts)
-    yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in keys], pa.string()), pa.array([s for _, s in keys], pa.string()),
-                                      pa.array([counts[k] for k in keys], pa.int64())], names=["role", "seen", "n"])
+    return pa.RecordBatch.from_arrays([pa.array([r for r, _ in keys], pa.string()), pa.array([s for _, s in keys], pa.string()),
+                                      pa.array([counts[k] for k in keys], pa.float64())], names=["role", "seen", "n"])
+
+
+def observed_lines(rows: list[dict]) -> list[tuple]:
+    """(row, number in the row, line, may begin a turn, observations, length of the marker, role it names) of all lines."""
+    out = []
+    for row in rows:
+        for i, line in enumerate((row["text"] or "").split("\n")):
+            seen, marker, named = observed(line, row["role"] if i == 0 else None)
+            out.append((row, i, line, i == 0 or marker > 0, seen, marker, named))
+    return out
 
 
 class RoleModel:
     """Log probabilities of observations and of role changes."""
 
-    def __init__(self, counts: dict[tuple[str, str], int]):
+    def __init__(self, counts: dict[tuple[str, str], float]):
+        counts = {k: counts.get(k, 0) + USUAL.get(k, 0) for k in counts.keys() | USUAL.keys()}
         seen = {s for _, s in counts}
         kind = lambda s: s.split()[0]
         sums = Counter()
@@ -167,6 +195,42 @@ class RoleModel:
         self.start, self.new_turn = after[0], after[1:]
         self.same_turn = np.log(np.where(np.eye(len(ROLES), dtype=bool), 0.998, 0.001))
 
+    def shares(self, lines: list[tuple[bool, tuple[str, ...]]]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """How likely each role is at each line, and each change of role at lines that may begin a turn."""
+        none = np.zeros(len(ROLES))
+        seen = np.array([sum((self.seen.get(s, none) for s in some), none) for _, some in lines])
+        seen = np.exp(seen - seen.max(axis=1, keepdims=True))
+        new, same = np.exp(self.new_turn), np.exp(self.same_turn)
+        before, after = np.empty_like(seen), np.ones_like(seen)
+        before[0] = np.exp(self.start) * seen[0]
+        for i in range(1, len(lines)):
+            before[i] = (before[i - 1] / before[i - 1].sum()) @ (new if lines[i][0] else same) * seen[i]
+        for i in range(len(lines) - 1, 0, -1):
+            back = (new if lines[i][0] else same) @ (seen[i] * after[i])
+            after[i - 1] = back / back.sum()
+        share = lambda x: x / x.sum()
+        changes = {i: share(before[i - 1][:, None] * new * (seen[i] * after[i])) for i in range(1, len(lines)) if lines[i][0]}
+        return np.array([share(x) for x in before * after]), changes
+
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The evidence of all rows, each line counted for every role by its share."""
+        counts: Counter = Counter()
+        for rows in _sequences(batches):
+            lines = observed_lines(rows)
+            shares, changes = self.shares([(new_turn, seen) for _, _, _, new_turn, seen, _, _ in lines])
+            for at, (row, _, _, _, seen, _, _) in enumerate(lines):
+                if row["own"] != row["block"]:
+                    continue
+                for role, share in zip(ROLES, shares[at].tolist()):
+                    for s in seen[1:]:
+                        counts[role, s] += share
+                    if at == 0 and row["block"] == 0:
+                        counts[role, "after start"] += share
+                for last, some in zip(ROLES, changes[at].tolist() if at in changes else []):
+                    for role, share in zip(ROLES, some):
+                        counts[role, f"after {last}"] += share
+        yield counted(counts)
+
     def roles(self, lines: list[tuple[bool, tuple[str, ...]]]) -> list[str]:
         """The most likely role of each line; lines are (may begin a turn, observations)."""
         best, back = np.zeros(len(ROLES)), []
@@ -190,20 +254,26 @@ class RoleModel:
 def canonical_turns(conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``part`` (from 0, turns inside a row), ``role`` and ``rendered`` text."""
     blocks = in_blocks(conversations)
-    counted = (blocks.mapInArrow(count_evidence, "role string, seen string, n long")
-               .groupBy("role", "seen").agg(F.sum("n").alias("n")).collect())
-    model = RoleModel({(r["role"], r["seen"]): r["n"] for r in counted})
+
+    def counts(scan: Callable) -> dict[tuple[str, str], float]:
+        parts = blocks.mapInArrow(scan, "role string, seen string, n double").groupBy("role", "seen").agg(F.sum("n").alias("n"))
+        return {(r["role"], r["seen"]): r["n"] for r in parts.collect()}
+
+    evidence = counts(count_evidence)
+    unknown = evidence.pop(("unknown", "rows"), 0)
+    model = RoleModel(evidence)
+    for _ in range(ESTIMATES if unknown else 0):
+        model = RoleModel(counts(model.count))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in TURNS.split(", ")]
         types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string()]
         out: list[tuple] = []
         for rows in _sequences(batches):
-            lines = [(row, i, line, *observed(line, row["role"] if i == 0 else None))
-                     for row in rows for i, line in enumerate((row["text"] or "").split("\n"))]
-            roles = model.roles([(i == 0 or marker > 0, seen) for _, i, _, seen, marker, _ in lines])
+            lines = observed_lines(rows)
+            roles = model.roles([(new_turn, seen) for _, _, _, new_turn, seen, _, _ in lines])
             turns: list[list] = []
-            for (row, i, line, _, marker, named), role in zip(lines, roles):
+            for (row, i, line, _, _, marker, named), role in zip(lines, roles):
                 if i == 0 or role != turns[-1][2]:
                     turns.append([row, 0 if i == 0 else turns[-1][1] + 1, role, []])
                 turns[-1][3].append(line[marker:] if named == role else line)

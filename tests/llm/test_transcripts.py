@@ -1,5 +1,7 @@
 """Roles of made-up transcripts, with markers, without, and in rows that hold several turns."""
 
+import itertools
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -32,6 +34,42 @@ def test_hidden_roles_are_recovered(spark):
     assert all(got[c, t] == role for c, t, role, _ in shown if role)
 
 
+def test_roles_are_recovered_from_text_alone(spark):
+    rng = random.Random(8)
+    rows = [(c, t + c % 2, role, text) for c, t, role, text in made_up_conversations(rng, 120)]
+    rows += [(c, 0, "system", " ".join(["be", "brief"] * 6) + ".") for c in range(1, 120, 2)]  # invented instructions
+    out = canonical_turns(spark.createDataFrame([(c, t, None, text) for c, t, _, text in rows], SCHEMA)).collect()
+    got = {(r.conv_id, r.turn): r.role for r in out}
+    assert sum(got[c, t] == role for c, t, role, _ in rows) >= 0.95 * len(rows)
+
+
+def test_most_likely_roles_equal_a_search_over_all_paths():
+    rng, roles = random.Random(2), transcripts.ROLES
+    kinds = ["marker user", "length 3", "length 6", "asks True", "asks False", "shape list"]
+    for _ in range(30):
+        model = transcripts.RoleModel({(r, s): rng.random() * 9 for r in roles
+                                       for s in [*kinds, *(f"after {x}" for x in ["start", *roles])]})
+        lines = [(rng.random() < 0.6, tuple(rng.sample(kinds, 2))) for _ in range(6)]
+
+        def score(path):
+            total = model.start[path[0]]
+            for i, (new_turn, seen) in enumerate(lines):
+                total += sum(model.seen[s][path[i]] for s in seen)
+                if i:
+                    total += (model.new_turn if new_turn else model.same_turn)[path[i - 1], path[i]]
+            return total
+
+        paths = {path: score(path) for path in itertools.product(range(3), repeat=len(lines))}
+        assert model.roles(lines) == [roles[i] for i in max(paths, key=paths.get)]
+        weight = {path: math.exp(s) for path, s in paths.items()}
+        shares, changes = model.shares(lines)
+        for i in range(len(lines)):
+            exact = [sum(w for p, w in weight.items() if p[i] == r) / sum(weight.values()) for r in range(3)]
+            assert max(abs(shares[i] - exact)) < 1e-9
+        for i, some in changes.items():
+            assert abs(some[0, 1] - sum(w for p, w in weight.items() if p[i - 1:i + 1] == (0, 1)) / sum(weight.values())) < 1e-9
+
+
 def test_transcript_in_one_row(spark):
     """Invented transcript with speaker markers in its lines."""
     text = "System: be brief\nUser: and now?\n**Assistant:** first\nsecond line\n[user] thanks"
