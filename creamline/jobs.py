@@ -25,7 +25,9 @@ from creamline.operators import audit as AU
 from creamline.operators import churn as CH
 from creamline.operators import cohorts as C
 from creamline.operators import corrections as CO
+from creamline.operators import forecast as FC
 from creamline.operators import insights as I
+from creamline.operators import movements as MV
 from creamline.operators import outages as OU
 from creamline.operators import outsized as OS
 from creamline.operators import performance as PF
@@ -46,6 +48,7 @@ from creamline.sources.tables import SourceTables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 CHURN_AS_OF = dt.date(2025, 5, 31)
+FORECAST_AS_OF = dt.date(2025, 5, 31)
 ENTERED_SINCE = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 SNAPSHOT_FROM = SN.first_day_compared(DEFAULT_AS_OF)
 REBUILD_FROM = (2025, 1)
@@ -409,6 +412,19 @@ def farmer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.churn_risk(rows, wh.read("monthly_farmer"), CHURN_AS_OF)
 
 
+def farmer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farmers who went from one centre to another, so that a move isn't taken for a loss."""
+    return MV.farmer_movements(conformed(spark, data_dir))
+
+
+def centre_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres to expect at each centre on each of the next 14 days, from deliveries up to the day of the forecast."""
+    src = SourceTables(spark, data_dir).deliveries().filter(F.col("mcs_date") <= F.lit(FORECAST_AS_OF))
+    rows = conform_from(src, FC.first_day_used(FORECAST_AS_OF))
+    litres = Warehouse.create(spark, "forecast").stage(FC.centre_litres(rows), "centre-litres")
+    return FC.volume_forecast(litres, FORECAST_AS_OF)
+
+
 # ------------------------------------------------------------------ serving
 
 def farmers_per_centre(spark: SparkSession, data_dir: str) -> DataFrame:
