@@ -12,10 +12,10 @@ without any known role too. The most likely roles come from the Viterbi algorith
 a turn, written as ``<|role|>``, the text without its marker, and ``<|end|>``. A
 marker that names another role than the one found is text, and stays.
 
-Long conversations are decoded in blocks of :data:`BLOCK` rows, each with
-:data:`CONTEXT` rows of its neighbours on both sides, so no conversation has
-to fit in one task. A role depends on lines further away only if all those between
-them carry no evidence.
+Long conversations are read in blocks of :data:`BLOCK` rows, so none has to fit in one
+task. A first pass sums each block up by how likely it leads from each role to each
+other. These small tables are put together along the conversation, which tells every
+block what its two ends have to fit. The roles are then those of the whole conversation.
 
 Null texts count as empty and give an empty turn. Rows without a turn number come
 first, rows with the same number in order of role and text. A row with a null
@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 from creamline.llm.storage import stored
 
 BLOCK = 4096
-CONTEXT = 64
 
 ROLES = ["system", "user", "assistant"]
 
@@ -64,6 +63,8 @@ USUAL = {("user", "after start"): 3.0, ("system", "after start"): 1.0, ("user",
 #: Times that roles are estimated and counted again where some are missing.
 ESTIMATES = 5
 
+EDGES = "conv_id long, block long, before array<double>, after array<double>"
+
 TURNS = "conv_id long, turn long, part int, role string, rendered string"
 
 
@@ -100,32 +101,42 @@ def numbered(rows: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shift = parts.select("conv_id", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("begin")).alias("shift"))
     last = F.col("end") + F.col("shift") - 1
-    return (placed.join(F.broadcast(shift), ["conv_id", "part"])
+    return (placed.join(shift, ["conv_id", "part"])
             .select(*order, (last - F.col("copies") + 1).alias("first"), last.alias("last")))
 
 
-def in_blocks(conversations: DataFrame) -> DataFrame:
-    """Rows sorted by block, with the block they belong to (``own``); those near its edge are in the next block too, as context."""
+def in_blocks(conversations: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Rows with their place ``at`` and their ``block``, and the conversations of several blocks, if any.
+
+    The last row of a block is in the next one too, without being its ``own``.
+    """
     rows = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                                 "role", "text")
     zero = F.lit(0).cast("long")
-    alone = rows.where("conv_id is null").select("*", zero.alias("own"), zero.alias("block"))
-    whole = rows.where("conv_id is not null")
-    long = stored(whole.groupBy("conv_id").count().where(F.col("count") > BLOCK).select("conv_id"), "long-conversations")
+    long = stored(rows.where("conv_id is not null").groupBy("conv_id").count().where(F.col("count") > BLOCK).select("conv_id"),
+                  "long-conversations")
+    whole = lambda some: some.select("*", F.lit(True).alias("own"), zero.alias("block"), zero.alias("at"))
     if long.isEmpty():
-        placed = whole.select("*", zero.alias("own"), zero.alias("block"), zero.alias("at"))
-        placed = placed.repartition("conv_id", "block")
+        return whole(rows), None
+    pieces = numbered(rows.join(long, "conv_id", "left_semi")).withColumn(
+        "block", F.explode(F.sequence(F.floor(F.col("first") / BLOCK), F.floor((F.col("last") + 1) / BLOCK))))
+    begin = F.greatest(F.col("first"), F.col("block") * BLOCK - 1)
+    end = F.least(F.col("last"), (F.col("block") + 1) * BLOCK - 1)
+    pieces = pieces.withColumn("at", F.explode(F.sequence(begin, end))).select(
+        "conv_id", "turn", "role", "text", (F.col("at") >= F.col("block") * BLOCK).alias("own"), "block", "at")
+    return whole(rows.join(long, "conv_id", "left_anti")).unionByName(pieces), long
+
+
+def in_order(blocks: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """The rows of each block one after the other, with what ``edges`` tells of the rest of its conversation."""
+    if edges is None:
+        none = F.lit(None).cast("array<double>")
+        blocks = blocks.select("*", none.alias("before"), none.alias("after"))
     else:
-        block = F.explode(F.sequence(F.greatest(zero, F.floor((F.col("first") - CONTEXT) / BLOCK)),
-                                     F.floor((F.col("last") + CONTEXT) / BLOCK)))
-        pieces = numbered(whole.join(F.broadcast(long), "conv_id", "left_semi")).select("*", block.alias("block"))
-        short = whole.join(F.broadcast(long), "conv_id", "left_anti")
-        begin = F.greatest(F.col("first"), F.col("block") * BLOCK - CONTEXT)
-        end = F.least(F.col("last"), (F.col("block") + 1) * BLOCK + CONTEXT - 1)
-        placed = (short.select("*", zero.alias("first"), zero.alias("last"), zero.alias("block")).unionByName(pieces)
-                  .repartition("conv_id", "block").withColumn("at", F.explode(F.sequence(begin, end)))
-                  .select("conv_id", "turn", "role", "text", F.floor(F.col("at") / BLOCK).alias("own"), "block", "at"))
-    return alone.unionByName(placed.sortWithinPartitions("conv_id", "block", "at", "turn", "role", "text").drop("at"))
+        blocks = blocks.join(edges, ["conv_id", "block"], "left")
+    together = blocks.where("conv_id is not null").repartition("conv_id", "block")
+    return blocks.where("conv_id is null").unionByName(
+        together.sortWithinPartitions("conv_id", "block", "at", "turn", "role", "text"))
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -148,12 +159,12 @@ def count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         last = "start"
         for row in rows:
             role = ROLE_OF.get((row["role"] or "").strip().lower())
-            if role and row["own"] == row["block"]:
+            if role and row["own"]:
                 counts[role, f"after {last}"] += 1
                 for i, line in enumerate((row["text"] or "").split("\n")):
                     for seen in observed(line, row["role"] if i == 0 else None)[0][0 if i == 0 else 1:]:
                         counts[role, seen] += 1
-            elif row["own"] == row["block"]:
+            elif row["own"]:
                 counts["unknown", "rows"] += 1
             last = role or "unknown"
     yield counted(counts)
@@ -166,10 +177,10 @@ def counted(counts: Counter) -> pa.RecordBatch:
 
 
 def observed_lines(rows: list[dict]) -> list[tuple]:
-    """(row, number in the row, line, may begin a turn, observations, length of the marker, role it names) of all lines."""
+    """(row, number in the row, line, may begin a turn, observations, length of the marker, role it names) of a block's own lines."""
     out = []
     for row in rows:
-        for i, line in enumerate((row["text"] or "").split("\n")):
+        for i, line in enumerate((row["text"] or "").split("\n") if row["own"] else []):
             seen, marker, named = observed(line, row["role"] if i == 0 else None)
             out.append((row, i, line, i == 0 or marker > 0, seen, marker, named))
     return out
@@ -195,55 +206,91 @@ class RoleModel:
         self.start, self.new_turn = after[0], after[1:]
         self.same_turn = np.log(np.where(np.eye(len(ROLES), dtype=bool), 0.998, 0.001))
 
-    def shares(self, lines: list[tuple[bool, tuple[str, ...]]]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-        """How likely each role is at each line, and each change of role at lines that may begin a turn."""
+    def evidence(self, lines: list[tuple[bool, tuple[str, ...]]]) -> np.ndarray:
+        """Log probability of what is seen of each line under each role."""
         none = np.zeros(len(ROLES))
-        seen = np.array([sum((self.seen.get(s, none) for s in some), none) for _, some in lines])
+        return np.array([sum((self.seen.get(s, none) for s in some), none) for _, some in lines])
+
+    def passage(self, lines: list[tuple[bool, tuple[str, ...]]], join: np.ufunc, first: bool) -> np.ndarray:
+        """Log weight of the paths from each role before a block to each role at its end.
+
+        ``join`` takes several paths together: ``np.maximum`` for the best one,
+        ``np.logaddexp`` for all. At the ``first`` block of a conversation nothing was before.
+        """
+        seen = self.evidence(lines)
+        total = (np.tile(self.start, (len(ROLES), 1)) if first else self.new_turn) + seen[0]
+        for (new_turn, _), here in zip(lines[1:], seen[1:]):
+            total = join.reduce(total[:, :, None] + (self.new_turn if new_turn else self.same_turn), axis=1) + here
+        return total
+
+    def passages(self, join: np.ufunc) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Task function: one row with the :meth:`passage` of each block."""
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _sequences(batches):
+                lines = [(new_turn, seen) for _, _, _, new_turn, seen, _, _ in observed_lines(rows)]
+                if lines:
+                    block = rows[0]["block"]
+                    yield pa.RecordBatch.from_pylist([{"conv_id": rows[0]["conv_id"], "block": block,
+                                                       "passage": self.passage(lines, join, block == 0).ravel().tolist()}])
+        return scan
+
+    def shares(self, lines: list[tuple[bool, tuple[str, ...]]], earlier: list[float] | None = None,
+               later: list[float] | None = None) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """How likely each role is at each line, and each change of role at lines that may begin a turn.
+
+        ``earlier`` and ``later``: log weights of the roles just before the lines and at
+        their end by the rest of the conversation.
+        """
+        share = lambda x: x / x.sum()
+        weights = lambda logs: share(np.exp(np.array(logs) - max(logs)))
+        seen = self.evidence(lines)
         seen = np.exp(seen - seen.max(axis=1, keepdims=True))
         new, same = np.exp(self.new_turn), np.exp(self.same_turn)
         before, after = np.empty_like(seen), np.ones_like(seen)
-        before[0] = np.exp(self.start) * seen[0]
+        before[0] = (np.exp(self.start) if earlier is None else weights(earlier) @ new) * seen[0]
+        if later is not None:
+            after[-1] = weights(later)
         for i in range(1, len(lines)):
-            before[i] = (before[i - 1] / before[i - 1].sum()) @ (new if lines[i][0] else same) * seen[i]
+            before[i] = share(before[i - 1]) @ (new if lines[i][0] else same) * seen[i]
         for i in range(len(lines) - 1, 0, -1):
-            back = (new if lines[i][0] else same) @ (seen[i] * after[i])
-            after[i - 1] = back / back.sum()
-        share = lambda x: x / x.sum()
+            after[i - 1] = share((new if lines[i][0] else same) @ (seen[i] * after[i]))
         changes = {i: share(before[i - 1][:, None] * new * (seen[i] * after[i])) for i in range(1, len(lines)) if lines[i][0]}
+        if earlier is not None:
+            changes[0] = share(weights(earlier)[:, None] * new * (seen[0] * after[0]))
         return np.array([share(x) for x in before * after]), changes
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The evidence of all rows, each line counted for every role by its share."""
         counts: Counter = Counter()
         for rows in _sequences(batches):
-            lines = observed_lines(rows)
-            shares, changes = self.shares([(new_turn, seen) for _, _, _, new_turn, seen, _, _ in lines])
-            for at, (row, _, _, _, seen, _, _) in enumerate(lines):
-                if row["own"] != row["block"]:
-                    continue
+            lines = [(new_turn, seen) for _, _, _, new_turn, seen, _, _ in observed_lines(rows)]
+            if not lines:
+                continue
+            shares, changes = self.shares(lines, rows[0]["before"], rows[0]["after"])
+            for at, (_, seen) in enumerate(lines):
                 for role, share in zip(ROLES, shares[at].tolist()):
                     for s in seen[1:]:
                         counts[role, s] += share
-                    if at == 0 and row["block"] == 0:
+                    if at == 0 and rows[0]["before"] is None:
                         counts[role, "after start"] += share
                 for last, some in zip(ROLES, changes[at].tolist() if at in changes else []):
                     for role, share in zip(ROLES, some):
                         counts[role, f"after {last}"] += share
         yield counted(counts)
 
-    def roles(self, lines: list[tuple[bool, tuple[str, ...]]]) -> list[str]:
-        """The most likely role of each line; lines are (may begin a turn, observations)."""
-        best, back = np.zeros(len(ROLES)), []
-        for i, (new_turn, seen) in enumerate(lines):
-            if i == 0:
-                best = self.start.copy()
-            else:
-                paths = best[:, None] + (self.new_turn if new_turn else self.same_turn)
-                back.append(paths.argmax(axis=0))
-                best = paths.max(axis=0)
-            for s in seen:
-                best = best + self.seen.get(s, 0.0)
-        state = int(best.argmax())
+    def roles(self, lines: list[tuple[bool, tuple[str, ...]]], earlier: list[float] | None = None,
+              later: list[float] | None = None) -> list[str]:
+        """The most likely role of each line; lines are (may begin a turn, observations).
+
+        ``earlier`` and ``later``: log weights of the best paths before and after the lines.
+        """
+        seen, back = self.evidence(lines), []
+        best = (self.start if earlier is None else (np.array(earlier)[:, None] + self.new_turn).max(axis=0)) + seen[0]
+        for (new_turn, _), here in zip(lines[1:], seen[1:]):
+            paths = best[:, None] + (self.new_turn if new_turn else self.same_turn)
+            back.append(paths.argmax(axis=0))
+            best = paths.max(axis=0) + here
+        state = int((best if later is None else best + later).argmax())
         path = [state]
         for step in reversed(back):
             state = int(step[state])
@@ -251,19 +298,61 @@ class RoleModel:
         return [ROLES[s] for s in reversed(path)]
 
 
+def joined_blocks(join: np.ufunc) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function: what the earlier and the later blocks of a conversation say about the ends of each block.
+
+    The passages of a conversation come together and in order, one small row for each block.
+    """
+    even = lambda logs: logs - logs.max()
+
+    def edges(conv_id: int, tables: list[np.ndarray]) -> pa.RecordBatch:
+        before, after = [None], [np.zeros(len(ROLES))]
+        for table in tables[:-1]:
+            last = before[-1]
+            before.append(even(table[0] if last is None else join.reduce(last[:, None] + table, axis=0)))
+        for table in reversed(tables[1:]):
+            after.append(even(join.reduce(table + after[-1], axis=1)))
+        lists = lambda values: pa.array([None if v is None else v.tolist() for v in values], pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([pa.array([conv_id] * len(tables), pa.int64()), pa.array(range(len(tables)), pa.int64()),
+                                           lists(before), lists(reversed(after))], names=["conv_id", "block", "before", "after"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conv_id, tables = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if tables and row["conv_id"] != conv_id:
+                    yield edges(conv_id, tables)
+                    tables = []
+                conv_id = row["conv_id"]
+                tables.append(np.array(row["passage"]).reshape(len(ROLES), -1))
+        if tables:
+            yield edges(conv_id, tables)
+
+    return scan
+
+
 def canonical_turns(conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``part`` (from 0, turns inside a row), ``role`` and ``rendered`` text."""
-    blocks = in_blocks(conversations)
-
-    def counts(scan: Callable) -> dict[tuple[str, str], float]:
-        parts = blocks.mapInArrow(scan, "role string, seen string, n double").groupBy("role", "seen").agg(F.sum("n").alias("n"))
+    blocks, long = in_blocks(conversations)
+
+    def read_with(model: RoleModel, join: np.ufunc) -> DataFrame:
+        """The blocks in order, and what the model makes of the rest of their conversations."""
+        if long is None:
+            return in_order(blocks)
+        passages = in_order(blocks.join(long, "conv_id", "left_semi")).mapInArrow(
+            model.passages(join), "conv_id long, block long, passage array<double>")
+        edges = passages.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(joined_blocks(join), EDGES)
+        return in_order(blocks, stored(edges, "block-edges"))
+
+    def counts(rows: DataFrame, scan: Callable) -> dict[tuple[str, str], float]:
+        parts = rows.mapInArrow(scan, "role string, seen string, n double").groupBy("role", "seen").agg(F.sum("n").alias("n"))
         return {(r["role"], r["seen"]): r["n"] for r in parts.collect()}
 
-    evidence = counts(count_evidence)
+    evidence = counts(in_order(blocks), count_evidence)
     unknown = evidence.pop(("unknown", "rows"), 0)
     model = RoleModel(evidence)
     for _ in range(ESTIMATES if unknown else 0):
-        model = RoleModel(counts(model.count))
+        model = RoleModel(counts(read_with(model, np.logaddexp), model.count))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in TURNS.split(", ")]
@@ -271,18 +360,20 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
         out: list[tuple] = []
         for rows in _sequences(batches):
             lines = observed_lines(rows)
-            roles = model.roles([(new_turn, seen) for _, _, _, new_turn, seen, _, _ in lines])
+            if not lines:
+                continue
+            roles = model.roles([(new_turn, seen) for _, _, _, new_turn, seen, _, _ in lines], rows[0]["before"], rows[0]["after"])
             turns: list[list] = []
             for (row, i, line, _, _, marker, named), role in zip(lines, roles):
                 if i == 0 or role != turns[-1][2]:
                     turns.append([row, 0 if i == 0 else turns[-1][1] + 1, role, []])
                 turns[-1][3].append(line[marker:] if named == role else line)
             out += [(row["conv_id"], row["turn"], part, role, f"<|{role}|>\n" + "\n".join(text).strip() + "\n<|end|>\n")
-                    for row, part, role, text in turns if row["own"] == row["block"]]
+                    for row, part, role, text in turns]
             if len(out) >= 5000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
                 out = []
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    return blocks.mapInArrow(render, TURNS)
+    return read_with(model, np.maximum).mapInArrow(render, TURNS)

@@ -102,28 +102,29 @@ def test_marker_tells_the_role_it_names():
 
 
 def test_blocks_give_the_same_turns(spark, monkeypatch):
+    """Invented long conversations, some of them without any evidence over many blocks."""
     rows = [(1, t, role if t % 3 else None, text) for t, (_, _, role, text)
             in enumerate(r for _ in range(9) for r in made_up_conversations(random.Random(5), 5) if r[1] < 2)]
+    rows += [(2, t, None, "") for t in range(40)] + [(2, 40, "user", "so?")] + [(3, t, None, "la " * (t % 5)) for t in range(35)]
     docs = spark.createDataFrame(rows, SCHEMA)
     whole = sorted(tuple(r) for r in canonical_turns(docs).collect())
-    monkeypatch.setattr(transcripts, "BLOCK", 10)
-    monkeypatch.setattr(transcripts, "CONTEXT", 5)
-    assert sorted(tuple(r) for r in canonical_turns(docs).collect()) == whole
+    for block in (10, 1):
+        monkeypatch.setattr(transcripts, "BLOCK", block)
+        assert sorted(tuple(r) for r in canonical_turns(docs).collect()) == whole
 
 
 def test_blocks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     """Invented conversations with one turn number, without any, and with many equal rows."""
     monkeypatch.setattr(transcripts, "BLOCK", 10)
-    monkeypatch.setattr(transcripts, "CONTEXT", 3)
     rows = [(1, 5, "user", f"text {i}") for i in range(45)] + [(2, None, None, "same")] * 38 + [(3, 1, "user", "short")] * 4
     rows += [(None, 1, "user", "alone")] * 30
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    blocks = transcripts.in_blocks(docs)
+    blocks = transcripts.in_blocks(docs)[0]
     sizes = blocks.where("conv_id is not null").groupBy("conv_id", "block").count().collect()
-    assert max(r["count"] for r in sizes) == 16
-    own = blocks.where("own = block").groupBy("conv_id", "own").count().collect()
-    assert sorted((r.conv_id, r.own, r["count"]) for r in own if r.conv_id) == [
+    assert max(r["count"] for r in sizes) == 11
+    own = blocks.where("own").groupBy("conv_id", "block").count().collect()
+    assert sorted((r.conv_id, r.block, r["count"]) for r in own if r.conv_id) == [
         *((1, i, 10) for i in range(4)), (1, 4, 5), *((2, i, 10) for i in range(3)), (2, 3, 8), (3, 0, 4)]
-    lone = transcripts._sequences(blocks.where("conv_id is null").toArrow().to_batches())
+    lone = transcripts._sequences(transcripts.in_order(blocks).where("conv_id is null").toArrow().to_batches())
     assert [len(x) for x in lone] == [1] * 30
     assert canonical_turns(docs).count() == len(rows)
