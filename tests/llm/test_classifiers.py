@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from creamline.llm.language_id import languages
-from creamline.llm.quality import scored
+from creamline.llm.quality import FIGURES, WORDING, estimated_prior, scored
 
 #: Made-up syllables that stand for languages.
 SYLLABLES = {"aa": ["ka", "ro", "mi", "çe"], "bb": ["sch", "ung", "ü", "ber"], "cc": ["ты", "но", "ка", "ле"]}
@@ -60,3 +61,28 @@ def test_quality_without_labels_or_texts(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {tuple(r) for r in scored(docs, labels, F.lit(True)).collect()} == {(1, 0.5), (2, 0.5)}
     assert scored(docs.limit(0), labels, F.lit(True)).collect() == []
+
+
+def test_quality_by_wording_alone(spark):
+    """Invented texts of equal shape; the poor ones use other words, and the judged ones are no fair sample."""
+    rng = random.Random(7)
+    syllables = ["ka", "ro", "mi", "te", "lu", "so"]
+    vocabulary = sorted({"".join(rng.choice(syllables) for _ in range(3)) for _ in range(160)})
+    usual, poor = vocabulary[::2], vocabulary[1::2]
+    text = lambda good: " ".join(rng.choice(usual if good or rng.random() < 0.6 else poor) for _ in range(rng.randint(30, 80)))
+    rows = [(i, text(i % 4 > 0)) for i in range(2400)]
+    labels = [(i, int(i % 4 > 0)) for i in range(2400) if i % 4 < 2]  # half of them are good, three in four of all
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = scored(docs, spark.createDataFrame(labels, "doc_id long, quality int"), F.col("doc_id") % 3 != 0).collect()
+    held = [r for r in out if r.doc_id % 3 == 0]
+    assert sum((r.score >= 0.5) == (r.doc_id % 4 > 0) for r in held) >= 0.95 * len(held)
+
+
+def test_share_of_good_texts_is_estimated_from_unlabelled_ones():
+    rng = np.random.default_rng(5)
+    figures = lambda n, level: np.clip(rng.normal(level, 0.05, (n, len(FIGURES + WORDING))), 0, 1)
+    for share in (0.2, 0.5, 0.9):
+        good = int(4000 * share)
+        values = np.concatenate([figures(2000, 0.5), figures(good, 0.5), figures(4000 - good, 0.3)])
+        order, positive = rng.permutation(6000), np.arange(6000) < 2000
+        assert abs(estimated_prior(values[order], positive[order], ~positive[order]) - share) <= 0.05
