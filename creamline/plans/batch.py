@@ -60,7 +60,7 @@ def write_summaries(wh: Warehouse, rows: DataFrame, covers: list[dict] | None =
     wh.replace_partitions(with_month(daily_centre_summary(rows)), "daily_centre", covers)
     wh.replace_partitions(monthly_centre_summary(rows), "monthly_centre", covers)
     wh.replace_partitions(monthly_farmer_summary(rows), "monthly_farmer", covers)
-    wh.replace_partitions(with_month(quality_incidents(rows)), "quality_incidents", covers)
+    wh.replace_partitions(with_month(quality_incidents(rows)), "quality_incidents", covers, gather=False)
 
 
 def summary_month_counts(wh: Warehouse, from_ym: tuple[int, int]) -> DataFrame:

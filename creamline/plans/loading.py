@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creamline.functions.dates import py_add_months
-from creamline.operators.conform import conform_deliveries
+from creamline.operators.conform import conform_deliveries, entered_since_first
 from creamline.sources.schemas import LANDED_DAYS
 from creamline.sources.store import Warehouse
 
@@ -83,14 +83,13 @@ def missing_source_dates(src: DataFrame, landed: DataFrame, as_of: dt.date,
 def rows_to_land(src: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:
     """Conformed rows of the missing days (a day with none lands nothing).
 
-    Only transactions with a version on a missing day can land there, so the
-    versions of no others are compared. Day lists are bounded by the calendar
-    (at most ~460 days in the look-back), so they are broadcast.
+    Only versions entered since the first row of a missing day are compared. Day
+    lists are bounded by the calendar (at most ~460 days in the look-back), so
+    they are broadcast.
     """
     missing = F.broadcast(missing_source_dates(src, landed, as_of))
-    seen = src.join(missing, F.col("mcs_date") == F.col("proc_date"), "left_semi").select("txn_id")
-    versions = src.join(seen, "txn_id", "left_semi")
-    return conform_deliveries(versions).join(missing, "proc_date", "left_semi")
+    of_days = src.join(missing, F.col("mcs_date") == F.col("proc_date"), "left_semi")
+    return conform_deliveries(entered_since_first(src, of_days)).join(missing, "proc_date", "left_semi")
 
 
 def months_to_rebuild(src: DataFrame, landed: DataFrame, as_of: dt.date) -> DataFrame:
@@ -111,9 +110,8 @@ def land_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     stopped before it has summarised them leaves that to the next.
     Returns (proc_date, rows) of the landed days.
     """
-    staged = wh.stage(rows, "landing")
-    wh.replace_partitions(staged, "raw")
-    per_day = staged.groupBy("proc_date").agg(F.count(F.lit(1)).alias("rows"))
+    written = wh.replace_partitions(rows, "raw")
+    per_day = written.groupBy("proc_date").agg(F.count(F.lit(1)).alias("rows"))
     per_day = wh.stage(per_day, "landed-counts")
     manifest = per_day.select(
         "proc_date", F.concat(F.lit("proc_date="), F.col("proc_date").cast("string")).alias("file_name"),

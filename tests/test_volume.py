@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from creamline.operators import conform as C
 from creamline.operators import summaries as S
+from creamline.plans import batch, incremental
+from creamline.plans import loading as L
+from creamline.sources.store import Warehouse
 from helpers import deliveries
 
 
@@ -43,3 +46,27 @@ def test_only_restated_deliveries_move(spark):
 def test_summaries_do_not_shuffle_their_totals_again_for_a_join(spark, summary, shuffles):
     plan = summary(C.project_source(source(spark)))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_landed_days_are_counted_from_what_was_written(spark, scratch, monkeypatch):
+    wh = Warehouse.create(spark, "landing", parent=scratch)
+    monkeypatch.setattr(wh, "stage", lambda df, name, stage=wh.stage: stage(df, name) if name != "landing" else pytest.fail())
+    wh.replace_partitions(C.conform_deliveries(deliveries(spark, [dict(mcs_date=dt.date(2025, 5, 1))])), "raw")
+    landed = L.land_rows(wh, C.conform_deliveries(source(spark)))
+    assert {r.proc_date.day: r.rows for r in landed.collect()} == {d: 20 + (d == 6) - (d == 1) for d in range(1, 11)}
+    assert wh.read("raw").count() == 201
+
+
+def test_update_does_not_join_whole_deliveries_with_every_new_one(spark, scratch, monkeypatch):
+    """Of the stored rows only those that are replaced meet the new ones."""
+    wh = Warehouse.create(spark, "update", parent=scratch)
+    staged = {}
+    monkeypatch.setattr(wh, "stage", lambda df, name, stage=wh.stage: staged.setdefault(name, stage(df, name)))
+    since = dt.datetime(2025, 6, 20, 2)
+    wh.replace_partitions(C.conform_deliveries(source(spark).filter(F.col("entered_at") < F.lit(since))), "raw")
+    batch.build_summaries(wh)
+    late = dict(txn_id=900, entered_at=dt.datetime(2025, 6, 21))  # replaces none
+    incremental.update_summaries(wh, source(spark).unionByName(deliveries(spark, [late])), since)
+    assert staged["new-versions"].count() == 21
+    assert sorted(r.txn_id for r in staged["replaced"].collect()) == list(range(0, 200, 10))
+    assert wh.read("raw").count() == 201
