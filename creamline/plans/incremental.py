@@ -43,15 +43,17 @@ def update_summaries(wh: Warehouse, src: DataFrame, since: dt.datetime) -> DataF
     are replaced last of all, so a run that stops can be repeated; after a whole run a
     repetition changes nothing.
     """
-    touched = src.filter(F.col("entered_at") >= F.lit(since)).select("txn_id").distinct()
-    new = wh.stage(conform_deliveries(src.join(touched, "txn_id", "left_semi")), "new-versions")
+    new = wh.stage(conform_deliveries(src.filter(F.col("entered_at") >= F.lit(since))), "new-versions")
     raw = wh.read("raw").select(*CONFORMED_COLUMNS)
-    old = wh.stage(raw.join(new.select("txn_id"), "txn_id", "left_semi"), "old-versions")
+    # most new deliveries replace none, so whole rows are joined with the few stored transactions that they do replace
+    replaced = wh.stage(raw.select("txn_id").join(new.select("txn_id"), "txn_id", "left_semi"), "replaced")
+    old = wh.stage(raw.join(replaced, "txn_id", "left_semi"), "old-versions")
+    current = raw.join(replaced, "txn_id", "left_anti").unionByName(new)
     content = [c for c in CONFORMED_COLUMNS if c != "entered_at"]
     changed = wh.stage(S.with_month(old.unionByName(new).groupBy(*content).agg(F.count(F.lit(1)).alias("sides"))
                                     .filter("sides = 1")), "changed-deliveries")
     months = [(r["yr"], r["mth"]) for r in changed.select("yr", "mth").distinct().collect()]
-    rows = S.with_month(month_rows(raw.join(new.select("txn_id"), "txn_id", "left_anti").unionByName(new), months))
+    rows = S.with_month(month_rows(current, months))
     covers = [{"yr": y, "mth": m} for y, m in months]
     changes = None
     for table, (keys, summary) in SUMMARIES.items():
@@ -64,7 +66,6 @@ def update_summaries(wh: Warehouse, src: DataFrame, since: dt.datetime) -> DataF
             kept = of_groups(stored, groups, keys, "left_anti")
             wh.replace_partitions(kept.unionByName(fresh.select(kept.columns)), table, covers)
     days = [r["proc_date"] for r in old.select("proc_date").union(new.select("proc_date")).distinct().collect()]
-    current = raw.join(new.select("txn_id"), "txn_id", "left_anti").unionByName(new)
     wh.replace_partitions(current.filter(F.col("proc_date").isin(days)), "raw", [{"proc_date": d} for d in days])
     return changes
 
