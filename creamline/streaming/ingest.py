@@ -43,11 +43,11 @@ def delivery_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge one batch of source rows into the raw store; return the touched days."""
-    fresh = wh.stage(latest_versions(project_source(batch)).select(*CONFORMED_COLUMNS),
-                     f"batch-{batch_id}")
+    newest = latest_versions(project_source(batch)).select(*CONFORMED_COLUMNS)
     if not wh.exists("raw"):
-        wh.replace_partitions(fresh, "raw")
-        return wh.stage(fresh.select("proc_date").distinct(), f"days-{batch_id}")
+        written = wh.replace_partitions(newest, "raw")
+        return wh.stage(written.select("proc_date").distinct(), f"days-{batch_id}")
+    fresh = wh.stage(newest, f"batch-{batch_id}")
     store = wh.read("raw").select(*CONFORMED_COLUMNS)
     keys = fresh.select("txn_id")
     old = store.join(keys, "txn_id", "left_semi")
@@ -60,11 +60,11 @@ def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     return days
 
 
-def refresh_live_days(wh: Warehouse, days: DataFrame, batch_id: int) -> None:
+def refresh_live_days(wh: Warehouse, days: DataFrame) -> None:
     """Recompute the daily centre cells of ``days`` from the raw store."""
     rows = wh.read("raw").join(F.broadcast(days), "proc_date", "left_semi")
-    cells = wh.stage(daily_centre_summary(rows), f"cells-{batch_id}")
-    wh.replace_partitions(cells, "daily_centre_live", [{"proc_date": r["proc_date"]} for r in days.collect()])
+    wh.replace_partitions(daily_centre_summary(rows), "daily_centre_live",
+                          [{"proc_date": r["proc_date"]} for r in days.collect()])
 
 
 def run_ingest(spark: SparkSession, wh: Warehouse, source_path: str, keep_daily: bool = False,
@@ -77,7 +77,7 @@ def run_ingest(spark: SparkSession, wh: Warehouse, source_path: str, keep_daily:
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = merge_batch(wh, batch, batch_id)
         if keep_daily:
-            refresh_live_days(wh, days, batch_id)
+            refresh_live_days(wh, days)
 
     q = (delivery_stream(spark, source_path, files_per_batch).writeStream
          .foreachBatch(handle)
