@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creamline.functions.numeric import SCALE, scaled
@@ -25,14 +25,22 @@ def usual_volumes(rows: DataFrame) -> DataFrame:
     return ranked.groupBy("farmer_code").agg(F.sum(middle).alias("middle"), F.max("volume").alias("largest"))
 
 
-def with_usual_volume(rows: DataFrame, factor: int = 10) -> DataFrame:
+def above_usual(volume: Column, factor: int) -> Column:
+    return 2 * volume > factor * F.col("middle")
+
+
+def farmers_to_check(rows: DataFrame, factor: int = 10) -> DataFrame:
+    """Farmers with a delivery of more than ``factor`` times the median of their volumes, and that median."""
+    return usual_volumes(rows).filter(above_usual(F.col("largest"), factor)).select(
+        "farmer_code", "middle", (F.col("middle") / (2 * 10 ** SCALE)).alias("median_ltr"))
+
+
+def with_usual_volume(rows: DataFrame, factor: int = 10, farmers: DataFrame | None = None) -> DataFrame:
     """Conformed rows with ``outsized``: more than ``factor`` times the median of the farmer's volumes.
 
-    ``median_ltr`` is given for farmers with such a delivery. Only those few meet the
-    rows; all others pass, and so do rows without a farmer or a volume.
+    ``farmers`` can give the result of :func:`farmers_to_check`, if it is stored. Only those few,
+    with their ``median_ltr``, meet the rows; all others pass, and so do rows without a farmer or a volume.
     """
-    above = lambda volume: 2 * volume > factor * F.col("middle")
-    suspects = usual_volumes(rows).filter(above(F.col("largest"))).select(
-        "farmer_code", "middle", (F.col("middle") / (2 * 10 ** SCALE)).alias("median_ltr"))
-    return (rows.join(suspects, "farmer_code", "left")
-            .withColumn("outsized", F.coalesce(above(scaled("qty_ltr")), F.lit(False))).drop("middle"))
+    farmers = farmers_to_check(rows, factor) if farmers is None else farmers
+    return (rows.join(farmers, "farmer_code", "left")
+            .withColumn("outsized", F.coalesce(above_usual(scaled("qty_ltr"), factor), F.lit(False))).drop("middle"))
