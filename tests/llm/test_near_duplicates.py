@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from creamline.llm import components as C
 from creamline.llm.components import components
 from creamline.llm.near_duplicates import near_duplicates
 
@@ -60,3 +61,17 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.a: r.b for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {101: 100}
+
+
+def test_no_query_of_the_components_holds_more_than_one_step(spark, monkeypatch):
+    """A step joins the edges once; plans of several steps grow with every reading of the one before."""
+    joins = []
+
+    def stored(df, name, stored=C.stored):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stored(df, name)
+
+    monkeypatch.setattr(C, "stored", stored)
+    edges = spark.createDataFrame([(5, 4), (4, 3), (3, 9), (7, 7), (8, 6)], "a long, b long")
+    assert sorted(tuple(r) for r in components(edges).collect()) == [(4, 3), (5, 3), (8, 6), (9, 3)]
+    assert max(joins) == 1
