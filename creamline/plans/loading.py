@@ -226,7 +226,7 @@ def scrub_dummy_farmers(wh: Warehouse) -> DataFrame:
                                            F.count_if(~is_dummy_vendor()).alias("kept"))
     report = wh.stage(per_day.filter(F.col("removed") > 0), "scrub-report")
     affected = report.select("proc_date")
-    clean = wh.stage(raw.join(F.broadcast(affected), "proc_date", "left_semi")
-                     .filter(~is_dummy_vendor()), "scrubbed")
-    wh.replace_partitions(clean, "raw", [{"proc_date": r["proc_date"]} for r in affected.collect()])
+    clean = raw.join(F.broadcast(affected), "proc_date", "left_semi").filter(~is_dummy_vendor())
+    # stored rows lie together by day already, so they are written by the tasks that read them
+    wh.replace_partitions(clean, "raw", [{"proc_date": r["proc_date"]} for r in affected.collect()], gather=False)
     return report

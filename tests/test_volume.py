@@ -70,3 +70,18 @@ def test_update_does_not_join_whole_deliveries_with_every_new_one(spark, scratch
     assert staged["new-versions"].count() == 21
     assert sorted(r.txn_id for r in staged["replaced"].collect()) == list(range(0, 200, 10))
     assert wh.read("raw").count() == 201
+
+
+def test_scrubbed_days_are_written_where_they_are_read(spark, scratch, monkeypatch):
+    """Neither a copy of the days on the way nor a shuffle of rows that lie together by day."""
+    wh = Warehouse.create(spark, "scrub", parent=scratch)
+    dummy = dict(txn_id=900, mcs_date=dt.date(2025, 6, 3), vendor="40000009999")
+    wh.replace_partitions(C.conform_deliveries(source(spark).unionByName(deliveries(spark, [dummy]))), "raw")
+    moved, copies = [], []
+    monkeypatch.setattr(wh, "stage", lambda df, name, stage=wh.stage: copies.append(name) or stage(df, name))
+    monkeypatch.setattr(wh, "_write", lambda df, table, parts, beside=None, gather=True, write=wh._write: (
+        moved.append(gather or "hashpartitioning" in df._jdf.queryExecution().executedPlan().toString())
+        or write(df, table, parts, beside, gather)))
+    assert [(r.proc_date.day, r.removed, r.kept) for r in L.scrub_dummy_farmers(wh).collect()] == [(3, 1, 20)]
+    assert copies == ["scrub-report"] and moved == [False]
+    assert wh.read("raw").count() == 200
