@@ -42,7 +42,7 @@ def test_only_restated_deliveries_move(spark):
 
 
 @pytest.mark.parametrize("summary, shuffles", [
-    (S.daily_centre_summary, 3), (S.monthly_centre_summary, 4), (S.monthly_farmer_summary, 2)])
+    (S.daily_centre_summary, 2), (S.monthly_centre_summary, 4), (S.monthly_farmer_summary, 1)])
 def test_summaries_do_not_shuffle_their_totals_again_for_a_join(spark, summary, shuffles):
     plan = summary(C.project_source(source(spark)))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == shuffles
